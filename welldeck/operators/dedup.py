@@ -33,7 +33,8 @@ def best_record(
 def latest_with_ties(df: DataFrame, keys: Sequence[str | Column], col: str) -> DataFrame:
     """All rows that carry the greatest ``col`` of their key."""
     w = Window.partitionBy(*keys)
-    return df.where(F.col(col) == F.max(col).over(w))
+    marked = df.withColumn("__max", F.max(col).over(w))
+    return marked.where(F.col(col) == F.col("__max")).drop("__max")
 
 
 def is_true(c: Column) -> Column:
