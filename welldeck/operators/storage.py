@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -35,18 +36,27 @@ _COMMIT_SCHEMA = StructType(
 )
 
 
+_LOCAL_SCRATCH = "welldeck.local.scratch.dir"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local-mode session (single machine, no executors to lose) without a
+    setting gets a private folder of its own; a cluster session must name one.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_SCRATCH, None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or set welldeck.warehouse.dir) before running stored jobs"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(or set welldeck.warehouse.dir) before running stored jobs"
+            )
+        path = tempfile.mkdtemp(prefix="welldeck-")
+        spark.conf.set(_LOCAL_SCRATCH, path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

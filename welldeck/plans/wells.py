@@ -596,3 +596,25 @@ def lateral_length_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     cur = current_records(Feeds(spark, source_dir).well_sources)
     return cur.select("source_system", "record_id", "lateral_length_ft",
                       lateral_band(F.col("lateral_length_ft")).alias("lateral_band"))
+
+
+def identity_clusters(staged: DataFrame) -> DataFrame:
+    """Records linked by a shared EID or API-10, transitively; the cluster id is
+    the smallest ``system:record`` of the component."""
+    from welldeck.operators.graph import record_components
+
+    nodes = staged.select(
+        F.concat_ws(":", "source_system", "record_id").alias("node"), "source_system", "record_id", "eid", "api_10"
+    )
+    edges = nodes.select("node", F.concat(F.lit("eid:"), F.col("eid")).alias("key")).where(F.col("eid").isNotNull()).unionByName(
+        nodes.select("node", F.concat(F.lit("api:"), F.col("api_10")).alias("key")).where(F.col("api_10").isNotNull())
+    )
+    comp = record_components(nodes.select("node"), edges)
+    sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return nodes.join(comp, "node").join(sized, "component").select(
+        "source_system", "record_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
+def well_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity_clusters(_staged(spark, source_dir))
