@@ -279,18 +279,19 @@ def drilling_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Named measures over the per-job drilling fact; each is an aggregate Column.
-METRICS: dict[str, Column] = {
-    "job_count": F.count_distinct("job_id"),
-    "total_cost": F.sum("total_cost"),
-    "total_footage": F.sum("footage"),
-    "cost_per_foot": F.try_divide(F.sum("total_cost"), F.sum(F.when(F.col("footage") > 0, F.col("footage")))),
-    "drilling_hours": F.sum("drilling_hours"),
-    "npt_hours": F.sum("npt_hours"),
-    "npt_rate_pct": F.round(F.try_divide(F.sum("npt_hours"), F.sum("drilling_hours")) * 100, 2),
-    "avg_days_per_job": F.avg("span_days"),
-    "avg_cost_per_day": F.try_divide(F.sum("total_cost"), F.sum("span_days")),
-}
+def metric_definitions() -> dict[str, Column]:
+    """Named measures over the per-job drilling fact; each is an aggregate Column."""
+    return {
+        "job_count": F.count_distinct("job_id"),
+        "total_cost": F.sum("total_cost"),
+        "total_footage": F.sum("footage"),
+        "cost_per_foot": F.try_divide(F.sum("total_cost"), F.sum(F.when(F.col("footage") > 0, F.col("footage")))),
+        "drilling_hours": F.sum("drilling_hours"),
+        "npt_hours": F.sum("npt_hours"),
+        "npt_rate_pct": F.round(F.try_divide(F.sum("npt_hours"), F.sum("drilling_hours")) * 100, 2),
+        "avg_days_per_job": F.avg("span_days"),
+        "avg_cost_per_day": F.try_divide(F.sum("total_cost"), F.sum("span_days")),
+    }
 
 
 def job_metric_fact(rep: DataFrame, costs: DataFrame, time_log: DataFrame) -> DataFrame:
@@ -311,12 +312,40 @@ def job_metric_fact(rep: DataFrame, costs: DataFrame, time_log: DataFrame) -> Da
 
 def metric_report(fact: DataFrame, by: list[str], metrics: list[str] | None = None,
                   where: Column | None = None) -> DataFrame:
-    names = metrics or list(METRICS)
+    defs = metric_definitions()
+    names = metrics or list(defs)
     rows = fact if where is None else fact.where(where)
-    return rows.groupBy(*by).agg(*[METRICS[n].alias(n) for n in names])
+    return rows.groupBy(*by).agg(*[defs[n].alias(n) for n in names])
 
 
 def drilling_metric_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     fact = job_metric_fact(reports(f.drill_reports), f.drill_costs, f.drill_time_log)
     return metric_report(fact, ["job_type", "start_year"])
+
+
+# Reference SQL (DuckDB dialect) for checks and rollups of the drilling feeds.
+TIME_LOG_VALUE_CHECKS_SQL = """
+WITH t AS (SELECT DISTINCT ON (time_log_id) * FROM drill_time_log)
+SELECT 'duration_out_of_range' AS rule, 'error' AS severity,
+       count(*) FILTER (WHERE duration_hours < 0 OR duration_hours > 24) AS failing_rows FROM t
+UNION ALL SELECT 'npt_above_duration', 'warn',
+       count(*) FILTER (WHERE problem_time_hours > duration_hours) FROM t
+UNION ALL SELECT 'unknown_activity', 'warn',
+       count(*) FILTER (WHERE upper(trim(activity_code)) NOT IN
+         ('DRILL', 'TRIP', 'CIRC', 'CASING', 'CEMENT', 'RIG UP', 'NPT', 'WAIT')) FROM t
+"""
+
+DRILLING_JOBS_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM drill_reports),
+first AS (
+  SELECT job_id, well_id, job_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY report_number, report_id) AS rn FROM r
+  ) WHERE rn = 1
+)
+SELECT f.job_id, f.well_id, f.job_type, count(DISTINCT r.report_id) AS report_count,
+       min(report_date) AS first_report_date, max(report_date) AS last_report_date,
+       datediff('day', min(report_date), max(report_date)) + 1 AS span_days,
+       max(depth_end_ft) AS max_depth_ft
+FROM r JOIN first f USING (job_id) GROUP BY f.job_id, f.well_id, f.job_type
+"""

@@ -313,3 +313,20 @@ def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
         net_oil.alias("net_oil_bbl"), net_gas.alias("net_gas_mcf"),
         (F.coalesce(net_oil, F.lit(0.0)) + F.coalesce(net_gas, F.lit(0.0)) / 6).alias("net_boe"),
     )
+
+
+# Reference SQL (DuckDB dialect) for receivables and ownership queries.
+AR_ORPHAN_SETTLEMENTS_SQL = """
+SELECT DISTINCT ON (id) id, invoice_id, lower(trim(detail_kind)) AS kind, amount
+FROM ar_details WHERE invoice_id NOT IN (SELECT id FROM ar_invoices)
+"""
+
+EXPENSE_DECK_TOTAL_CHECK_SQL = """
+WITH p AS (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
+SELECT revision_id, min(well_id) AS well_id, sum(decimal_interest) AS total_interest,
+       count(*) FILTER (WHERE decimal_interest IS NULL) AS null_count, count(*) AS participant_count
+FROM p WHERE lower(trim(deck_type)) = 'expense' AND NOT is_memo
+GROUP BY revision_id
+HAVING coalesce(abs(sum(decimal_interest) - 1) > 0.000001, true)
+    OR count(*) FILTER (WHERE decimal_interest IS NULL) > 0
+"""

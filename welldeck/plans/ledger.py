@@ -52,15 +52,21 @@ def _is_delete(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Change feed
 # ---------------------------------------------------------------------------
+def version_order() -> list[Column]:
+    """Newest stamp first; on an equal stamp a delete wins, then the greatest
+    gross value, then the greatest net value. The remaining keys only make the
+    pick deterministic between otherwise tied versions."""
+    return [
+        F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
+        F.col("gross_value").desc(), F.col("net_value").desc(),
+        F.col("is_posted").desc_nulls_last(), F.col("journal_date").desc_nulls_last(),
+        F.col("well_id").asc_nulls_last(), F.col("voucher_id").asc_nulls_last(),
+    ]
+
+
 def pick_versions(feed: DataFrame) -> DataFrame:
-    """Per line id the newest version; on an equal stamp a delete wins, then the
-    greatest gross value, then the greatest net value."""
-    return best_record(
-        feed,
-        ["id"],
-        [F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
-         F.col("gross_value").desc(), F.col("net_value").desc()],
-    )
+    """Per line id the newest version (see ``version_order``)."""
+    return best_record(feed, ["id"], version_order())
 
 
 def current_lines(feed: DataFrame) -> DataFrame:
@@ -544,3 +550,41 @@ def incremental_statement_refresh(spark: SparkSession, source_dir: str) -> DataF
         stmt_store.write(merged, meta={"high_water_mark": ledger_head},
                          cluster_by=["company_id", "journal_date", "los_category"])
     return stmt_store.read().select(*STATEMENT_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the current ledger and checks on it.
+CURRENT_LINES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY _flow_published_at DESC,
+      CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC,
+      gross_value DESC, net_value DESC, is_posted DESC NULLS LAST, journal_date DESC NULLS LAST,
+      well_id ASC NULLS LAST, voucher_id ASC NULLS LAST) AS rn
+  FROM ledger_lines
+), lines AS (
+  SELECT * FROM ranked WHERE rn = 1 AND coalesce(lower(_operation_type), '') <> 'd'
+)
+"""
+
+LEDGER_DAILY_BALANCE_CHECK_SQL = CURRENT_LINES_SQL + """
+SELECT company_id, journal_date, count(*) AS entry_count,
+       sum(CASE WHEN net_value > 0 THEN net_value ELSE 0 END) AS total_debits,
+       sum(CASE WHEN net_value < 0 THEN abs(net_value) ELSE 0 END) AS total_credits,
+       abs(sum(net_value)) AS imbalance
+FROM lines WHERE is_posted
+GROUP BY company_id, journal_date HAVING abs(sum(net_value)) > 0.01
+"""
+
+COMPANY_ACCOUNT_LIST_SQL = CURRENT_LINES_SQL + """
+SELECT company_id, main_account, sub_account,
+       CAST(main_account AS VARCHAR) || ' / ' || CAST(sub_account AS VARCHAR) AS account_code,
+       min(journal_date) AS first_journal_date, max(journal_date) AS last_journal_date
+FROM lines GROUP BY 1, 2, 3
+"""
+
+LEDGER_PROFILE_SQL = """
+SELECT 'company_id' AS column_name, company_id AS value, count(*) AS n_rows FROM ledger_lines GROUP BY 2
+UNION ALL SELECT 'source_module', source_module, count(*) FROM ledger_lines GROUP BY 2
+UNION ALL SELECT '_operation_type', _operation_type, count(*) FROM ledger_lines GROUP BY 2
+UNION ALL SELECT 'is_posted', CAST(is_posted AS VARCHAR), count(*) FROM ledger_lines GROUP BY 2
+"""

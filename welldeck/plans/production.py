@@ -486,3 +486,63 @@ def downtime_durations(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(F.col("first_day").isNotNull(), F.lit("span")).otherwise(F.lit("reported")).alias("duration_source"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) for the staged allocations and the queries
+# built on them; tests compare the Spark jobs with it.
+STAGED_ALLOCATIONS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_rec ORDER BY synced_at DESC) AS rn
+    FROM unit_allocations
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+), per_day AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY id_rec_unit, CAST(allocation_date AS DATE) ORDER BY synced_at DESC, id_rec) AS rn2
+  FROM cur
+), staged AS (
+  SELECT id_rec_unit AS unit_id, CAST(allocation_date AS DATE) AS allocation_date, id_rec,
+         vol_oil_m3 / 0.158987294928 AS oil_bbl, vol_gas_m3 / 28.316846592 AS gas_mcf,
+         vol_water_m3 / 0.158987294928 AS water_bbl, vol_ngl_m3 / 0.158987294928 AS ngl_bbl,
+         vol_cond_m3 / 0.158987294928 AS condensate_bbl, downtime_hours,
+         coalesce(vol_oil_m3 / 0.158987294928, 0) + coalesce(vol_gas_m3 / 28.316846592, 0) / 6 AS boe,
+         synced_at
+  FROM per_day WHERE rn2 = 1
+)
+"""
+
+FIRST_PRODUCTION_SQL = STAGED_ALLOCATIONS_SQL + """
+SELECT unit_id, min(allocation_date) AS first_record_date,
+       min(CASE WHEN oil_bbl > 0 OR condensate_bbl > 0 OR ngl_bbl > 0 OR gas_mcf > 0
+                THEN allocation_date END) AS first_hydrocarbon_date,
+       datediff('day', min(allocation_date),
+                min(CASE WHEN oil_bbl > 0 OR condensate_bbl > 0 OR ngl_bbl > 0 OR gas_mcf > 0
+                         THEN allocation_date END)) AS days_to_first_hydrocarbon
+FROM staged GROUP BY unit_id
+"""
+
+PRODUCTION_RATIOS_SQL = STAGED_ALLOCATIONS_SQL + """
+, sums AS (
+  SELECT unit_id, date_trunc('month', allocation_date)::DATE AS month,
+         coalesce(sum(oil_bbl), 0) AS oil, coalesce(sum(gas_mcf), 0) AS gas,
+         coalesce(sum(water_bbl), 0) AS water, count(*) AS n
+  FROM staged GROUP BY 1, 2
+)
+SELECT unit_id, month,
+       CASE WHEN gas > 0 AND oil > 0 THEN gas / oil END AS gas_oil_ratio,
+       CASE WHEN water > 0 AND oil > 0 THEN water / (oil + water) END AS water_cut,
+       CASE WHEN oil > 0 THEN oil / n END AS daily_oil
+FROM sums
+"""
+
+UNIT_DAY_KEY_CHECK_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_rec ORDER BY synced_at DESC) AS rn
+    FROM unit_allocations
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+)
+SELECT id_rec_unit AS unit_id, CAST(allocation_date AS DATE) AS allocation_date,
+       count(*) AS n_records, list_sort(list_distinct(list(id_rec))) AS id_recs
+FROM cur GROUP BY 1, 2 HAVING count(*) > 1
+"""

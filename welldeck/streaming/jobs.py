@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from welldeck.operators.dedup import is_true
 from welldeck.operators.storage import TableStore
-from welldeck.plans.ledger import BALANCE_TOLERANCE, STAMP, _is_delete
+from welldeck.plans.ledger import BALANCE_TOLERANCE, _is_delete, version_order
 from welldeck.plans.production import stage_allocations
 from welldeck.sources.feeds import SCHEMAS
 from welldeck.streaming.upsert import merge_record_state, refresh_groups
@@ -79,11 +79,6 @@ def allocations_latest_table(spark: SparkSession, state_folder: str) -> DataFram
 # ---------------------------------------------------------------------------
 # Ledger balance
 # ---------------------------------------------------------------------------
-def _ledger_order():
-    return [F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
-            F.col("gross_value").desc(), F.col("net_value").desc()]
-
-
 def group_totals(lines: DataFrame) -> DataFrame:
     """Per company-day totals of live posted lines (all groups, balanced or not)."""
     live = lines.where(~_is_delete(F.col("_operation_type")) & is_true(F.col("is_posted")))
@@ -98,7 +93,7 @@ def group_totals(lines: DataFrame) -> DataFrame:
 
 def ledger_batch(records: TableStore, totals: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous, state = merge_record_state(records, batch, "id", _ledger_order(), batch_id)
+        previous, state = merge_record_state(records, batch, "id", version_order(), batch_id)
         groups = ["company_id", "journal_date"]
         affected = batch.select(*groups).unionByName(previous.select(*groups)).distinct()
 
