@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welldeck.operators.checks import check_values
 from welldeck.operators.dedup import best_record, is_true
 from welldeck.operators.storage import publish, table
 from welldeck.sources.feeds import Feeds
@@ -223,12 +224,7 @@ def time_log_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         ("npt_above_duration", "warn", F.col("problem_time_hours") > F.col("duration_hours")),
         ("unknown_activity", "warn", ~F.upper(F.trim(F.col("activity_code"))).isin(*KNOWN_ACTIVITIES)),
     ]
-    counts = t.agg(*[F.count_if(F.coalesce(test, F.lit(False))).alias(name) for name, _, test in rules])
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("rule"), F.lit(sev).alias("severity"), F.col(name).alias("failing_rows"))
-        for name, sev, _ in rules
-    ]))
-    return counts.select(stacked.alias("r")).select("r.rule", "r.severity", "r.failing_rows")
+    return check_values(t, rules)
 
 
 def drilling_costs_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

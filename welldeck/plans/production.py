@@ -546,3 +546,78 @@ SELECT id_rec_unit AS unit_id, CAST(allocation_date AS DATE) AS allocation_date,
        count(*) AS n_records, list_sort(list_distinct(list(id_rec))) AS id_recs
 FROM cur GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+# ---------------------------------------------------------------------------
+# Net and lost volumes, multi-feed unit event log
+# ---------------------------------------------------------------------------
+TARGET_WINDOW_DAYS = 30
+
+
+def net_and_lost_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per completion unit-day: net volumes at the well's operating NRI and
+    volumes lost to downtime against a target rate, both also as BOE.
+
+    The target rate is the unit's average daily rate over its previous 30
+    fully-up days (no downtime hours); lost = target / 24 x downtime hours,
+    clipped to 0..24 hours. Downtime BOE is reported negated, as a loss. The
+    operating NRI is the highest oil NRI any company holds on the well's
+    accounting record (ties to the lowest company id).
+    """
+    from welldeck.plans.finance import company_interest_frame
+    from welldeck.plans.ledger import accounting_well_eids
+
+    f = Feeds(spark, source_dir)
+    daily = daily_production(stage_allocations(f.unit_allocations), unit_key_lookup(f.well_sources))
+    nri = company_interest_frame(f.deck_interests).where(
+        (F.col("kind") == "NRI") & (F.col("product_id").isNull() | (F.col("product_id") == "OIL")))
+    per_eid = best_record(
+        nri.join(accounting_well_eids(f.well_sources), "well_id", "inner"),
+        ["eid"], [F.col("interest_pct").desc_nulls_last(), F.col("company_id").asc()],
+    ).select("eid", F.col("company_id").alias("nri_company_id"), F.col("interest_pct").alias("nri_pct"))
+    w = Window.partitionBy("unit_id").orderBy("allocation_date").rowsBetween(-TARGET_WINDOW_DAYS, -1)
+    up = F.coalesce(F.col("downtime_hours"), F.lit(0.0)) == 0
+    hours = F.least(F.greatest(F.coalesce("downtime_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
+    with_target = daily.select(
+        "*",
+        F.avg(F.when(up, F.col("oil_bbl"))).over(w).alias("target_oil_bbl"),
+        F.avg(F.when(up, F.col("gas_mcf"))).over(w).alias("target_gas_mcf"),
+        hours.alias("down_hours"),
+    )
+    j = with_target.join(per_eid, "eid", "left")
+    pct = F.col("nri_pct").cast("double") / 100
+    lost_oil = F.col("target_oil_bbl") / 24 * F.col("down_hours")
+    lost_gas = F.col("target_gas_mcf") / 24 * F.col("down_hours")
+    return j.select(
+        "unit_id", "allocation_date", "eid", "nri_company_id", "nri_pct", "oil_bbl", "gas_mcf",
+        (F.col("oil_bbl") * pct).alias("net_oil_bbl"),
+        (F.col("gas_mcf") * pct).alias("net_gas_mcf"),
+        (boe(F.col("oil_bbl"), F.col("gas_mcf")) * pct).alias("net_boe"),
+        "down_hours", "target_oil_bbl", "target_gas_mcf",
+        lost_oil.alias("lost_oil_bbl"), lost_gas.alias("lost_gas_mcf"),
+        (-boe(lost_oil, lost_gas)).alias("downtime_boe"),
+    )
+
+
+def incremental_merge_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit event log fed by two feed types, allocation records and downtime
+    entries, each upserted past its own sync high-water mark so that a feed
+    synced months late is never hidden behind the faster one."""
+    from welldeck.operators.merge import merge_by_feed
+
+    f = Feeds(spark, source_dir)
+    alloc = current_allocation_records(f.unit_allocations).select(
+        F.col("id_rec").alias("record_id"), F.col("id_rec_unit").alias("unit_id"),
+        F.to_date("allocation_date").alias("event_date"), "synced_at",
+        (F.col("vol_oil_m3") / F.lit(M3_PER_BBL)).alias("oil_bbl"),
+        F.col("downtime_hours").alias("hours"),
+    )
+    down = current_downtimes(f.unit_downtimes).select(
+        F.col("id_rec").alias("record_id"), F.col("id_rec_parent").alias("unit_id"),
+        F.col("first_day").alias("event_date"), "synced_at",
+        F.lit(None).cast("double").alias("oil_bbl"),
+        F.coalesce("total_downtime_hours", "hours_down").alias("hours"),
+    )
+    store = table(spark, source_dir, "fct_unit_feed_events")
+    merge_by_feed(store, {"allocation": alloc, "downtime": down}, ["record_id"], "synced_at")
+    return store.read().select("feed_type", "record_id", "unit_id", "event_date", "synced_at", "oil_bbl", "hours")

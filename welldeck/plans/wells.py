@@ -618,3 +618,130 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
 
 def well_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity_clusters(_staged(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Masking, keyword classification, catalogue and the older well header
+# ---------------------------------------------------------------------------
+WELL_MASK_POLICY = {"well_name": "name", "api_10": "number", "cost_center": "number", "spud_date": "date"}
+
+
+def mask_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current staged well records with names, identifiers and spud dates masked
+    for publishing outside the operations team."""
+    from welldeck.functions.masking import mask_columns as mask
+
+    staged = _staged(spark, source_dir).select(
+        "source_system", "record_id", "eid", "cost_center", "api_10", "well_name", "state", "county", "spud_date",
+    )
+    return mask(staged, WELL_MASK_POLICY)
+
+
+# First matching keyword rule wins; patterns are case-insensitive ``ilike`` patterns.
+KEYWORD_RULES = {
+    "wellbore_profile": [
+        ("%horizontal%", "Horizontal"), ("%lateral%", "Horizontal"), ("%deviat%", "Directional"),
+        ("%directional%", "Directional"), ("%slant%", "Directional"), ("%vertical%", "Vertical"),
+    ],
+    "casing_type": [
+        ("%conductor%", "Conductor"), ("%surface%", "Surface"), ("%intermediate%", "Intermediate"),
+        ("%liner%", "Liner"), ("%production%", "Production"),
+    ],
+    "chemical_purpose": [
+        ("%scale%", "Scale Inhibitor"), ("%corros%", "Corrosion Inhibitor"), ("%paraffin%", "Paraffin Control"),
+        ("%biocide%", "Biocide"), ("%friction%", "Friction Reducer"), ("%surfactant%", "Surfactant"),
+    ],
+    "owner_legal_form": [
+        ("%llc%", "LLC"), ("%trust%", "Trust"), ("%estate%", "Estate"), ("% lp%", "LP"),
+        ("%l.p.%", "LP"), ("%inc%", "Corporation"), ("%corp%", "Corporation"), ("%company%", "Corporation"),
+    ],
+}
+KEYWORD_FALLBACK = {"wellbore_profile": "Unknown", "casing_type": "Other", "chemical_purpose": "Other",
+                    "owner_legal_form": "Individual"}
+
+
+def classify_by_keywords(c: Column, rule_set: str) -> Column:
+    out = F.lit(KEYWORD_FALLBACK[rule_set])
+    for pattern, label in reversed(KEYWORD_RULES[rule_set]):
+        out = F.when(c.ilike(pattern), F.lit(label)).otherwise(out)
+    return F.when(c.isNull(), F.lit(KEYWORD_FALLBACK[rule_set])).otherwise(out)
+
+
+def classify_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wellbore profile of each current well record from its configuration text,
+    falling back to the well name (a trailing ``H`` marks a horizontal name)."""
+    cur = current_records(Feeds(spark, source_dir).well_sources)
+    by_config = classify_by_keywords(F.col("well_config"), "wellbore_profile")
+    by_name = F.when(F.trim(F.col("well_name")).rlike(r"(?i)\d+H$"), F.lit("Horizontal"))
+    profile = F.when(by_config != "Unknown", by_config).otherwise(F.coalesce(by_name, by_config))
+    return cur.select(
+        "source_system", "record_id", "well_config", F.trim("well_name").alias("well_name"),
+        profile.alias("wellbore_profile"),
+        F.when(by_config != "Unknown", F.lit("config")).when(by_name.isNotNull(), F.lit("name")).alias("profile_source"),
+    )
+
+
+LATERAL_CLASS_LIMITS = (5000.0, 10000.0)
+
+
+def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue row per master well: lateral length and class (short below
+    5,000 ft, standard to 10,000 ft, extended above), product group from the
+    forecast phases on record, and a ``County, ST`` location label."""
+    f = Feeds(spark, source_dir)
+    staged = staged_records(f.well_sources)
+    wide = well_wide(staged)
+    golden = golden_columns(wide)
+    lateral = _first_value("lateral_length_ft", ["drilling", "production", "forecast", "third_party", "accounting"])
+    county = _first_value("county", FIELD_PRIORITY["state"])
+    base = wide.select("eid", lateral.alias("lateral_length_ft"), county.alias("county"),
+                       F.col("cc")["record_id"].alias("forecast_well_id"))
+    phases = f.forecast_outputs.groupBy("well_id").agg(
+        F.collect_set(F.lower(F.trim("product_phase"))).alias("phases"))
+    lo, hi = LATERAL_CLASS_LIMITS
+    j = base.join(golden, "eid").join(phases, base["forecast_well_id"] == phases["well_id"], "left")
+    group = (
+        F.when(F.array_contains("phases", "oil") & F.array_contains("phases", "gas"), F.lit("OIL_AND_GAS"))
+        .when(F.array_contains("phases", "oil"), F.lit("OIL"))
+        .when(F.array_contains("phases", "gas"), F.lit("GAS"))
+        .otherwise(F.lit("UNKNOWN"))
+    )
+    return j.select(
+        "eid", "well_name", "api_10", "state", "county", "lateral_length_ft",
+        F.when(F.col("lateral_length_ft").isNull(), F.lit("Unknown"))
+        .when(F.col("lateral_length_ft") < lo, F.lit("Short"))
+        .when(F.col("lateral_length_ft") <= hi, F.lit("Standard"))
+        .otherwise(F.lit("Extended")).alias("lateral_class"),
+        group.alias("product_group"),
+        F.concat_ws(", ", F.col("county"), F.col("state")).alias("location_label"),
+    )
+
+
+def well_header(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Older well master: production and drilling records fully joined to the
+    accounting record of the same cost-centre EID, the company code falling back
+    from accounting to the cost centre's prefix of any system, and a
+    ``company-well`` key. One row per EID (newest production record first)."""
+    staged = staged_records(Feeds(spark, source_dir).well_sources).where(F.col("eid").isNotNull())
+
+    def pick(system: str, prefix: str) -> DataFrame:
+        rows = best_record(staged.where(F.col("source_system") == system), ["eid"],
+                           [F.col("updated_at").desc(), F.col("record_id").asc()])
+        return rows.select("eid", *[F.col(c).alias(f"{prefix}_{c}") for c in
+                                    ["record_id", "well_name_trimmed", "company_code", "is_operated", "well_status"]])
+
+    pv, wv, oda = pick("production", "pv"), pick("drilling", "wv"), pick("accounting", "oda")
+    ops = pv.join(wv, "eid", "full")
+    j = ops.join(oda, "eid", "full")
+    company = F.coalesce("oda_company_code", "pv_company_code", "wv_company_code")
+    return j.select(
+        "eid",
+        F.col("pv_record_id").alias("production_id"), F.col("wv_record_id").alias("drilling_id"),
+        F.col("oda_record_id").alias("accounting_id"),
+        F.coalesce("pv_well_name_trimmed", "wv_well_name_trimmed", "oda_well_name_trimmed").alias("well_name"),
+        company.alias("company_code"),
+        F.when(company.isNotNull(), F.concat_ws("-", company, F.col("eid"))).alias("company_well_key"),
+        F.coalesce("pv_is_operated", "wv_is_operated", "oda_is_operated").alias("is_operated"),
+        normalize_well_status(F.coalesce("pv_well_status", "oda_well_status")).alias("well_status"),
+        F.col("oda_record_id").isNotNull().alias("in_accounting"),
+    )
