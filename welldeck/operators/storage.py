@@ -91,9 +91,17 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[Version] | None = None
 
     # -- reading -----------------------------------------------------------
     def _commits(self) -> list[Version]:
+        """Committed versions, read once per store object and then kept current
+        by this object's own writes (one writer per table and job run)."""
+        if self._known is None:
+            self._known = self._read_commits()
+        return self._known
+
+    def _read_commits(self) -> list[Version]:
         commit_glob = f"{self.path}/_commits/*"
         try:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(commit_glob).collect()
@@ -154,6 +162,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
         self._commit(number, data_path, meta or {})
+        self._commits().append(Version(number, data_path, meta or {}))
         return self.spark.read.parquet(data_path)
 
     def _commit(self, number: int, data_path: str, meta: dict) -> None:
