@@ -621,3 +621,95 @@ def incremental_merge_by_feed(spark: SparkSession, source_dir: str) -> DataFrame
     store = table(spark, source_dir, "fct_unit_feed_events")
     merge_by_feed(store, {"allocation": alloc, "downtime": down}, ["record_id"], "synced_at")
     return store.read().select("feed_type", "record_id", "unit_id", "event_date", "synced_at", "oil_bbl", "hours")
+
+PRODUCTION_DAILY_SQL = STAGED_ALLOCATIONS_SQL + """
+, wcur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY source_system, record_id
+      ORDER BY updated_at DESC, CASE WHEN is_deleted THEN 1 ELSE 0 END DESC, eid ASC NULLS LAST) AS rn
+    FROM well_sources
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+), wkeys AS (
+  SELECT source_system, record_id, nullif(trim(eid), '') AS eid, is_operated,
+         lower(trim(unit_type)) AS unit_type,
+         CASE WHEN length(regexp_replace(api_10, '[^0-9]', '', 'g')) >= 10
+              THEN left(regexp_replace(api_10, '[^0-9]', '', 'g'), 10) END AS api
+  FROM wcur
+), units AS (
+  SELECT record_id AS unit_id, eid AS unit_eid, api AS unit_api, unit_type FROM wkeys
+  WHERE source_system = 'production'
+), by_api AS (
+  SELECT api, eid FROM (
+    SELECT api, eid, row_number() OVER (
+      PARTITION BY api ORDER BY coalesce(is_operated, false) DESC, eid) AS rn
+    FROM wkeys WHERE api IS NOT NULL AND eid IS NOT NULL
+  ) WHERE rn = 1
+), daily AS (
+  SELECT s.*, coalesce(u.unit_eid, b.eid) AS eid
+  FROM staged s LEFT JOIN units u USING (unit_id) LEFT JOIN by_api b ON b.api = u.unit_api
+  WHERE u.unit_type IS NULL OR u.unit_type = 'completion'
+)
+"""
+
+PRODUCTION_DAILY_RESULT_SQL = PRODUCTION_DAILY_SQL + """
+SELECT unit_id, allocation_date, eid, eid IS NOT NULL AS eid_resolved, oil_bbl, gas_mcf, water_bbl,
+       ngl_bbl, boe, downtime_hours
+FROM daily
+"""
+
+PRODUCTION_MONTHLY_SQL = PRODUCTION_DAILY_SQL + """
+, layout AS (
+  SELECT _line, trim(account) AS acct, trim(logic) = 'SUBTRACT' AS is_subtract,
+         last_value(report_header IGNORE NULLS) OVER (
+           ORDER BY _line ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header
+  FROM los_sheet
+), accounts AS (
+  SELECT * FROM (
+    SELECT TRY_CAST(trim(split_part(acct, '/', 1)) AS INTEGER) AS main_account,
+           TRY_CAST(trim(split_part(acct, '/', 2)) AS INTEGER) AS sub_account,
+           is_subtract,
+           CASE WHEN upper(header) LIKE '%REVENUE%' THEN 'Revenue'
+                WHEN upper(header) LIKE '%TAX%' THEN 'Production & Ad Valorem Taxes'
+                WHEN upper(header) LIKE '%OPERATING EXPENSE%' THEN 'Lease Operating Expenses'
+                ELSE 'Other' END AS cat,
+           row_number() OVER (PARTITION BY
+             TRY_CAST(trim(split_part(acct, '/', 1)) AS INTEGER),
+             TRY_CAST(trim(split_part(acct, '/', 2)) AS INTEGER) ORDER BY _line) AS rn
+    FROM layout WHERE acct LIKE '%/%'
+  ) WHERE rn = 1 AND main_account IS NOT NULL AND sub_account IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY _flow_published_at DESC,
+      CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC,
+      gross_value DESC, net_value DESC, is_posted DESC NULLS LAST, journal_date DESC NULLS LAST,
+      well_id ASC NULLS LAST, voucher_id ASC NULLS LAST) AS rnl
+  FROM ledger_lines
+), lines AS (
+  SELECT * FROM ranked WHERE rnl = 1 AND coalesce(lower(_operation_type), '') <> 'd'
+), stmt AS (
+  SELECT l.well_id, date_trunc('month', l.journal_date)::DATE AS journal_month, a.cat,
+         l.gross_value * CASE WHEN a.is_subtract THEN -1 ELSE 1 END AS amt
+  FROM lines l JOIN accounts a USING (main_account, sub_account) WHERE l.is_posted
+), acct_eid AS (
+  SELECT record_id AS well_id, right(trim(cost_center), 6) AS eid FROM wcur
+  WHERE source_system = 'accounting' AND length(trim(cost_center)) >= 6
+), los AS (
+  SELECT e.eid, s.journal_month,
+         sum(CASE WHEN cat = 'Revenue' THEN amt ELSE 0 END) AS los_revenue,
+         sum(CASE WHEN cat = 'Lease Operating Expenses' THEN amt ELSE 0 END) AS los_loe,
+         sum(CASE WHEN cat = 'Production & Ad Valorem Taxes' THEN amt ELSE 0 END) AS los_taxes,
+         sum(amt) AS los_net_income
+  FROM stmt s JOIN acct_eid e USING (well_id) GROUP BY 1, 2
+), monthly AS (
+  SELECT coalesce(eid, unit_id) AS well_key, date_trunc('month', allocation_date)::DATE AS month,
+         eid IS NOT NULL AS eid_resolved,
+         sum(coalesce(oil_bbl, 0)) AS oil_bbl, sum(coalesce(gas_mcf, 0)) AS gas_mcf,
+         sum(coalesce(water_bbl, 0)) AS water_bbl, sum(coalesce(ngl_bbl, 0)) AS ngl_bbl,
+         sum(boe) AS boe, count(*) AS days_reported,
+         count(*) FILTER (WHERE oil_bbl > 0 OR gas_mcf > 0) AS producing_days
+  FROM daily GROUP BY 1, 2, 3
+)
+SELECT m.*, l.los_revenue, l.los_loe, l.los_taxes, l.los_net_income
+FROM monthly m LEFT JOIN los l ON m.eid_resolved AND l.eid = m.well_key AND l.journal_month = m.month
+"""

@@ -745,3 +745,96 @@ def well_header(spark: SparkSession, source_dir: str) -> DataFrame:
         normalize_well_status(F.coalesce("pv_well_status", "oda_well_status")).alias("well_status"),
         F.col("oda_record_id").isNotNull().alias("in_accounting"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the well master; tests compare the jobs with it.
+CURRENT_WELL_RECORDS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY source_system, record_id
+      ORDER BY updated_at DESC, CASE WHEN is_deleted THEN 1 ELSE 0 END DESC, eid ASC NULLS LAST) AS rn
+    FROM well_sources
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+), st AS (
+  SELECT source_system, record_id,
+         coalesce(nullif(trim(eid), ''),
+                  CASE WHEN source_system = 'accounting' AND length(trim(cost_center)) >= 6
+                       THEN right(trim(cost_center), 6) END) AS eid,
+         CASE WHEN length(regexp_replace(api_10, '[^0-9]', '', 'g')) >= 10
+              THEN left(regexp_replace(api_10, '[^0-9]', '', 'g'), 10) END AS api_10,
+         trim(well_name) AS well_name, surface_latitude, surface_longitude, is_operated,
+         CASE WHEN first_production_date IN (DATE '1900-01-01', DATE '1899-12-31') THEN NULL
+              ELSE first_production_date END AS fpd,
+         quality_score, updated_at
+  FROM cur
+), spine AS (
+  SELECT eid, max(api_10) AS api_10,
+         bool_or(source_system = 'accounting') AS in_accounting,
+         bool_or(source_system = 'production') AS in_production,
+         bool_or(source_system = 'drilling') AS in_drilling,
+         bool_or(source_system = 'forecast') AS in_forecast,
+         CAST(count(DISTINCT source_system) AS INTEGER) AS source_count,
+         array_to_string(list_sort(list_distinct(list(source_system))), ', ') AS source_list
+  FROM st WHERE source_system IN ('accounting', 'production', 'drilling', 'forecast') AND eid IS NOT NULL
+  GROUP BY eid
+), chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_system, eid ORDER BY updated_at DESC, record_id) AS rn
+    FROM st WHERE eid IS NOT NULL AND source_system <> 'third_party'
+  ) WHERE rn = 1
+), env AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY api_10 ORDER BY quality_score DESC, record_id) AS rn
+    FROM st WHERE source_system = 'third_party' AND api_10 IS NOT NULL AND quality_score >= 50
+  ) WHERE rn = 1
+), wide AS (
+  SELECT s.*, 
+         oda.api_10 AS oda_api, pv.api_10 AS pv_api, wv.api_10 AS wv_api, cc.api_10 AS cc_api, env.api_10 AS env_api,
+         oda.well_name AS oda_name, pv.well_name AS pv_name, wv.well_name AS wv_name, cc.well_name AS cc_name,
+         env.well_name AS env_name,
+         pv.surface_latitude AS pv_lat, wv.surface_latitude AS wv_lat, cc.surface_latitude AS cc_lat,
+         env.surface_latitude AS env_lat,
+         pv.surface_longitude AS pv_lon, wv.surface_longitude AS wv_lon, cc.surface_longitude AS cc_lon,
+         env.surface_longitude AS env_lon,
+         pv.fpd AS pv_fpd, wv.fpd AS wv_fpd, env.fpd AS env_fpd,
+         oda.is_operated AS oda_op, pv.is_operated AS pv_op, wv.is_operated AS wv_op, cc.is_operated AS cc_op
+  FROM spine s
+  LEFT JOIN chosen oda ON oda.eid = s.eid AND oda.source_system = 'accounting'
+  LEFT JOIN chosen pv ON pv.eid = s.eid AND pv.source_system = 'production'
+  LEFT JOIN chosen wv ON wv.eid = s.eid AND wv.source_system = 'drilling'
+  LEFT JOIN chosen cc ON cc.eid = s.eid AND cc.source_system = 'forecast'
+  LEFT JOIN env ON env.api_10 = s.api_10
+)
+"""
+
+WELL_SPINE_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT eid, in_accounting, in_production, in_drilling, in_forecast, source_count, source_list, api_10 FROM spine
+"""
+
+GOLDEN_WELL_RECORD_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT eid,
+       coalesce(cc_api, oda_api, wv_api, pv_api, env_api) AS api_10,
+       coalesce(pv_name, wv_name, oda_name, cc_name, env_name) AS well_name,
+       coalesce(wv_lat, pv_lat, cc_lat, env_lat) AS surface_latitude,
+       coalesce(wv_lon, pv_lon, cc_lon, env_lon) AS surface_longitude,
+       least(pv_fpd, wv_fpd, env_fpd) AS first_production_date,
+       coalesce(pv_op, wv_op, cc_op, oda_op) AS is_operated
+FROM wide
+"""
+
+SOURCE_CONFLICTS_SQL = CURRENT_WELL_RECORDS_SQL + """
+, flags AS (
+  SELECT eid,
+         coalesce(upper(trim(cc_name)) <> upper(trim(oda_name)), false) AS name_conflict,
+         coalesce(cc_api <> oda_api, false) AS api_conflict,
+         coalesce(cc_op <> oda_op, false) AS operated_conflict
+  FROM wide
+)
+SELECT eid, name_conflict, api_conflict, operated_conflict,
+       CASE WHEN api_conflict OR operated_conflict THEN 'HIGH' ELSE 'MEDIUM' END AS priority,
+       concat_ws('; ', CASE WHEN api_conflict THEN 'API mismatch' END,
+                 CASE WHEN operated_conflict THEN 'Operated flag mismatch' END,
+                 CASE WHEN name_conflict THEN 'Name mismatch' END) AS description
+FROM flags WHERE name_conflict OR api_conflict OR operated_conflict
+"""
