@@ -345,3 +345,40 @@ SELECT f.job_id, f.well_id, f.job_type, count(DISTINCT r.report_id) AS report_co
        max(depth_end_ft) AS max_depth_ft
 FROM r JOIN first f USING (job_id) GROUP BY f.job_id, f.well_id, f.job_type
 """
+
+DRILLING_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM drill_reports),
+kids AS (
+  SELECT job_id, job_report_id, report_number, cost_date AS child_day, 'cost' AS kind,
+         field_estimate_cost AS cost, NULL::DOUBLE AS hours, NULL::DOUBLE AS npt
+  FROM (SELECT DISTINCT ON (cost_line_id) * FROM drill_costs)
+  UNION ALL
+  SELECT job_id, job_report_id, report_number, CAST(start_datetime AS DATE), 'time', NULL, duration_hours,
+         problem_time_hours
+  FROM (SELECT DISTINCT ON (time_log_id) * FROM drill_time_log)
+  WHERE NOT coalesce(is_inactive, false) AND abs(duration_hours) <= 24
+), t2 AS (SELECT job_id, report_number, min(report_id) AS rid FROM r GROUP BY 1, 2),
+t3 AS (
+  SELECT job_id, report_date, report_id AS rid FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id, report_date ORDER BY report_number DESC, report_id) AS rn
+    FROM r) WHERE rn = 1
+), att AS (
+  SELECT k.*, coalesce(r1.report_id, t2.rid, t3.rid) AS report_id,
+         CASE WHEN r1.report_id IS NOT NULL THEN 1 WHEN t2.rid IS NOT NULL THEN 2
+              WHEN t3.rid IS NOT NULL THEN 3 END AS tier
+  FROM kids k
+  LEFT JOIN r r1 ON r1.report_id = k.job_report_id
+  LEFT JOIN t2 ON t2.job_id = k.job_id AND t2.report_number = k.report_number
+  LEFT JOIN t3 ON t3.job_id = k.job_id AND t3.report_date = k.child_day
+), per AS (
+  SELECT report_id, sum(cost) AS total_cost, sum(hours) AS total_hours, sum(coalesce(npt, 0)) AS npt_hours,
+         count(*) FILTER (WHERE kind = 'cost') AS cost_lines, count(*) FILTER (WHERE kind = 'time') AS time_entries,
+         bool_or(tier > 1) AS used_fallback
+  FROM att WHERE report_id IS NOT NULL GROUP BY report_id
+)
+SELECT r.report_id, r.job_id, r.report_date, r.report_number,
+       coalesce(total_cost, 0) AS total_cost, coalesce(total_hours, 0) AS total_hours,
+       coalesce(npt_hours, 0) AS npt_hours, coalesce(cost_lines, 0) AS cost_lines,
+       coalesce(time_entries, 0) AS time_entries, coalesce(used_fallback, false) AS used_fallback
+FROM r LEFT JOIN per USING (report_id)
+"""

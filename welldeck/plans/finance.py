@@ -330,3 +330,54 @@ GROUP BY revision_id
 HAVING coalesce(abs(sum(decimal_interest) - 1) > 0.000001, true)
     OR count(*) FILTER (WHERE decimal_interest IS NULL) > 0
 """
+
+AR_BALANCES_SQL = """
+WITH inv AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) AS rn FROM ar_invoices)
+  WHERE rn = 1
+), det AS (
+  SELECT DISTINCT ON (id) id, invoice_id, lower(trim(detail_kind)) AS kind, amount FROM ar_details
+), sums AS (
+  SELECT invoice_id,
+         coalesce(sum(amount) FILTER (WHERE kind = 'payment'), 0) AS payments,
+         coalesce(sum(amount) FILTER (WHERE kind = 'adjustment'), 0) AS adjustments,
+         coalesce(sum(-amount) FILTER (WHERE kind = 'netting'), 0) AS netting
+  FROM det WHERE invoice_id IN (SELECT id FROM inv) GROUP BY invoice_id
+), closeouts AS (
+  SELECT id, advance_invoice_id FROM inv
+  WHERE invoice_type_id = 3 AND advance_invoice_id IN (SELECT id FROM inv)
+), paired AS (
+  SELECT id FROM closeouts UNION SELECT advance_invoice_id FROM closeouts
+), bal AS (
+  SELECT i.id AS invoice_id, i.invoice_amount,
+         coalesce(s.payments, 0) AS payments, coalesce(s.adjustments, 0) AS adjustments,
+         coalesce(s.netting, 0) AS netting,
+         i.invoice_amount + coalesce(s.payments, 0) + coalesce(s.adjustments, 0) + coalesce(s.netting, 0)
+           AS remaining,
+         i.is_posted, i.id IN (SELECT id FROM paired) AS is_paired
+  FROM inv i LEFT JOIN sums s ON s.invoice_id = i.id
+)
+SELECT invoice_id, invoice_amount, payments, adjustments, netting, remaining,
+       CASE WHEN is_posted THEN remaining ELSE 0 END AS posted_remaining,
+       remaining - CASE WHEN is_posted THEN remaining ELSE 0 END AS unposted_remaining,
+       is_paired, remaining <> 0 AND NOT is_paired AS include_record
+FROM bal
+"""
+
+COMPANY_INTEREST_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
+  WHERE is_main_set AND close_date IS NULL
+), t AS (
+  SELECT *, lower(trim(deck_type)) AS dt,
+         max(effective_date) OVER (PARTITION BY well_id, company_id, lower(trim(deck_type)), product_id) AS top
+  FROM p
+)
+SELECT well_id, company_id, CASE WHEN dt = 'expense' THEN 'WI' WHEN dt = 'revenue' THEN 'NRI' END AS kind,
+       product_id, max(effective_date) AS effective_date,
+       CAST(sum(decimal_interest * 100) FILTER (WHERE owner_id = 'CO-' || company_id) AS DECIMAL(12, 8))
+         AS interest_pct
+FROM t WHERE effective_date = top
+GROUP BY well_id, company_id, dt, product_id
+HAVING count(*) FILTER (WHERE owner_id = 'CO-' || company_id) > 0
+"""

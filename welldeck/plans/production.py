@@ -713,3 +713,72 @@ PRODUCTION_MONTHLY_SQL = PRODUCTION_DAILY_SQL + """
 SELECT m.*, l.los_revenue, l.los_loe, l.los_taxes, l.los_net_income
 FROM monthly m LEFT JOIN los l ON m.eid_resolved AND l.eid = m.well_key AND l.journal_month = m.month
 """
+
+DOWNTIME_EVENTS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_rec ORDER BY synced_at DESC) AS rn FROM unit_downtimes
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false) AND first_day > DATE '2021-12-31'
+), marked AS (
+  SELECT *, CASE WHEN lower(trim(downtime_type)) = 'single day'
+                  AND first_day - lag(first_day) OVER w = 1 THEN 0 ELSE 1 END AS starts
+  FROM cur WINDOW w AS (PARTITION BY id_rec_parent, code_1, code_2, code_3 ORDER BY first_day, id_rec)
+), runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id_rec_parent, code_1, code_2, code_3 ORDER BY first_day, id_rec
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM marked
+)
+SELECT min(id_rec) AS event_id, id_rec_parent AS unit_id, code_1, code_2, code_3, min(first_day) AS start_day,
+       coalesce(max(last_day), DATE '2024-12-31') AS end_day,
+       CAST(coalesce(max(last_day), DATE '2024-12-31') - min(first_day) AS INTEGER) AS days_down,
+       sum(coalesce(total_downtime_hours, hours_down, 0)) AS total_hours, count(*) AS entry_count
+FROM runs GROUP BY id_rec_parent, code_1, code_2, code_3, run_no
+"""
+
+PRODUCTION_UPTIME_MONTHLY_SQL = STAGED_ALLOCATIONS_SQL + """
+, g AS (
+  SELECT unit_id, date_trunc('month', allocation_date)::DATE AS month,
+         sum(coalesce(least(greatest(downtime_hours, 0), 24), 0)) AS hours_down, count(*) AS n,
+         count(*) FILTER (WHERE oil_bbl > 0) AS producing_days, sum(oil_bbl) AS oil,
+         sum(coalesce(oil_bbl, 0) + coalesce(ngl_bbl, 0) + coalesce(gas_mcf, 0) / 6) AS boe
+  FROM staged GROUP BY 1, 2
+)
+SELECT unit_id, month, 24.0 * n - hours_down AS hours_on, hours_down,
+       CASE WHEN 24.0 * n <> 0 THEN round((24.0 * n - hours_down) / (24.0 * n) * 100, 2) END AS uptime_pct,
+       producing_days,
+       CASE WHEN producing_days > 0 THEN oil / producing_days END AS oil_per_producing_day, boe
+FROM g
+"""
+
+ALLOCATION_VOLUME_ANOMALIES_SQL = STAGED_ALLOCATIONS_SQL + """
+, d AS (SELECT allocation_date AS day, count(*) AS row_count FROM staged GROUP BY 1),
+s AS (
+  SELECT day, row_count,
+         avg(row_count) OVER w AS m, stddev_samp(row_count) OVER w AS sd, count(row_count) OVER w AS k
+  FROM d WINDOW w AS (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT day, row_count,
+       CASE WHEN k >= 2 THEN m END AS mean_before,
+       CASE WHEN k >= 2 THEN sd END AS sd_before,
+       CASE WHEN k >= 2 AND sd <> 0 THEN (row_count - m) / sd END AS z_score,
+       coalesce(k >= 2 AND sd <> 0 AND abs((row_count - m) / sd) > 4, false) AS is_anomaly
+FROM s
+"""
+
+UNIT_ACTIVITY_DAILY_SQL = STAGED_ALLOCATIONS_SQL + """
+, span AS (SELECT unit_id, min(allocation_date) AS lo, max(allocation_date) AS hi FROM staged GROUP BY 1),
+cal AS (
+  SELECT unit_id, CAST(unnest(generate_series(lo, hi + INTERVAL 30 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM span
+), dense AS (
+  SELECT c.unit_id, c.day, s.unit_id IS NOT NULL AS has_record, s.oil_bbl
+  FROM cal c LEFT JOIN staged s ON s.unit_id = c.unit_id AND s.allocation_date = c.day
+), w AS (
+  SELECT *, sum(oil_bbl) OVER (PARTITION BY unit_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS p7,
+         sum(oil_bbl) OVER (PARTITION BY unit_id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS p30
+  FROM dense
+)
+SELECT unit_id, day, has_record, oil_bbl, p7 AS oil_prev_7, p30 AS oil_prev_30,
+       coalesce(NOT (p7 < 1), true) AS is_active_7, coalesce(NOT (p30 < 1), true) AS is_active_30
+FROM w
+"""
