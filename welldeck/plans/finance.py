@@ -381,3 +381,15 @@ FROM t WHERE effective_date = top
 GROUP BY well_id, company_id, dt, product_id
 HAVING count(*) FILTER (WHERE owner_id = 'CO-' || company_id) > 0
 """
+
+CURRENT_OWNERSHIP_SQL = """
+WITH p AS (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
+SELECT well_id, owner_id, deck_type_clean AS deck_type, interest_type_id, decimal_interest, effective_date,
+       revision_number, deck_id, product_id, participant_id
+FROM (
+  SELECT *, lower(trim(p.deck_type)) AS deck_type_clean,
+         row_number() OVER (PARTITION BY well_id, owner_id, lower(trim(p.deck_type)), interest_type_id
+                            ORDER BY effective_date DESC, revision_number DESC, participant_id) AS rn
+  FROM p WHERE NOT is_memo
+) q WHERE rn = 1
+"""

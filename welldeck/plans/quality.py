@@ -182,3 +182,24 @@ def validation_run(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(r)
     return out.select("check_name", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
 
+
+# Reference SQL (DuckDB dialect) for the allocation load rules.
+VALIDATE_ALLOCATIONS_FEED_SQL = """
+WITH units AS (SELECT DISTINCT record_id FROM well_sources WHERE source_system = 'production'),
+t AS (
+  SELECT a.*,
+    list_filter([
+      CASE WHEN vol_oil_m3 < 0 OR vol_gas_m3 < 0 OR vol_water_m3 < 0 OR vol_ngl_m3 < 0 OR vol_cond_m3 < 0
+           THEN 'negative_volume' END,
+      CASE WHEN vol_oil_m3 IS NULL OR vol_gas_m3 IS NULL THEN 'null_oil_or_gas' END,
+      CASE WHEN downtime_hours < 0 OR downtime_hours > 24 THEN 'downtime_out_of_range' END,
+      CASE WHEN CAST(allocation_date AS DATE) > DATE '2025-01-01' THEN 'future_date' END,
+      CASE WHEN synced_at > (allocation_date + INTERVAL 30 DAY) AT TIME ZONE 'UTC' THEN 'late_sync' END,
+      CASE WHEN u.record_id IS NULL THEN 'unknown_unit' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM unit_allocations a LEFT JOIN units u ON u.record_id = a.id_rec_unit
+)
+SELECT id_rec, synced_at, any_value(id_rec_unit) AS id_rec_unit, any_value(reasons) AS reasons,
+       count(*) AS n_copies
+FROM t WHERE len(reasons) > 0 GROUP BY id_rec, synced_at
+"""

@@ -838,3 +838,40 @@ SELECT eid, name_conflict, api_conflict, operated_conflict,
                  CASE WHEN name_conflict THEN 'Name mismatch' END) AS description
 FROM flags WHERE name_conflict OR api_conflict OR operated_conflict
 """
+
+WELL_STATUS_INTERVALS_SQL = """
+WITH log AS (
+  SELECT DISTINCT eid, updated_at, well_status FROM well_sources
+  WHERE source_system = 'production' AND eid IS NOT NULL AND well_status IS NOT NULL
+    AND NOT coalesce(is_deleted, false)
+), norm AS (
+  SELECT eid, updated_at, CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS status_date,
+         CASE upper(trim(well_status))
+           WHEN 'PRODUCING' THEN 'PRODUCING' WHEN 'PRODUCER' THEN 'PRODUCING' WHEN 'ACTIVE' THEN 'PRODUCING'
+           WHEN 'ACT' THEN 'PRODUCING' WHEN 'COMPLETING' THEN 'PRODUCING' WHEN 'ESP' THEN 'PRODUCING'
+           WHEN 'ESP - OWNED' THEN 'PRODUCING' WHEN 'FLOWING' THEN 'PRODUCING'
+           WHEN 'FLOWING - CASING' THEN 'PRODUCING' WHEN 'FLOWING - TUBING' THEN 'PRODUCING'
+           WHEN 'GAS LIFT' THEN 'PRODUCING'
+           WHEN 'SHUT IN' THEN 'SHUT_IN' WHEN 'SHUT-IN' THEN 'SHUT_IN' WHEN 'SI' THEN 'SHUT_IN'
+           WHEN 'INA' THEN 'SHUT_IN' WHEN 'INACTIVE' THEN 'SHUT_IN' WHEN 'INACTIVE COMPLETED' THEN 'SHUT_IN'
+           WHEN 'INACTIVE INJECTOR' THEN 'SHUT_IN' WHEN 'INACTIVE PRODUCER' THEN 'SHUT_IN'
+           WHEN 'SUSPENDED' THEN 'SHUT_IN'
+           WHEN 'INJECTING' THEN 'INJECTING' WHEN 'INJECTOR' THEN 'INJECTING' WHEN 'INJ' THEN 'INJECTING'
+           WHEN 'TEMP ABANDONED' THEN 'TEMP_ABANDONED' WHEN 'TA' THEN 'TEMP_ABANDONED'
+           WHEN 'T&A' THEN 'TEMP_ABANDONED'
+           WHEN 'PLUGGED & ABANDONED' THEN 'PLUGGED_ABANDONED' WHEN 'PLUGGED AND ABANDONED' THEN 'PLUGGED_ABANDONED'
+           WHEN 'P & A' THEN 'PLUGGED_ABANDONED' WHEN 'ABANDONED' THEN 'PLUGGED_ABANDONED'
+           ELSE replace(upper(trim(well_status)), ' ', '_') END AS status
+  FROM log
+), day AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY eid, status_date ORDER BY updated_at DESC, status) AS rn FROM norm
+  ) WHERE rn = 1
+)
+SELECT eid, status_date AS valid_from,
+       CAST(lead(status_date) OVER (PARTITION BY eid ORDER BY status_date) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       status,
+       CAST(row_number() OVER (PARTITION BY eid ORDER BY status_date DESC) AS INTEGER) AS status_rank,
+       row_number() OVER (PARTITION BY eid ORDER BY status_date DESC) = 1 AS is_current
+FROM day
+"""
