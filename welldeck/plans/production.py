@@ -17,6 +17,7 @@ from welldeck.functions.dates import month_start, reporting_window_start
 from welldeck.functions.identifiers import api_10, surrogate_key
 from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
 from welldeck.operators.dedup import best_record, is_true, latest_live
+from welldeck.operators.reshape import dense_calendar
 from welldeck.operators.storage import publish, table
 from welldeck.plans import wells
 from welldeck.sources.feeds import Feeds
@@ -360,20 +361,14 @@ def unit_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     join, no number table, no cap) and joined back to the facts on (unit, day).
     With one row per day, the 7- and 30-day frames are plain row frames.
     """
-    s = staged_allocations(spark, source_dir).select("unit_id", "allocation_date", "oil_bbl")
-    spans = s.groupBy("unit_id").agg(F.min("allocation_date").alias("lo"), F.max("allocation_date").alias("hi"))
-    days = spans.select(
-        "unit_id", F.explode(F.sequence("lo", F.date_add("hi", 30))).alias("day")
-    )
-    facts = s.select("unit_id", F.col("allocation_date").alias("day"), "oil_bbl", F.lit(True).alias("has_record"))
-    dense = days.join(facts, ["unit_id", "day"], "left")
+    s = staged_allocations(spark, source_dir).select(
+        "unit_id", F.col("allocation_date").alias("day"), "oil_bbl")
+    dense = dense_calendar(s, "unit_id", "day", pad_days=30)
     w = Window.partitionBy("unit_id").orderBy("day")
     prev7 = F.sum("oil_bbl").over(w.rowsBetween(-7, -1))
     prev30 = F.sum("oil_bbl").over(w.rowsBetween(-30, -1))
     out = dense.select(
-        "unit_id", "day",
-        F.coalesce(F.col("has_record"), F.lit(False)).alias("has_record"),
-        "oil_bbl",
+        "unit_id", "day", "has_record", "oil_bbl",
         prev7.alias("oil_prev_7"),
         prev30.alias("oil_prev_30"),
     )
