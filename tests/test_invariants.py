@@ -102,3 +102,30 @@ def test_identity_clusters_cover_every_current_record(spark, sf):
     assert cl.count() == cur.count()
     sizes = cl.groupBy("cluster_id").agg(F.count("*").alias("n"), F.max("cluster_size").alias("s"))
     assert sizes.where("n != s").count() == 0
+
+
+def test_daily_fact_upsert_after_feed_grows_equals_full_build(spark, data_dir, tmp_path):
+    """Load the allocation feed in two deliveries into one source folder; the
+    incrementally maintained fact must equal a full build of the final feed."""
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    src = f"{data_dir}/sf0.01"
+    landing = tmp_path / "feeds"
+    landing.mkdir()
+    shutil.copy(f"{src}/well_sources.parquet", landing / "well_sources.parquet")
+    feed = pq.read_table(f"{src}/unit_allocations.parquet")
+    stamps = feed.column("synced_at")
+    cut = pc.quantile(pc.cast(stamps, "int64"), q=0.7)[0].as_py()
+    first = feed.filter(pc.less_equal(pc.cast(stamps, "int64"), cut))
+    pq.write_table(first, landing / "unit_allocations.parquet")
+    production.production_daily(spark, str(landing))
+    pq.write_table(feed, landing / "unit_allocations.parquet")
+    inc = production.production_daily(spark, str(landing))
+    f = Feeds(spark, src)
+    full = production.daily_production(
+        production.stage_allocations(f.unit_allocations), production.unit_key_lookup(f.well_sources)
+    ).select(*production.DAILY_COLUMNS)
+    assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0

@@ -23,7 +23,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -37,6 +37,8 @@ _COMMIT_SCHEMA = StructType(
 
 
 _LOCAL_SCRATCH = "welldeck.local.scratch.dir"
+PART_COL = "_part"
+NULL_PART = "__none__"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -124,11 +126,28 @@ class TableStore:
         head = self.latest()
         if head is None:
             return None
+        if "partitions" in head.meta:
+            return self.read_partitions(None)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(head.data_path)
 
+    def partitions(self) -> dict[str, str]:
+        """Partition value -> data folder of the newest version (partitioned tables)."""
+        return dict(self.meta().get("partitions", {}))
+
+    def read_partitions(self, values: list[str] | None) -> DataFrame:
+        """Rows of the listed partitions only (all partitions for ``None``); the
+        other partitions' files are never opened."""
+        head = self.latest()
+        schema = StructType.fromJson(json.loads(head.meta["schema"]))
+        parts = head.meta["partitions"]
+        paths = [p for v, p in sorted(parts.items()) if values is None or v in values]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def meta(self) -> dict:
         head = self.latest()
         return head.meta if head else {}
@@ -152,11 +171,13 @@ class TableStore:
         number = head.number + 1 if head else 1
         data_path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         out = df
-        if cluster_by:
+        layout = [*(partition_by or []), *(cluster_by or [])]
+        if layout:
+            # Range partitioning samples the data, so a hot value (a month or a
+            # deck kind holding much of the table) is split over several tasks
+            # instead of landing in one, while each task still writes few folders.
             n = num_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
-        elif partition_by:
-            out = out.repartition(*[F.col(c) for c in partition_by])
+            out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -165,6 +186,59 @@ class TableStore:
         self._commits().append(Version(number, data_path, meta or {}))
         return self.spark.read.parquet(data_path)
 
+    def write_partitions(
+        self,
+        df: DataFrame,
+        part: Column,
+        meta: dict | None = None,
+        keep: dict[str, str] | None = None,
+        cluster_by: list[str] | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as the partitions named by ``part`` (a string expression of
+        the row) and commit a version whose partition map is ``keep`` (unchanged
+        partitions of the previous version, by reference) plus the new ones."""
+        head = self.latest()
+        number = head.number + 1 if head else 1
+        data_path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        out = df.withColumn(PART_COL, F.coalesce(part, F.lit(NULL_PART)))
+        written = [r[0] for r in out.select(PART_COL).distinct().collect()]
+        layout = [PART_COL, *(cluster_by or [])]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
+        out.write.mode("errorifexists").partitionBy(PART_COL).parquet(data_path)
+        partitions = dict(keep or {})
+        partitions.update({v: f"{data_path}/{PART_COL}={v}" for v in written})
+        full_meta = {**(meta or {}), "partitions": partitions, "schema": df.schema.json()}
+        self._commit(number, data_path, full_meta)
+        self._commits().append(Version(number, data_path, full_meta))
+        return self.read_partitions(None)
+
+    def upsert(
+        self,
+        upserts: DataFrame,
+        removes: DataFrame | None,
+        keys: list[str],
+        part: Column,
+        meta: dict | None = None,
+        cluster_by: list[str] | None = None,
+    ) -> DataFrame:
+        """Rows of ``upserts`` replace stored rows with the same keys and keys in
+        ``removes`` are deleted. Only partitions that hold a changed key now, or
+        will hold one, are rewritten; the others are carried over by reference."""
+        if self.latest() is None:
+            return self.write_partitions(upserts, part, meta, cluster_by=cluster_by)
+        target = self.read()
+        changed = upserts.select(*keys)
+        if removes is not None:
+            changed = changed.unionByName(removes.select(*keys))
+        changed = changed.distinct()
+        old_parts = target.join(changed, keys, "left_semi").select(F.coalesce(part, F.lit(NULL_PART)).alias("p"))
+        new_parts = upserts.select(F.coalesce(part, F.lit(NULL_PART)).alias("p"))
+        touched = [r[0] for r in old_parts.union(new_parts).distinct().collect()]
+        rows = self.read_partitions(touched).join(changed, keys, "left_anti").unionByName(upserts)
+        keep = {v: p for v, p in self.partitions().items() if v not in touched}
+        return self.write_partitions(rows, part, meta, keep=keep, cluster_by=cluster_by)
+
     def _commit(self, number: int, data_path: str, meta: dict) -> None:
         record = [(str(number), data_path, json.dumps(meta, default=str))]
         (

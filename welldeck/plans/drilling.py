@@ -241,17 +241,13 @@ def drilling_costs_incremental(spark: SparkSession, source_dir: str) -> DataFram
     full = costs_enriched(f.drill_costs, rep)
     cols = ["cost_line_id", "job_id", "report_id", "report_date", "well_id", "cost_code", "cost",
             "has_report", "changed_at"]
-    if mark is None:
-        new_mark = full.agg(F.max(F.unix_micros("changed_at")).alias("m")).first()["m"]
-        return store.write(full.select(*cols), meta={"high_water_mark": new_mark},
-                           cluster_by=["job_id", "report_date"]).select(*cols)
-    delta = full.where(F.unix_micros("changed_at") > F.lit(mark))
+    delta = full if mark is None else full.where(F.unix_micros("changed_at") > F.lit(mark))
     new_mark = delta.agg(F.max(F.unix_micros("changed_at")).alias("m")).first()["m"]
-    current = store.read()
     if new_mark is None:
-        return current.select(*cols)
-    merged = current.join(delta.select("cost_line_id"), "cost_line_id", "left_anti").unionByName(delta.select(*cols))
-    return store.write(merged, meta={"high_water_mark": new_mark}, cluster_by=["job_id", "report_date"]).select(*cols)
+        return store.read().select(*cols)
+    stored = store.upsert(delta.select(*cols), None, ["cost_line_id"], F.date_format("report_date", "yyyy-MM"),
+                          meta={"high_water_mark": new_mark}, cluster_by=["job_id", "report_date"])
+    return stored.select(*cols)
 
 
 ACTIVE_JOB_DAYS = 30

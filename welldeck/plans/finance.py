@@ -220,7 +220,8 @@ def lease_nri_frame(ci: DataFrame) -> DataFrame:
 
 def ownership_history(spark: SparkSession, source_dir: str) -> DataFrame:
     out = history(Feeds(spark, source_dir).deck_interests)
-    return publish(spark, source_dir, "fct_deck_interest_history", out, partition_by=["deck_type"]).select(
+    return publish(spark, source_dir, "fct_deck_interest_history", out, partition_by=["deck_type"],
+                   cluster_by=["well_id", "participant_id"]).select(
         "participant_id", "well_id", "company_id", "owner_id", "deck_type", "deck_set_id", "is_main_set",
         "deck_id", "revision_number", "effective_date", "close_date", "product_id", "interest_type_id",
         "interest_pct", "is_memo", "is_open",

@@ -75,14 +75,26 @@ def current_lines(feed: DataFrame) -> DataFrame:
     return latest.where(~_is_delete(F.col("_operation_type"))).drop("_operation_type")
 
 
-def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert one batch: batch versions replace stored lines, deletes remove them."""
+def journal_month_part() -> Column:
+    return F.date_format("journal_date", "yyyy-MM")
+
+
+def apply_batch(store, batch: DataFrame, meta: dict) -> None:
+    """Merge one batch into the stored ledger, rewriting only the journal months
+    that hold a changed line before or after the batch (a late update can move a
+    line between months, so both sides count)."""
     latest = pick_versions(batch)
     live = latest.where(~_is_delete(F.col("_operation_type"))).drop("_operation_type")
-    if target is None:
-        return live
-    kept = target.join(latest.select("id"), "id", "left_anti")
-    return kept.unionByName(live)
+    store.upsert(live, latest.select("id"), ["id"], journal_month_part(), meta=meta, cluster_by=["id"])
+
+
+def _batch_rows(feed: DataFrame, mark, hi):
+    batch = feed
+    if hi is not None:
+        batch = batch.where(F.col(STAMP) < F.lit(hi).cast("timestamp_ntz"))
+    if mark is not None:
+        batch = batch.where(stamp_micros(F.col(STAMP)) > F.lit(mark))
+    return batch
 
 
 def apply_ledger_batches(spark: SparkSession, source_dir: str, cuts=BATCH_CUTS):
@@ -96,19 +108,11 @@ def apply_ledger_batches(spark: SparkSession, source_dir: str, cuts=BATCH_CUTS):
     store = table(spark, source_dir, "ledger_current")
     feed = Feeds(spark, source_dir).ledger_lines
     bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        mark = store.meta().get("high_water_mark")
-        batch = feed
-        if hi is not None:
-            batch = batch.where(F.col(STAMP) < F.lit(hi).cast("timestamp_ntz"))
-        if mark is not None:
-            batch = batch.where(stamp_micros(F.col(STAMP)) > F.lit(mark))
+    for hi in bounds[1:]:
+        batch = _batch_rows(feed, store.meta().get("high_water_mark"), hi)
         new_mark = batch.agg(F.max(stamp_micros(F.col(STAMP))).alias("m")).first()["m"]
-        if new_mark is None:
-            continue
-        merged = merge_batch(store.read(), batch)
-        store.write(merged, meta={"high_water_mark": new_mark, "batch_end": str(hi)},
-                    cluster_by=["id"])
+        if new_mark is not None:
+            apply_batch(store, batch, {"high_water_mark": new_mark, "batch_end": str(hi)})
     return store
 
 
@@ -524,31 +528,21 @@ def incremental_statement_refresh(spark: SparkSession, source_dir: str) -> DataF
     feed = Feeds(spark, source_dir).ledger_lines
     bounds = [None, *BATCH_CUTS, None]
     ledger_store = table(spark, source_dir, "ledger_current")
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        ledger_mark = ledger_store.meta().get("high_water_mark")
-        batch = feed
-        if hi is not None:
-            batch = batch.where(F.col(STAMP) < F.lit(hi).cast("timestamp_ntz"))
-        if ledger_mark is not None:
-            batch = batch.where(stamp_micros(F.col(STAMP)) > F.lit(ledger_mark))
+    for hi in bounds[1:]:
+        batch = _batch_rows(feed, ledger_store.meta().get("high_water_mark"), hi)
         batch_mark = batch.agg(F.max(stamp_micros(F.col(STAMP))).alias("m")).first()["m"]
         if batch_mark is not None:
-            ledger_store.write(merge_batch(ledger_store.read(), batch),
-                               meta={"high_water_mark": batch_mark, "batch_end": str(hi)},
-                               cluster_by=["id"])
-        ledger = ledger_store.read()
+            apply_batch(ledger_store, batch, {"high_water_mark": batch_mark, "batch_end": str(hi)})
         stmt_mark = stmt_store.meta().get("high_water_mark")
         ledger_head = ledger_store.meta().get("high_water_mark")
-        if ledger is None or (stmt_mark is not None and ledger_head is not None and ledger_head <= stmt_mark):
+        if ledger_head is None or (stmt_mark is not None and ledger_head <= stmt_mark):
             continue
-        changed_feed = feed if stmt_mark is None else feed.where(stamp_micros(F.col(STAMP)) > F.lit(stmt_mark))
-        changed_feed = changed_feed.where(stamp_micros(F.col(STAMP)) <= F.lit(ledger_head))
-        changed_ids = changed_feed.select("id").distinct()
+        changed = feed if stmt_mark is None else feed.where(stamp_micros(F.col(STAMP)) > F.lit(stmt_mark))
+        changed_ids = changed.where(stamp_micros(F.col(STAMP)) <= F.lit(ledger_head)).select("id").distinct()
+        ledger = ledger_store.read()
         fresh = statement_lines(ledger.join(changed_ids, "id", "left_semi"), accounts).select(*STATEMENT_COLUMNS)
-        current = stmt_store.read()
-        merged = fresh if current is None else current.join(changed_ids, "id", "left_anti").unionByName(fresh)
-        stmt_store.write(merged, meta={"high_water_mark": ledger_head},
-                         cluster_by=["company_id", "journal_date", "los_category"])
+        stmt_store.upsert(fresh, changed_ids, ["id"], journal_month_part(), meta={"high_water_mark": ledger_head},
+                          cluster_by=["company_id", "journal_date", "los_category"])
     return stmt_store.read().select(*STATEMENT_COLUMNS)
 
 

@@ -229,33 +229,33 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily fact, upserted by (unit, day) past the stored sync high-water mark.
 
     Unit-days touched by rows synced after the mark are recomputed from the
-    current feed state and replace their stored rows, so re-synced versions and
-    deletes are applied, and a rerun with no new rows changes nothing.
+    current feed state and replace their stored rows (a unit-day whose records
+    were all deleted is removed), so re-synced versions and deletes are applied.
+    Only the month partitions holding touched unit-days are rewritten, and a
+    rerun with no new rows changes nothing.
     """
     feeds = Feeds(spark, source_dir)
     store = table(spark, source_dir, "fct_well_production_daily")
     lookup = unit_key_lookup(feeds.well_sources)
-    daily = daily_production(stage_allocations(feeds.unit_allocations), lookup)
-    target = store.read()
-    mark = store.meta().get("high_water_mark")
+    daily = daily_production(stage_allocations(feeds.unit_allocations), lookup).drop("synced_at")
     raw = feeds.unit_allocations
-    new_mark = raw.agg(F.max(F.unix_micros("synced_at")).alias("m")).first()["m"]
-    if target is None or mark is None:
-        result = store.write(daily.drop("synced_at"), meta={"high_water_mark": new_mark},
-                             cluster_by=["eid", "allocation_date"])
-        return result.select(*DAILY_COLUMNS)
-    if new_mark is None or new_mark <= mark:
-        return target.select(*DAILY_COLUMNS)
-    touched = (
-        raw.where(F.unix_micros("synced_at") > F.lit(mark))
-        .select(F.col("id_rec_unit").alias("unit_id"), F.to_date("allocation_date").alias("allocation_date"))
-        .distinct()
-    )
-    refreshed = daily.join(touched, ["unit_id", "allocation_date"], "left_semi").drop("synced_at")
-    kept = target.join(touched, ["unit_id", "allocation_date"], "left_anti")
-    result = store.write(kept.unionByName(refreshed), meta={"high_water_mark": new_mark},
-                         cluster_by=["eid", "allocation_date"])
-    return result.select(*DAILY_COLUMNS)
+    mark = store.meta().get("high_water_mark")
+    fresh = raw if mark is None else raw.where(F.unix_micros("synced_at") > F.lit(mark))
+    new_mark = fresh.agg(F.max(F.unix_micros("synced_at")).alias("m")).first()["m"]
+    if new_mark is None:
+        return store.read().select(*DAILY_COLUMNS)
+    month = F.date_format("allocation_date", "yyyy-MM")
+    if mark is None:
+        stored = store.write_partitions(daily, month, meta={"high_water_mark": new_mark},
+                                        cluster_by=["eid", "allocation_date"])
+        return stored.select(*DAILY_COLUMNS)
+    touched = fresh.select(
+        F.col("id_rec_unit").alias("unit_id"), F.to_date("allocation_date").alias("allocation_date")
+    ).distinct()
+    refreshed = daily.join(touched, ["unit_id", "allocation_date"], "left_semi")
+    stored = store.upsert(refreshed, touched, ["unit_id", "allocation_date"], month,
+                          meta={"high_water_mark": new_mark}, cluster_by=["eid", "allocation_date"])
+    return stored.select(*DAILY_COLUMNS)
 
 
 def _statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,7 +271,8 @@ def production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
         stage_allocations(feeds.unit_allocations), unit_key_lookup(feeds.well_sources)
     )
     monthly = monthly_production(daily, _statement_monthly(spark, source_dir))
-    return publish(spark, source_dir, "fct_well_production_monthly", monthly, partition_by=["month"]).select(
+    return publish(spark, source_dir, "fct_well_production_monthly", monthly, partition_by=["month"],
+                   cluster_by=["well_key"]).select(
         "well_key", "month", "eid_resolved", "oil_bbl", "gas_mcf", "water_bbl", "ngl_bbl",
         "boe", "days_reported", "producing_days",
         "los_revenue", "los_loe", "los_taxes", "los_net_income",
