@@ -38,7 +38,8 @@ def _stream(spark: SparkSession, feed: str, folder: str, files_per_batch: int) -
 def allocation_batch(records: TableStore, result: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous, state = merge_record_state(
-            records, batch, "id_rec", [F.col("synced_at").desc()], batch_id
+            records, batch, "id_rec", [F.col("synced_at").desc()], batch_id,
+            F.date_format("allocation_date", "yyyy-MM"),
         )
 
         def unit_day(df: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def allocation_batch(records: TableStore, result: TableStore):
             ).drop("_day")
             return stage_allocations(live).select(*ALLOCATION_RESULT_COLUMNS)
 
-        refresh_groups(result, affected, ["unit_id", "allocation_date"], recompute, batch_id)
+        refresh_groups(result, affected, ["unit_id", "allocation_date"], recompute, batch_id,
+                       F.date_format("allocation_date", "yyyy-MM"))
 
     return apply
 
@@ -93,14 +95,15 @@ def group_totals(lines: DataFrame) -> DataFrame:
 
 def ledger_batch(records: TableStore, totals: TableStore):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous, state = merge_record_state(records, batch, "id", version_order(), batch_id)
+        month = F.date_format("journal_date", "yyyy-MM")
+        previous, state = merge_record_state(records, batch, "id", version_order(), batch_id, month)
         groups = ["company_id", "journal_date"]
         affected = batch.select(*groups).unionByName(previous.select(*groups)).distinct()
 
         def recompute(keys: DataFrame) -> DataFrame:
             return group_totals(state.join(keys, groups, "left_semi"))
 
-        refresh_groups(totals, affected, groups, recompute, batch_id)
+        refresh_groups(totals, affected, groups, recompute, batch_id, None)
 
     return apply
 

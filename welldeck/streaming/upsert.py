@@ -4,6 +4,8 @@ Structured Streaming delivers each micro-batch to ``foreachBatch``. The batch is
 merged into a *record state* table (newest version per record id, tombstones
 included so that a late, older version can never resurrect a deleted record),
 and the derived result is recomputed only for the groups the batch touched.
+Both tables are month-partitioned and upserted partition by partition, so a
+micro-batch rewrites only the months it touches, not the whole state.
 
 Both tables record the last applied batch id in their commit metadata. Replaying
 a batch after a restart (the stream's checkpoint guarantees at-least-once
@@ -16,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from welldeck.operators.dedup import best_record
 from welldeck.operators.storage import TableStore
@@ -28,25 +29,26 @@ def merge_record_state(
     key: str,
     order: Sequence[Column],
     batch_id: int,
+    part: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch into the newest-version-per-key state.
 
     Returns ``(previous versions of the touched keys, new state)``.
     """
-    old = state.read()
     last = state.meta().get("batch_id", -1)
     batch_keys = batch.select(key).distinct()
-    if old is None:
+    if state.latest() is None:
         previous = batch.limit(0)
-        new_state = best_record(batch, [key], order)
-    else:
-        previous = old.join(batch_keys, key, "left_semi")
-        if last >= batch_id:
-            return previous, old
-        touched = best_record(previous.unionByName(batch), [key], order)
-        new_state = old.join(batch_keys, key, "left_anti").unionByName(touched)
-    if last < batch_id:
-        new_state = state.write(new_state, meta={"batch_id": batch_id}, cluster_by=[key])
+        if last < batch_id:
+            newest = best_record(batch, [key], order)
+            return previous, state.write_partitions(newest, part, meta={"batch_id": batch_id}, cluster_by=[key])
+        return previous, state.read()
+    old = state.read()
+    previous = old.join(batch_keys, key, "left_semi")
+    if last >= batch_id:
+        return previous, old
+    touched = best_record(previous.unionByName(batch), [key], order)
+    new_state = state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key])
     return previous, new_state
 
 
@@ -56,12 +58,18 @@ def refresh_groups(
     group_keys: Sequence[str],
     recompute: Callable[[DataFrame], DataFrame],
     batch_id: int,
+    part: Column | None,
 ) -> DataFrame:
-    """Replace the result rows of the affected groups with ``recompute(affected)``."""
+    """Replace the result rows of the affected groups with ``recompute(affected)``;
+    affected groups that no longer have rows are removed. With ``part`` only the
+    touched partitions are rewritten; without it (results bounded in size, such
+    as per-company-day totals) the small table is rewritten whole."""
     if result.meta().get("batch_id", -1) >= batch_id:
         return result.read()
     fresh = recompute(affected)
+    if part is not None:
+        return result.upsert(fresh, affected, list(group_keys), part, meta={"batch_id": batch_id},
+                             cluster_by=list(group_keys))
     old = result.read()
     merged = fresh if old is None else old.join(affected, list(group_keys), "left_anti").unionByName(fresh)
-    return result.write(merged, meta={"batch_id": batch_id}, cluster_by=list(group_keys))
-
+    return result.write(merged, meta={"batch_id": batch_id})
