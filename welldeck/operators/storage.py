@@ -24,6 +24,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -176,12 +177,18 @@ class TableStore:
             # Range partitioning samples the data, so a hot value (a month or a
             # deck kind holding much of the table) is split over several tasks
             # instead of landing in one, while each task still writes few folders.
+            # The input is kept while it is sampled and written.
             n = num_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            out = df.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(data_path)
+        try:
+            writer.parquet(data_path)
+        finally:
+            if layout:
+                df.unpersist()
         self._commit(number, data_path, meta or {})
         self._commits().append(Version(number, data_path, meta or {}))
         return self.spark.read.parquet(data_path)
@@ -201,11 +208,22 @@ class TableStore:
         number = head.number + 1 if head else 1
         data_path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         out = df.withColumn(PART_COL, F.coalesce(part, F.lit(NULL_PART)))
-        written = [r[0] for r in out.select(PART_COL).distinct().collect()]
         layout = [PART_COL, *(cluster_by or [])]
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
-        out.write.mode("errorifexists").partitionBy(PART_COL).parquet(data_path)
+        # The input is read twice (range sampling, then the write); keep it so
+        # its lineage (scans, version picks) is not recomputed. Lost blocks are
+        # recomputed from lineage, so this is safe under executor loss.
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            out.repartitionByRange(n, *layout).sortWithinPartitions(*layout).write.mode(
+                "errorifexists").partitionBy(PART_COL).parquet(data_path)
+        finally:
+            out.unpersist()
+        marker = f"/{PART_COL}="
+        written = sorted({
+            f.split(marker, 1)[1].split("/", 1)[0]
+            for f in self.spark.read.parquet(data_path).inputFiles() if marker in f
+        })
         partitions = dict(keep or {})
         partitions.update({v: f"{data_path}/{PART_COL}={v}" for v in written})
         full_meta = {**(meta or {}), "partitions": partitions, "schema": df.schema.json()}
