@@ -31,3 +31,14 @@ def check_values(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> Dat
         for n, s, _ in rules
     ]))
     return counts.select(stacked.alias("r")).select("r.*")
+
+
+def report_warning(name: str, violations: DataFrame) -> DataFrame:
+    """Log a warning with the number of violating rows; the check never fails
+    the run. Only the count travels to the driver."""
+    import logging
+
+    n = violations.count()
+    if n:
+        logging.getLogger("welldeck.checks").warning("check %s: %d failing rows", name, n)
+    return violations

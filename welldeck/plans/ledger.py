@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from welldeck.functions.dates import month_start, reporting_window_start
 from welldeck.functions.identifiers import account_code, eid_from_cost_center
-from welldeck.operators.dedup import best_record, is_true, latest_live
+from welldeck.operators.checks import report_warning
+from welldeck.operators.dedup import best_record, is_true
 from welldeck.operators.storage import publish, table
 from welldeck.sources.feeds import Feeds
 
@@ -329,7 +330,7 @@ def balance_check(lines: DataFrame) -> DataFrame:
 
 def ledger_daily_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company-days whose posted lines do not net to zero (a warning check)."""
-    return balance_check(_lines(spark, source_dir))
+    return report_warning("ledger_daily_balance_check", balance_check(_lines(spark, source_dir)))
 
 
 def ledger_party_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from welldeck.functions.dates import month_start, reporting_window_start
 from welldeck.functions.identifiers import api_10, surrogate_key
 from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
+from welldeck.operators.checks import report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
 from welldeck.operators.reshape import dense_calendar
 from welldeck.operators.storage import publish, table
@@ -443,7 +444,7 @@ def unit_day_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.array_sort(F.collect_set("id_rec")).alias("id_recs"),
     )
-    return g.where(F.col("n_records") > 1)
+    return report_warning("unit_day_key_check", g.where(F.col("n_records") > 1))
 
 
 def downtime_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ travel back to the driver; failing rows are written to a review table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,9 @@ def validate_allocations_feed(spark: SparkSession, source_dir: str) -> DataFrame
                 cluster_by=["id_rec"])
     publish(spark, source_dir, "clean_unit_allocations",
             checked.where(F.size("reasons") == 0).drop("reasons"), cluster_by=["id_rec_unit"])
+    log = logging.getLogger("welldeck.checks")
+    for r in reason_counts(q).collect():
+        log.warning("validate_allocations_feed: %s failing rows for %s", r["failing_rows"], r["reason"])
     return q.select("id_rec", "synced_at", "id_rec_unit", "reasons", "n_copies")
 
 

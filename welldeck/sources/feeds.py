@@ -9,6 +9,7 @@ timestamps without a zone are ``TimestampNTZType``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -135,6 +136,27 @@ LOAD_STAMP: dict[str, str] = {
 }
 
 
+# Columns only one well source system fills; the other systems' rows read them as null.
+SYSTEM_ONLY_COLUMNS = {
+    "quality_score": "third_party",
+    "unit_type": "production",
+}
+
+
+def read_well_systems(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Well source records with each system's own column set: a column that only
+    one system fills is null on the other systems' rows."""
+    raw = read_feed(spark, source_dir, "well_sources")
+    cols = []
+    for f in SCHEMAS["well_sources"].fields:
+        owner = SYSTEM_ONLY_COLUMNS.get(f.name)
+        if owner is None:
+            cols.append(F.col(f.name))
+        else:
+            cols.append(F.when(F.col("source_system") == owner, F.col(f.name)).alias(f.name))
+    return raw.select(*cols)
+
+
 def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -152,6 +174,8 @@ class Feeds:
         self.source_dir = source_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "well_sources":
+            return read_well_systems(self.spark, self.source_dir)
         if name in SCHEMAS:
             return read_feed(self.spark, self.source_dir, name)
         raise AttributeError(name)
