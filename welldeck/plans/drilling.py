@@ -378,3 +378,28 @@ SELECT r.report_id, r.job_id, r.report_date, r.report_number,
        coalesce(time_entries, 0) AS time_entries, coalesce(used_fallback, false) AS used_fallback
 FROM r LEFT JOIN per USING (report_id)
 """
+
+DRILLING_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM drill_reports),
+jobs AS (
+  SELECT job_id, well_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY report_number, report_id) AS rn FROM r) WHERE rn = 1
+), t AS (SELECT DISTINCT ON (time_log_id) * FROM drill_time_log),
+c AS (SELECT job_id, sum(field_estimate_cost) AS c FROM (SELECT DISTINCT ON (cost_line_id) * FROM drill_costs)
+      GROUP BY job_id),
+h AS (SELECT job_id, sum(duration_hours) AS h FROM t WHERE NOT coalesce(is_inactive, false) GROUP BY job_id),
+n AS (
+  SELECT job_id, sum(npt) AS n FROM (
+    SELECT job_id, CASE WHEN problem_time_hours > 0 THEN problem_time_hours ELSE duration_hours END AS npt, is_inactive
+    FROM t WHERE problem_time_hours > 0 OR upper(trim(activity_code)) = 'NPT')
+  WHERE NOT coalesce(is_inactive, false) AND npt > 0 AND npt <= 24 GROUP BY job_id
+), w AS (
+  SELECT well_id, count(DISTINCT jobs.job_id) AS job_count, sum(c) AS total_cost, sum(h) AS drilling_hours,
+         sum(n) AS npt_hours
+  FROM jobs LEFT JOIN c USING (job_id) LEFT JOIN h USING (job_id) LEFT JOIN n USING (job_id) GROUP BY well_id
+)
+SELECT *, CASE WHEN drilling_hours IS NOT NULL AND npt_hours IS NOT NULL AND drilling_hours <> 0
+               THEN least(npt_hours / drilling_hours, 1.0) END AS npt_ratio,
+       coalesce(npt_hours > drilling_hours, false) AS npt_exceeds_drilling
+FROM w
+"""

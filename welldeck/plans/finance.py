@@ -394,3 +394,24 @@ FROM (
   FROM p WHERE NOT is_memo
 ) q WHERE rn = 1
 """
+
+LEASE_NRI_SQL = "WITH ci AS (" + COMPANY_INTEREST_SQL + """)
+, g AS (
+  SELECT well_id, company_id,
+         coalesce(max(interest_pct) FILTER (WHERE kind = 'WI' AND product_id IS NULL),
+                  max(interest_pct) FILTER (WHERE kind = 'WI')) AS wi_pct,
+         greatest(max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id = 'OIL'),
+                  max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id IS NULL)) AS oil_nri_pct,
+         greatest(max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id = 'GAS'),
+                  max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id IS NULL)) AS gas_nri_pct,
+         greatest(max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id = 'NGL'),
+                  max(interest_pct) FILTER (WHERE kind = 'NRI' AND product_id IS NULL)) AS ngl_nri_pct
+  FROM ci GROUP BY well_id, company_id
+)
+SELECT well_id, company_id, wi_pct, oil_nri_pct, gas_nri_pct, ngl_nri_pct,
+       CASE WHEN wi_pct IS NULL THEN 75.0
+            WHEN wi_pct > 0 AND oil_nri_pct IS NOT NULL
+              THEN least(CAST(oil_nri_pct AS DOUBLE) / CAST(wi_pct AS DOUBLE) * 100, 85.0) END AS lease_nri_pct,
+       coalesce(oil_nri_pct = gas_nri_pct AND gas_nri_pct = ngl_nri_pct, false) AS products_agree
+FROM g
+"""

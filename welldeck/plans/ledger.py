@@ -583,3 +583,33 @@ UNION ALL SELECT 'source_module', source_module, count(*) FROM ledger_lines GROU
 UNION ALL SELECT '_operation_type', _operation_type, count(*) FROM ledger_lines GROUP BY 2
 UNION ALL SELECT 'is_posted', CAST(is_posted AS VARCHAR), count(*) FROM ledger_lines GROUP BY 2
 """
+
+STATEMENT_LAYOUT_SQL = """
+WITH f AS (
+  SELECT *,
+         last_value(CASE WHEN trim(line) <> '' THEN trim(line) END IGNORE NULLS) OVER w AS sec,
+         last_value(report_header IGNORE NULLS) OVER w AS header
+  FROM los_sheet WINDOW w AS (ORDER BY _line ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), k AS (
+  SELECT * FROM f WHERE NOT (coalesce(starts_with(trim(logic), 'TITLE ONLY'), false) AND account IS NULL)
+), p AS (
+  SELECT *, CASE WHEN upper(header) LIKE '%OIL%' THEN 'OIL' WHEN upper(header) LIKE '%GAS%' THEN 'GAS'
+                 WHEN upper(header) LIKE '%NGL%' OR upper(header) LIKE '%LIQUID%' THEN 'NGL'
+                 WHEN upper(header) LIKE '%BOE%' THEN 'BOE' ELSE 'OTHER' END AS product
+  FROM k
+)
+SELECT _line, TRY_CAST(sec AS INTEGER) AS section_line, header AS report_header, trim(account) AS account_code,
+       CASE WHEN trim(account) LIKE '%/%' THEN TRY_CAST(trim(split_part(trim(account), '/', 1)) AS INTEGER) END
+         AS main_account,
+       CASE WHEN trim(account) LIKE '%/%' THEN TRY_CAST(trim(split_part(trim(account), '/', 2)) AS INTEGER) END
+         AS sub_account,
+       name,
+       coalesce(trim(logic) = 'SUBTRACT', false) AS is_subtract,
+       coalesce(logic LIKE '%HIDDEN ROW%', false) AS is_hidden,
+       coalesce(starts_with(trim(logic), 'CALC') OR starts_with(trim(logic), 'SUM'), false) AS is_calculated,
+       product,
+       CASE WHEN trim(value_type) = 'NET QTY AMT' THEN
+              CASE product WHEN 'OIL' THEN 'BARRELS' WHEN 'GAS' THEN 'MCF' WHEN 'NGL' THEN 'GALLONS' END
+            WHEN trim(value_type) = 'NET VALUE AMT' THEN 'DOLLARS' END AS unit_of_measure
+FROM p
+"""

@@ -875,3 +875,36 @@ SELECT eid, status_date AS valid_from,
        row_number() OVER (PARTITION BY eid ORDER BY status_date DESC) = 1 AS is_current
 FROM day
 """
+
+FIELD_LINEAGE_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT eid,
+       CASE WHEN cc_api IS NOT NULL THEN 'forecast' WHEN oda_api IS NOT NULL THEN 'accounting'
+            WHEN wv_api IS NOT NULL THEN 'drilling' WHEN pv_api IS NOT NULL THEN 'production'
+            WHEN env_api IS NOT NULL THEN 'third_party' END AS api_10_source,
+       CASE WHEN pv_name IS NOT NULL THEN 'production' WHEN wv_name IS NOT NULL THEN 'drilling'
+            WHEN oda_name IS NOT NULL THEN 'accounting' WHEN cc_name IS NOT NULL THEN 'forecast'
+            WHEN env_name IS NOT NULL THEN 'third_party' END AS well_name_source,
+       CASE WHEN wv_lat IS NOT NULL THEN 'drilling' WHEN pv_lat IS NOT NULL THEN 'production'
+            WHEN cc_lat IS NOT NULL THEN 'forecast' WHEN env_lat IS NOT NULL THEN 'third_party' END
+         AS latitude_source,
+       CASE WHEN pv_op IS NOT NULL THEN 'production' WHEN wv_op IS NOT NULL THEN 'drilling'
+            WHEN cc_op IS NOT NULL THEN 'forecast' WHEN oda_op IS NOT NULL THEN 'accounting' END
+         AS is_operated_source,
+       CASE WHEN least(pv_fpd, wv_fpd, env_fpd) IS NULL THEN NULL
+            WHEN pv_fpd = least(pv_fpd, wv_fpd, env_fpd) THEN 'production'
+            WHEN wv_fpd = least(pv_fpd, wv_fpd, env_fpd) THEN 'drilling'
+            ELSE 'third_party' END AS first_production_source
+FROM wide
+"""
+
+WELL_ID_CROSSWALK_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT s.eid,
+       (SELECT min(record_id) FROM st WHERE st.eid = s.eid AND source_system = 'accounting') AS accounting_id,
+       (SELECT min(record_id) FROM st WHERE st.eid = s.eid AND source_system = 'drilling') AS drilling_id,
+       (SELECT min(record_id) FROM st WHERE st.eid = s.eid AND source_system = 'forecast') AS forecast_id,
+       coalesce((SELECT list_sort(list_distinct(list(record_id))) FROM st
+                 WHERE st.eid = s.eid AND source_system = 'production'), []) AS production_unit_ids,
+       (SELECT min(record_id) FROM st WHERE st.api_10 = s.api_10 AND source_system = 'third_party')
+         AS third_party_id
+FROM spine s
+"""
