@@ -403,3 +403,32 @@ SELECT *, CASE WHEN drilling_hours IS NOT NULL AND npt_hours IS NOT NULL AND dri
        coalesce(npt_hours > drilling_hours, false) AS npt_exceeds_drilling
 FROM w
 """
+
+NPT_EVENTS_SQL = """
+SELECT time_log_id, job_id, start_datetime,
+       CASE WHEN problem_time_hours > 0 THEN problem_time_hours ELSE duration_hours END AS npt_hours,
+       NOT coalesce(is_inactive, false)
+         AND (CASE WHEN problem_time_hours > 0 THEN problem_time_hours ELSE duration_hours END) > 0
+         AND (CASE WHEN problem_time_hours > 0 THEN problem_time_hours ELSE duration_hours END) <= 24 AS is_countable
+FROM (SELECT DISTINCT ON (time_log_id) * FROM drill_time_log)
+WHERE problem_time_hours > 0 OR upper(trim(activity_code)) = 'NPT'
+"""
+
+DRILLING_TIME_FACT_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) report_id, report_date FROM drill_reports)
+SELECT t.time_log_id, t.job_id, coalesce(r.report_date, CAST(t.start_datetime AS DATE)) AS report_date,
+       r.report_date IS NULL AS date_from_start, upper(trim(t.activity_code)) AS activity_code,
+       t.duration_hours, t.problem_time_hours
+FROM (SELECT DISTINCT ON (time_log_id) * FROM drill_time_log) t LEFT JOIN r ON r.report_id = t.job_report_id
+WHERE NOT coalesce(t.is_inactive, false)
+"""
+
+DRILLING_COST_PER_FOOT_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM drill_reports),
+f AS (SELECT job_id, max(depth_end_ft) - min(depth_end_ft) AS footage FROM r GROUP BY job_id),
+c AS (SELECT job_id, sum(field_estimate_cost) AS cost FROM (SELECT DISTINCT ON (cost_line_id) * FROM drill_costs)
+      GROUP BY job_id)
+SELECT f.job_id, footage, coalesce(cost, 0) AS total_cost,
+       CASE WHEN footage > 0 THEN coalesce(cost, 0) / footage END AS cost_per_foot
+FROM f LEFT JOIN c USING (job_id)
+"""

@@ -415,3 +415,38 @@ SELECT well_id, company_id, wi_pct, oil_nri_pct, gas_nri_pct, ngl_nri_pct,
        coalesce(oil_nri_pct = gas_nri_pct AND gas_nri_pct = ngl_nri_pct, false) AS products_agree
 FROM g
 """
+
+AR_TRANSACTIONS_SQL = """
+WITH inv AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) AS rn FROM ar_invoices)
+  WHERE rn = 1
+), det AS (SELECT DISTINCT ON (id) *, lower(trim(detail_kind)) AS kind FROM ar_details)
+SELECT id AS transaction_id, 'invoice' AS transaction_type, id AS invoice_id, 1 AS sort_order,
+       invoice_date AS transaction_date, invoice_amount AS amount, voucher_id, company_id, owner_id
+FROM inv
+UNION ALL
+SELECT d.id, d.kind, d.invoice_id,
+       CASE d.kind WHEN 'payment' THEN 2 WHEN 'adjustment' THEN 3 WHEN 'netting' THEN 4 END,
+       d.detail_date, CASE WHEN d.kind = 'netting' THEN -d.amount ELSE d.amount END, d.voucher_id,
+       i.company_id, i.owner_id
+FROM det d JOIN inv i ON i.id = d.invoice_id
+"""
+
+INTEREST_TYPE_LABELS_SQL = """
+SELECT interest_type_id,
+       CASE interest_type_id WHEN 1 THEN 'WORKING_INTEREST' WHEN 2 THEN 'ROYALTY' WHEN 3 THEN 'OVERRIDING_ROYALTY'
+            WHEN 4 THEN 'NET_REVENUE' WHEN 5 THEN 'OTHER' ELSE 'UNKNOWN_' || CAST(interest_type_id AS VARCHAR) END
+         AS label,
+       CASE interest_type_id WHEN 1 THEN 'WORKING_INTEREST' WHEN 2 THEN 'ROYALTY' WHEN 3 THEN 'OVERRIDING_ROYALTY'
+            WHEN 4 THEN 'NET_REVENUE' WHEN 5 THEN 'OTHER' ELSE 'UNKNOWN_' || CAST(interest_type_id AS VARCHAR) END
+         || '_' || CAST(interest_type_id AS VARCHAR) AS type_key,
+       count(*) AS participant_count
+FROM deck_interests GROUP BY interest_type_id
+"""
+
+OWNERSHIP_ON_DATE_SQL = """
+SELECT participant_id, well_id, owner_id, lower(trim(deck_type)) AS deck_type, product_id, interest_type_id,
+       decimal_interest, is_memo
+FROM (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
+WHERE effective_date <= DATE '2024-06-30' AND (close_date IS NULL OR close_date >= DATE '2024-06-30')
+"""

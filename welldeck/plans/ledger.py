@@ -53,18 +53,34 @@ def _is_delete(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Change feed
 # ---------------------------------------------------------------------------
+# Tie-breaks after the stamp, the delete flag and the two values; they only make
+# the pick deterministic between versions that share all of those.
+VERSION_TIE_BREAKS = [
+    ("is_posted", "desc"), ("journal_date", "desc"), ("accrual_date", "desc"), ("cash_date", "desc"),
+    ("company_id", "asc"), ("main_account", "asc"), ("sub_account", "asc"), ("well_id", "asc"),
+    ("voucher_id", "asc"), ("location_well_id", "asc"), ("entity_company_id", "asc"),
+    ("entity_owner_id", "asc"), ("entity_purchaser_id", "asc"), ("entity_vendor_id", "asc"),
+    ("gross_volume", "desc"), ("net_volume", "desc"), ("source_module", "asc"), ("description", "asc"),
+]
+
+
 def version_order() -> list[Column]:
     """Newest stamp first; on an equal stamp a delete wins, then the greatest
-    gross value, then the greatest net value. The remaining keys only make the
-    pick deterministic between otherwise tied versions."""
+    gross value, then the greatest net value, then ``VERSION_TIE_BREAKS``."""
+    ties = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in VERSION_TIE_BREAKS]
     return [
         F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
-        F.col("gross_value").desc(), F.col("net_value").desc(),
-        F.col("is_posted").desc_nulls_last(), F.col("journal_date").desc_nulls_last(),
-        F.col("well_id").asc_nulls_last(), F.col("voucher_id").asc_nulls_last(),
+        F.col("gross_value").desc(), F.col("net_value").desc(), *ties,
     ]
 
 
+def version_order_sql() -> str:
+    """The same order as an SQL ``ORDER BY`` list (for the reference SQL)."""
+    ties = ", ".join(f"{c} {d.upper()} NULLS LAST" for c, d in VERSION_TIE_BREAKS)
+    return (f"{STAMP} DESC, CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC, "
+            f"gross_value DESC, net_value DESC, {ties}")
+
+
 def pick_versions(feed: DataFrame) -> DataFrame:
     """Per line id the newest version (see ``version_order``)."""
     return best_record(feed, ["id"], version_order())
@@ -550,11 +566,7 @@ def incremental_statement_refresh(spark: SparkSession, source_dir: str) -> DataF
 # Reference SQL (DuckDB dialect) for the current ledger and checks on it.
 CURRENT_LINES_SQL = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY id ORDER BY _flow_published_at DESC,
-      CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC,
-      gross_value DESC, net_value DESC, is_posted DESC NULLS LAST, journal_date DESC NULLS LAST,
-      well_id ASC NULLS LAST, voucher_id ASC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY """ + version_order_sql() + """) AS rn
   FROM ledger_lines
 ), lines AS (
   SELECT * FROM ranked WHERE rn = 1 AND coalesce(lower(_operation_type), '') <> 'd'
@@ -613,3 +625,68 @@ SELECT _line, TRY_CAST(sec AS INTEGER) AS section_line, header AS report_header,
             WHEN trim(value_type) = 'NET VALUE AMT' THEN 'DOLLARS' END AS unit_of_measure
 FROM p
 """
+
+STATEMENT_ACCOUNTS_SQL = CURRENT_LINES_SQL + """
+, layout AS (
+  SELECT _line, trim(account) AS acct, trim(logic) = 'SUBTRACT' AS is_subtract, trim(value_type) AS value_type,
+         last_value(report_header IGNORE NULLS) OVER (
+           ORDER BY _line ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header
+  FROM los_sheet
+), accounts AS (
+  SELECT * FROM (
+    SELECT TRY_CAST(trim(split_part(acct, '/', 1)) AS INTEGER) AS main_account,
+           TRY_CAST(trim(split_part(acct, '/', 2)) AS INTEGER) AS sub_account,
+           coalesce(is_subtract, false) AS is_subtract, value_type,
+           CASE WHEN upper(header) LIKE '%REVENUE%' THEN 'Revenue'
+                WHEN upper(header) LIKE '%TAX%' THEN 'Production & Ad Valorem Taxes'
+                WHEN upper(header) LIKE '%OPERATING EXPENSE%' THEN 'Lease Operating Expenses'
+                ELSE 'Other' END AS los_category,
+           row_number() OVER (PARTITION BY TRY_CAST(trim(split_part(acct, '/', 1)) AS INTEGER),
+                                           TRY_CAST(trim(split_part(acct, '/', 2)) AS INTEGER) ORDER BY _line) AS rk
+    FROM layout WHERE acct LIKE '%/%'
+  ) WHERE rk = 1 AND main_account IS NOT NULL AND sub_account IS NOT NULL
+)
+"""
+
+OPERATING_STATEMENT_SQL = STATEMENT_ACCOUNTS_SQL + """
+SELECT id, company_id, well_id, journal_date, date_trunc('month', journal_date)::DATE AS journal_month,
+       CAST(main_account AS VARCHAR) || ' / ' || CAST(sub_account AS VARCHAR) AS account_code, los_category,
+       gross_value * CASE WHEN is_subtract THEN -1 ELSE 1 END AS los_gross_amount,
+       net_value * CASE WHEN is_subtract THEN -1 ELSE 1 END AS los_net_amount,
+       gross_volume * CASE WHEN is_subtract THEN -1 ELSE 1 END AS los_gross_volume
+FROM lines JOIN accounts USING (main_account, sub_account) WHERE is_posted
+"""
+
+LEDGER_VALUE_VOLUME_ROWS_SQL = STATEMENT_ACCOUNTS_SQL + """
+, posted AS (SELECT l.*, a.value_type FROM lines l JOIN accounts a USING (main_account, sub_account) WHERE l.is_posted)
+SELECT id, 'value' AS row_type, company_id, journal_date,
+       CAST(main_account AS VARCHAR) || ' / ' || CAST(sub_account AS VARCHAR) AS account_label, gross_value AS amount
+FROM posted
+UNION ALL
+SELECT id, 'volume', company_id, journal_date,
+       CAST(main_account AS VARCHAR) || ' / ' || CAST(sub_account AS VARCHAR) || '-Vol', gross_volume
+FROM posted WHERE value_type = 'NET QTY AMT'
+"""
+
+LEDGER_PARTY_LINES_SQL = CURRENT_LINES_SQL + """
+SELECT id,
+       CASE WHEN entity_company_id IS NOT NULL THEN 'company' WHEN entity_owner_id IS NOT NULL THEN 'owner'
+            WHEN entity_purchaser_id IS NOT NULL THEN 'purchaser' WHEN entity_vendor_id IS NOT NULL THEN 'vendor'
+            END AS party_type,
+       coalesce(entity_company_id, entity_owner_id, entity_purchaser_id, entity_vendor_id) AS party_id,
+       CAST((entity_company_id IS NOT NULL)::INT + (entity_owner_id IS NOT NULL)::INT
+            + (entity_purchaser_id IS NOT NULL)::INT + (entity_vendor_id IS NOT NULL)::INT AS INTEGER)
+         AS party_key_count,
+       CAST(main_account AS VARCHAR) || ' / ' || CAST(sub_account AS VARCHAR) AS account_code,
+       date_trunc('month', journal_date)::DATE AS journal_month,
+       date_trunc('month', accrual_date)::DATE AS accrual_month,
+       date_trunc('month', cash_date)::DATE AS cash_month,
+       CAST(year(journal_date) AS INTEGER) AS journal_year
+FROM lines
+"""
+
+LEDGER_INCREMENTAL_MERGE_SQL = CURRENT_LINES_SQL + """
+SELECT id, company_id, main_account, sub_account, voucher_id, well_id, journal_date, gross_value, net_value,
+       is_posted, _flow_published_at
+FROM lines
+"""

@@ -655,6 +655,12 @@ SELECT unit_id, allocation_date, eid, eid IS NOT NULL AS eid_resolved, oil_bbl,
 FROM daily
 """
 
+def _ledger_version_order_sql() -> str:
+    from welldeck.plans.ledger import version_order_sql
+
+    return version_order_sql()
+
+
 PRODUCTION_MONTHLY_SQL = PRODUCTION_DAILY_SQL + """
 , layout AS (
   SELECT _line, trim(account) AS acct, trim(logic) = 'SUBTRACT' AS is_subtract,
@@ -676,11 +682,7 @@ PRODUCTION_MONTHLY_SQL = PRODUCTION_DAILY_SQL + """
     FROM layout WHERE acct LIKE '%/%'
   ) WHERE rn = 1 AND main_account IS NOT NULL AND sub_account IS NOT NULL
 ), ranked AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY id ORDER BY _flow_published_at DESC,
-      CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC,
-      gross_value DESC, net_value DESC, is_posted DESC NULLS LAST, journal_date DESC NULLS LAST,
-      well_id ASC NULLS LAST, voucher_id ASC NULLS LAST) AS rnl
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY """ + _ledger_version_order_sql() + """) AS rnl
   FROM ledger_lines
 ), lines AS (
   SELECT * FROM ranked WHERE rnl = 1 AND coalesce(lower(_operation_type), '') <> 'd'
@@ -779,3 +781,31 @@ SELECT unit_id, day, has_record, oil_bbl, p7 AS oil_prev_7, p30 AS oil_prev_30,
        coalesce(NOT (p7 < 1), true) AS is_active_7, coalesce(NOT (p30 < 1), true) AS is_active_30
 FROM w
 """
+
+STAGE_UNIT_ALLOCATIONS_SQL = STAGED_ALLOCATIONS_SQL + """
+SELECT unit_id, allocation_date, id_rec, oil_bbl, gas_mcf, water_bbl, ngl_bbl, condensate_bbl, downtime_hours, boe,
+       synced_at
+FROM staged
+"""
+
+ALLOCATION_SURROGATE_KEYS_SQL = STAGED_ALLOCATIONS_SQL + """
+SELECT unit_id, allocation_date, md5(coalesce(unit_id, '') || '|' || coalesce(strftime(allocation_date, '%Y-%m-%d'), ''))
+  AS unit_day_key
+FROM staged
+"""
+
+WEIGHTED_WATER_CUT_MONTHLY_SQL = STAGED_ALLOCATIONS_SQL + """
+, sums AS (
+  SELECT unit_id, date_trunc('month', allocation_date)::DATE AS month,
+         coalesce(sum(oil_bbl), 0) AS oil, coalesce(sum(water_bbl), 0) AS water
+  FROM staged GROUP BY 1, 2
+), r AS (
+  SELECT month, oil, CASE WHEN water > 0 AND oil > 0 THEN water / (oil + water) END AS wc FROM sums
+)
+SELECT month, CASE WHEN sum(oil) <> 0 THEN sum(coalesce(wc * oil, 0)) / sum(oil) END AS weighted_water_cut,
+       count(*) AS unit_count
+FROM r GROUP BY month
+"""
+
+RECENT_DOWNTIME_EVENTS_SQL = "SELECT event_id, unit_id, start_day, end_day, days_down, total_hours FROM (" + \
+    DOWNTIME_EVENTS_SQL + ") WHERE start_day > DATE '2022-12-31'"
