@@ -63,6 +63,14 @@ def _clean_date(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Staging
 # ---------------------------------------------------------------------------
+# Columns that order otherwise tied versions of a record, only for determinism.
+_RECORD_TIE_BREAKS = [
+    "cost_center", "api_10", "well_name", "state", "county", "well_status", "well_config", "lift_method",
+    "is_operated", "surface_latitude", "surface_longitude", "lateral_length_ft", "stage_count", "spud_date",
+    "first_production_date", "quality_score", "unit_type",
+]
+
+
 def current_records(raw: DataFrame) -> DataFrame:
     """Newest version per (system, record); ties to a deleted version, then lowest
     EID. Records whose newest version is deleted are dropped."""
@@ -70,7 +78,8 @@ def current_records(raw: DataFrame) -> DataFrame:
         raw,
         ["source_system", "record_id"],
         "updated_at",
-        [is_true(F.col("is_deleted")).desc(), F.col("eid").asc_nulls_last()],
+        [is_true(F.col("is_deleted")).desc(), F.col("eid").asc_nulls_last(),
+         *[F.col(c).asc_nulls_last() for c in _RECORD_TIE_BREAKS]],
         deleted=F.col("is_deleted"),
     )
 
