@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welldeck.functions.dates import ntz_as_utc
 from welldeck.operators.checks import check_values
 from welldeck.operators.dedup import best_record, is_true
 from welldeck.operators.storage import publish, table
@@ -139,7 +140,7 @@ def costs_enriched(costs: DataFrame, rep: DataFrame) -> DataFrame:
     )
     jobs = job_headers(rep).select("job_id", F.col("well_id").alias("job_well_id"))
     j = c.join(r, "job_report_id", "left").join(jobs, "job_id", "left")
-    floor = F.lit(FLOOR_STAMP).cast("timestamp")
+    floor = ntz_as_utc(F.lit(FLOOR_STAMP).cast("timestamp_ntz"))
     return j.select(
         "cost_line_id", "job_id", "report_id",
         F.coalesce("report_date", "cost_date").alias("report_date"),

@@ -108,7 +108,8 @@ def apply_batch(store, batch: DataFrame, meta: dict) -> None:
 def _batch_rows(feed: DataFrame, mark, hi):
     batch = feed
     if hi is not None:
-        batch = batch.where(F.col(STAMP) < F.lit(hi).cast("timestamp_ntz"))
+        cut = F.lit(hi.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        batch = batch.where(F.col(STAMP) < cut)
     if mark is not None:
         batch = batch.where(stamp_micros(F.col(STAMP)) > F.lit(mark))
     return batch
