@@ -450,3 +450,20 @@ SELECT participant_id, well_id, owner_id, lower(trim(deck_type)) AS deck_type, p
 FROM (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
 WHERE effective_date <= DATE '2024-06-30' AND (close_date IS NULL OR close_date >= DATE '2024-06-30')
 """
+
+AR_AGING_SQL = "WITH b AS (" + AR_BALANCES_SQL + """)
+, inv AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY synced_at DESC) AS rn FROM ar_invoices)
+  WHERE rn = 1
+), a AS (
+  SELECT b.invoice_id, i.company_id, i.owner_id, i.invoice_date,
+         CAST(date_diff('day', i.invoice_date, DATE '2025-01-01') AS INTEGER) AS age_days, b.remaining
+  FROM b JOIN inv i ON i.id = b.invoice_id WHERE b.include_record
+)
+SELECT *, CASE WHEN age_days <= 0 THEN remaining ELSE 0 END AS bucket_current,
+       CASE WHEN age_days BETWEEN 1 AND 30 THEN remaining ELSE 0 END AS bucket_1_30,
+       CASE WHEN age_days BETWEEN 31 AND 60 THEN remaining ELSE 0 END AS bucket_31_60,
+       CASE WHEN age_days BETWEEN 61 AND 90 THEN remaining ELSE 0 END AS bucket_61_90,
+       CASE WHEN age_days > 90 THEN remaining ELSE 0 END AS bucket_over_90
+FROM a
+"""

@@ -691,3 +691,39 @@ SELECT id, company_id, main_account, sub_account, voucher_id, well_id, journal_d
        is_posted, _flow_published_at
 FROM lines
 """
+
+LEDGER_MOST_REPEATED_IDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, id) AS INTEGER) AS rank_no, id, n_rows, distinct_stamps
+FROM (SELECT id, count(*) AS n_rows, count(DISTINCT _flow_published_at) AS distinct_stamps FROM ledger_lines GROUP BY id)
+ORDER BY n_rows DESC, id LIMIT 5
+"""
+
+LEDGER_DESCRIPTION_DEFAULTS_SQL = CURRENT_LINES_SQL + """
+SELECT id,
+       CASE WHEN description IS NULL OR trim(description) IN ('', '.') THEN 'No Description' ELSE description END
+         AS description_clean,
+       description IS NULL OR trim(description) IN ('', '.') AS is_defaulted
+FROM lines
+"""
+
+OPERATING_STATEMENT_MONTHLY_SQL = STATEMENT_ACCOUNTS_SQL + """
+, wcur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id
+      ORDER BY updated_at DESC, CASE WHEN is_deleted THEN 1 ELSE 0 END DESC, eid ASC NULLS LAST) AS rw
+    FROM well_sources WHERE source_system = 'accounting'
+  ) WHERE rw = 1 AND NOT coalesce(is_deleted, false)
+), acct AS (
+  SELECT record_id AS well_id, right(trim(cost_center), 6) AS eid FROM wcur WHERE length(trim(cost_center)) >= 6
+), stmt AS (
+  SELECT l.well_id, date_trunc('month', l.journal_date)::DATE AS journal_month, a.los_category,
+         l.gross_value * CASE WHEN a.is_subtract THEN -1 ELSE 1 END AS amt
+  FROM lines l JOIN accounts a USING (main_account, sub_account) WHERE l.is_posted
+)
+SELECT eid, journal_month,
+       sum(CASE WHEN los_category = 'Revenue' THEN amt ELSE 0 END) AS los_revenue,
+       sum(CASE WHEN los_category = 'Lease Operating Expenses' THEN amt ELSE 0 END) AS los_loe,
+       sum(CASE WHEN los_category = 'Production & Ad Valorem Taxes' THEN amt ELSE 0 END) AS los_taxes,
+       sum(amt) AS los_net_income
+FROM stmt JOIN acct USING (well_id) GROUP BY eid, journal_month
+"""

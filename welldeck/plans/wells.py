@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from welldeck.functions.dates import utc_date
+
 from welldeck.functions.identifiers import (
     api_10,
     blank_to_null,
@@ -147,7 +149,7 @@ _RECORD_FIELDS = [
 ]
 
 
-def _record_struct(df_cols=None) -> Column:
+def _record_struct() -> Column:
     return F.struct(*[F.col(c) for c in _RECORD_FIELDS])
 
 
@@ -441,10 +443,6 @@ def crosswalk(staged: DataFrame, wide: DataFrame) -> DataFrame:
 def status_intervals(raw: DataFrame) -> DataFrame:
     """Production-system status log to validity ranges (ascending order; each
     status ends the day before the next one starts)."""
-    from pyspark.sql import Window
-
-    from welldeck.functions.dates import utc_date
-
     log = (
         raw.where(
             (F.col("source_system") == "production")
@@ -527,8 +525,6 @@ def well_id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wells_by_source_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import Window
-
     spine = spine_columns(well_wide(_staged(spark, source_dir)))
     counts = spine.groupBy("source_count").agg(F.count(F.lit(1)).alias("well_count"))
     # The grouped result has at most four rows, so a global window over it is free.
@@ -917,3 +913,39 @@ SELECT s.eid,
          AS third_party_id
 FROM spine s
 """
+
+WELLS_BY_SOURCE_COUNT_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT source_count, count(*) AS well_count,
+       round(count(*) * 100.0 / sum(count(*)) OVER (), 2)::DOUBLE AS pct_of_wells
+FROM spine GROUP BY source_count
+"""
+
+WELL_CATALOG_LATEST_SQL = CURRENT_WELL_RECORDS_SQL + """
+SELECT eid, source_system, record_id, well_name, api_10, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY eid ORDER BY updated_at DESC,
+                               CASE WHEN source_system = 'drilling' THEN 0 ELSE 1 END, record_id) AS rn
+  FROM st WHERE source_system IN ('drilling', 'production') AND eid IS NOT NULL
+) WHERE rn = 1
+"""
+
+LATERAL_LENGTH_BANDS_SQL = """
+SELECT source_system, record_id, lateral_length_ft,
+       CASE WHEN lateral_length_ft IS NULL THEN 'Unknown' WHEN lateral_length_ft < 0 THEN 'Other'
+            WHEN lateral_length_ft = 0 THEN 'Vertical' WHEN lateral_length_ft <= 3000 THEN 'Short Lateral'
+            WHEN lateral_length_ft <= 7500 THEN 'Medium Lateral' WHEN lateral_length_ft <= 12000 THEN 'Long Lateral'
+            ELSE 'Extended Lateral' END AS lateral_band
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_system, record_id
+    ORDER BY updated_at DESC, CASE WHEN is_deleted THEN 1 ELSE 0 END DESC, eid ASC NULLS LAST) AS rn
+  FROM well_sources
+) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+"""
+
+WELL_CURRENT_AND_PRIOR_STATUS_SQL = "WITH iv AS (" + WELL_STATUS_INTERVALS_SQL + """)
+SELECT eid,
+       max(status) FILTER (WHERE status_rank = 1) AS current_status,
+       max(valid_from) FILTER (WHERE status_rank = 1) AS current_since,
+       max(status) FILTER (WHERE status_rank = 2) AS prior_status,
+       max(valid_from) FILTER (WHERE status_rank = 2) AS prior_since
+FROM iv GROUP BY eid
+"""
