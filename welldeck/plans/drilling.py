@@ -433,3 +433,18 @@ SELECT f.job_id, footage, coalesce(cost, 0) AS total_cost,
        CASE WHEN footage > 0 THEN coalesce(cost, 0) / footage END AS cost_per_foot
 FROM f LEFT JOIN c USING (job_id)
 """
+
+DRILLING_COSTS_INCREMENTAL_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM drill_reports),
+jobs AS (
+  SELECT job_id, well_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY report_number, report_id) AS rn FROM r) WHERE rn = 1
+)
+SELECT c.cost_line_id, c.job_id, r.report_id, coalesce(r.report_date, c.cost_date) AS report_date,
+       coalesce(r.well_id, j.well_id) AS well_id, c.cost_code, c.field_estimate_cost AS cost,
+       r.report_id IS NOT NULL AS has_report,
+       greatest(coalesce(c.synced_at, TIMESTAMPTZ '1900-01-01 00:00:00+00'),
+                coalesce(r.synced_at, TIMESTAMPTZ '1900-01-01 00:00:00+00')) AS changed_at
+FROM (SELECT DISTINCT ON (cost_line_id) * FROM drill_costs) c
+LEFT JOIN r ON r.report_id = c.job_report_id LEFT JOIN jobs j ON j.job_id = c.job_id
+"""

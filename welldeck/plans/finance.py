@@ -467,3 +467,10 @@ SELECT *, CASE WHEN age_days <= 0 THEN remaining ELSE 0 END AS bucket_current,
        CASE WHEN age_days > 90 THEN remaining ELSE 0 END AS bucket_over_90
 FROM a
 """
+
+OWNERSHIP_HISTORY_SQL = """
+SELECT participant_id, well_id, company_id, owner_id, lower(trim(deck_type)) AS deck_type, deck_set_id, is_main_set,
+       deck_id, revision_number, effective_date, close_date, product_id, interest_type_id,
+       decimal_interest * 100 AS interest_pct, is_memo, close_date IS NULL AS is_open
+FROM (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
+"""

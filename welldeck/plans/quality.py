@@ -207,3 +207,25 @@ SELECT id_rec, synced_at, any_value(id_rec_unit) AS id_rec_unit, any_value(reaso
        count(*) AS n_copies
 FROM t WHERE len(reasons) > 0 GROUP BY id_rec, synced_at
 """
+
+FEED_FRESHNESS_SQL = """
+WITH n AS (
+  SELECT 'well_sources' AS table_name, max(updated_at) AS newest_load FROM well_sources
+  UNION ALL SELECT 'unit_allocations', max(synced_at) FROM unit_allocations
+  UNION ALL SELECT 'unit_downtimes', max(synced_at) FROM unit_downtimes
+  UNION ALL SELECT 'ledger_lines', max(_flow_published_at) AT TIME ZONE 'UTC' FROM ledger_lines
+  UNION ALL SELECT 'los_sheet', max(synced_at) FROM los_sheet
+  UNION ALL SELECT 'ar_invoices', max(synced_at) FROM ar_invoices
+  UNION ALL SELECT 'ar_details', max(synced_at) FROM ar_details
+  UNION ALL SELECT 'drill_reports', max(synced_at) FROM drill_reports
+  UNION ALL SELECT 'drill_time_log', max(synced_at) FROM drill_time_log
+  UNION ALL SELECT 'drill_costs', max(synced_at) FROM drill_costs
+  UNION ALL SELECT 'forecast_outputs', max(synced_at) FROM forecast_outputs
+)
+SELECT table_name, newest_load,
+       (epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(newest_load)) / 3600.0 AS age_hours,
+       CASE WHEN (epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(newest_load)) / 3600.0 > 48 THEN 'error'
+            WHEN (epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - epoch(newest_load)) / 3600.0 > 24 THEN 'warn'
+            ELSE 'ok' END AS status
+FROM n
+"""

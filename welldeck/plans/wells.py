@@ -29,6 +29,7 @@ from welldeck.functions.identifiers import (
     strip_state_suffix,
 )
 from welldeck.functions.normalize import (
+    US_STATES,
     normalize_producing_method,
     normalize_state,
     normalize_well_config,
@@ -949,3 +950,100 @@ SELECT eid,
        max(valid_from) FILTER (WHERE status_rank = 2) AS prior_since
 FROM iv GROUP BY eid
 """
+
+STAGE_WELL_SOURCES_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_system, record_id
+      ORDER BY updated_at DESC, CASE WHEN is_deleted THEN 1 ELSE 0 END DESC, eid ASC NULLS LAST) AS rn
+    FROM well_sources
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false)
+), t AS (
+  SELECT source_system, record_id, nullif(trim(eid), '') AS eid, nullif(trim(cost_center), '') AS cc,
+         api_10, nullif(trim(well_name), '') AS well_name, nullif(trim(state), '') AS state,
+         nullif(trim(county), '') AS county, is_operated, spud_date, first_production_date, updated_at
+  FROM cur
+)
+SELECT source_system, record_id,
+       coalesce(eid, CASE WHEN source_system = 'accounting' AND length(cc) >= 6 THEN right(cc, 6) END) AS eid,
+       CASE WHEN length(cc) >= 3 THEN left(cc, 3) END AS company_code,
+       CASE WHEN length(regexp_replace(api_10, '[^0-9]', '', 'g')) >= 10
+            THEN left(regexp_replace(api_10, '[^0-9]', '', 'g'), 10) END AS api_10,
+       well_name,
+       CASE upper(state) """ + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in US_STATES.items()) + """
+            ELSE upper(state) END AS state,
+       regexp_replace(county, '\\s*\\([A-Za-z]{2}\\)\\s*$', '') AS county,
+       is_operated,
+       CASE WHEN spud_date IN (DATE '1900-01-01', DATE '1899-12-31') THEN NULL ELSE spud_date END AS spud_date,
+       CASE WHEN first_production_date IN (DATE '1900-01-01', DATE '1899-12-31') THEN NULL
+            ELSE first_production_date END AS first_production_date,
+       updated_at
+FROM t
+"""
+
+COMPLETENESS_SCORE_SQL = CURRENT_WELL_RECORDS_SQL.replace(
+    "trim(well_name) AS well_name,",
+    "nullif(trim(well_name), '') AS well_name, nullif(trim(county), '') AS county,"
+    " nullif(trim(state), '') AS state, nullif(trim(cost_center), '') AS cost_center,"
+    " nullif(trim(well_config), '') AS well_config, nullif(trim(well_status), '') AS well_status,"
+    " CASE WHEN spud_date IN (DATE '1900-01-01', DATE '1899-12-31') THEN NULL ELSE spud_date END AS spud,",
+) + """
+, rec AS (
+  SELECT s.eid, c.source_system, c.api_10, c.well_name, c.state, c.county, c.cost_center, c.is_operated,
+         c.surface_latitude, c.well_config, c.well_status, c.spud
+  FROM spine s JOIN chosen c ON c.eid = s.eid
+  UNION ALL
+  SELECT s.eid, 'third_party', e.api_10, e.well_name, e.state, e.county, e.cost_center, e.is_operated,
+         e.surface_latitude, e.well_config, e.well_status, e.spud
+  FROM spine s JOIN env e ON e.api_10 = s.api_10
+), f AS (
+  SELECT eid,
+         bool_or(api_10 IS NOT NULL) AS t1, bool_or(well_name IS NOT NULL) AS t2, bool_or(state IS NOT NULL) AS t3,
+         bool_or(county IS NOT NULL) AS t4,
+         bool_or(source_system = 'accounting' AND cost_center IS NOT NULL) AS t5,
+         bool_or(source_system = 'accounting' AND length(cost_center) >= 3) AS t6,
+         bool_or(source_system IN ('production', 'drilling', 'forecast', 'accounting') AND is_operated IS NOT NULL) AS t7,
+         bool_or(source_system IN ('drilling', 'production', 'forecast', 'third_party')
+                 AND surface_latitude IS NOT NULL) AS t8,
+         bool_or(source_system IN ('drilling', 'third_party') AND well_config IS NOT NULL) AS t9,
+         bool_or(source_system IN ('accounting', 'production') AND well_status IS NOT NULL) AS t10,
+         bool_or(spud IS NOT NULL) AS t11
+  FROM rec GROUP BY eid
+)
+SELECT s.eid,
+       CAST(10 * coalesce(t1, false)::INT + 10 * coalesce(t2, false)::INT + 5 * coalesce(t3, false)::INT
+            + 5 * coalesce(t4, false)::INT + 15 * coalesce(t5, false)::INT + 10 * coalesce(t6, false)::INT
+            + 10 * coalesce(t7, false)::INT + 10 * coalesce(t8, false)::INT + 5 * coalesce(t9, false)::INT
+            + 10 * coalesce(t10, false)::INT + 10 * coalesce(t11, false)::INT AS INTEGER) AS completeness_score,
+       CAST(coalesce(t1, false)::INT + coalesce(t2, false)::INT + coalesce(t3, false)::INT + coalesce(t4, false)::INT
+            + coalesce(t5, false)::INT + coalesce(t6, false)::INT + coalesce(t7, false)::INT + coalesce(t8, false)::INT
+            + coalesce(t9, false)::INT + coalesce(t10, false)::INT + coalesce(t11, false)::INT AS INTEGER)
+         AS filled_fields
+FROM spine s LEFT JOIN f USING (eid)
+"""
+
+MASTER_QUALITY_SUMMARY_SQL = CURRENT_WELL_RECORDS_SQL + """
+, g AS (
+  SELECT eid, in_accounting, in_production, in_drilling, in_forecast,
+         coalesce(upper(trim(cc_name)) <> upper(trim(oda_name)), false) AS nc,
+         coalesce(cc_api <> oda_api, false) AS ac, coalesce(cc_op <> oda_op, false) AS oc,
+         coalesce(cc_api, oda_api, wv_api, pv_api, env_api) AS api,
+         coalesce(pv_name, wv_name, oda_name, cc_name, env_name) AS name,
+         coalesce(wv_lat, pv_lat, cc_lat, env_lat) AS lat,
+         coalesce(pv_op, wv_op, cc_op, oda_op) AS op
+  FROM wide
+)
+SELECT count(*) AS total_wells, count(*) FILTER (WHERE in_accounting) AS wells_in_accounting,
+       count(*) FILTER (WHERE in_production) AS wells_in_production,
+       count(*) FILTER (WHERE in_drilling) AS wells_in_drilling,
+       count(*) FILTER (WHERE in_forecast) AS wells_in_forecast,
+       count(*) FILTER (WHERE nc) AS name_conflicts, count(*) FILTER (WHERE ac) AS api_conflicts,
+       count(*) FILTER (WHERE oc) AS operated_conflicts,
+       count(*) FILTER (WHERE nc OR ac OR oc) AS wells_with_any_conflict,
+       round(count(*) FILTER (WHERE nc OR ac OR oc) * 100.0 / count(*), 2)::DOUBLE AS pct_with_conflicts,
+       round(count(api) * 100.0 / count(*), 1)::DOUBLE AS api_10_pct,
+       round(count(name) * 100.0 / count(*), 1)::DOUBLE AS well_name_pct,
+       round(count(lat) * 100.0 / count(*), 1)::DOUBLE AS coordinates_pct,
+       round(count(op) * 100.0 / count(*), 1)::DOUBLE AS is_operated_pct
+FROM g
+"""
