@@ -129,3 +129,39 @@ def test_daily_fact_upsert_after_feed_grows_equals_full_build(spark, data_dir, t
         production.stage_allocations(f.unit_allocations), production.unit_key_lookup(f.well_sources)
     ).select(*production.DAILY_COLUMNS)
     assert inc.exceptAll(full).count() == 0 and full.exceptAll(inc).count() == 0
+
+
+def test_identity_clusters_match_union_find_over_real_records(spark, data_dir):
+    """Brute force: link current records sharing an EID or API-10 with a plain
+    union-find over the collected records, then compare cluster ids and sizes."""
+    for folder in ["sf0.01", "odd"]:
+        src = f"{data_dir}/{folder}"
+        recs = wells.staged_records(Feeds(spark, src).well_sources).select(
+            "source_system", "record_id", "eid", "api_10").collect()
+        parent = {}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        owner = {}
+        for r in recs:
+            node = f"{r['source_system']}:{r['record_id']}"
+            parent.setdefault(node, node)
+            for key in ([f"e{r['eid']}"] if r["eid"] else []) + ([f"a{r['api_10']}"] if r["api_10"] else []):
+                if key in owner:
+                    a, b = find(owner[key]), find(node)
+                    if a != b:
+                        parent[max(a, b)] = min(a, b)
+                else:
+                    owner[key] = node
+        roots = {n: find(n) for n in parent}
+        sizes = {}
+        for root in roots.values():
+            sizes[root] = sizes.get(root, 0) + 1
+        got = {(r["source_system"], r["record_id"]): (r["cluster_id"], r["cluster_size"])
+               for r in wells.well_identity_clusters(spark, src).collect()}
+        want = {tuple(n.split(":", 1)): (roots[n], sizes[roots[n]]) for n in parent}
+        assert got == want

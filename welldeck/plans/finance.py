@@ -474,3 +474,38 @@ SELECT participant_id, well_id, company_id, owner_id, lower(trim(deck_type)) AS
        decimal_interest * 100 AS interest_pct, is_memo, close_date IS NULL AS is_open
 FROM (SELECT DISTINCT ON (participant_id) * FROM deck_interests)
 """
+
+
+def _net_production_sql() -> str:
+    from welldeck.plans.production import PRODUCTION_DAILY_SQL
+
+    return PRODUCTION_DAILY_SQL + """
+, monthly AS (
+  SELECT eid, date_trunc('month', allocation_date)::DATE AS month,
+         sum(coalesce(oil_bbl, 0)) AS oil_bbl, sum(coalesce(gas_mcf, 0)) AS gas_mcf
+  FROM daily WHERE eid IS NOT NULL GROUP BY 1, 2
+), ci AS (""" + COMPANY_INTEREST_SQL + """)
+, nri AS (
+  SELECT well_id, company_id,
+         coalesce(max(interest_pct) FILTER (WHERE product_id = 'OIL'),
+                  max(interest_pct) FILTER (WHERE product_id IS NULL)) AS oil_nri_pct,
+         coalesce(max(interest_pct) FILTER (WHERE product_id = 'GAS'),
+                  max(interest_pct) FILTER (WHERE product_id IS NULL)) AS gas_nri_pct
+  FROM ci WHERE kind = 'NRI' GROUP BY well_id, company_id
+), acct AS (
+  SELECT record_id AS well_id, right(trim(cost_center), 6) AS eid FROM wcur
+  WHERE source_system = 'accounting' AND length(trim(cost_center)) >= 6
+), by_eid AS (
+  SELECT a.eid, n.company_id, max(n.oil_nri_pct) AS oil_nri_pct, max(n.gas_nri_pct) AS gas_nri_pct
+  FROM nri n JOIN acct a USING (well_id) GROUP BY a.eid, n.company_id
+)
+SELECT m.eid, m.month, b.company_id, b.oil_nri_pct, b.gas_nri_pct,
+       m.oil_bbl * CAST(b.oil_nri_pct AS DOUBLE) / 100 AS net_oil_bbl,
+       m.gas_mcf * CAST(b.gas_nri_pct AS DOUBLE) / 100 AS net_gas_mcf,
+       coalesce(m.oil_bbl * CAST(b.oil_nri_pct AS DOUBLE) / 100, 0)
+         + coalesce(m.gas_mcf * CAST(b.gas_nri_pct AS DOUBLE) / 100, 0) / 6 AS net_boe
+FROM monthly m JOIN by_eid b ON b.eid = m.eid
+"""
+
+
+NET_PRODUCTION_MONTHLY_SQL = _net_production_sql()

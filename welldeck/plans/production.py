@@ -809,3 +809,7 @@ FROM r GROUP BY month
 
 RECENT_DOWNTIME_EVENTS_SQL = "SELECT event_id, unit_id, start_day, end_day, days_down, total_hours FROM (" + \
     DOWNTIME_EVENTS_SQL + ") WHERE start_day > DATE '2022-12-31'"
+
+STREAMING_ALLOCATIONS_LATEST_SQL = STAGED_ALLOCATIONS_SQL + """
+SELECT unit_id, allocation_date, id_rec, oil_bbl, gas_mcf, water_bbl, boe, synced_at FROM staged
+"""

@@ -1047,3 +1047,33 @@ SELECT count(*) AS total_wells, count(*) FILTER (WHERE in_accounting) AS wells_i
        round(count(op) * 100.0 / count(*), 1)::DOUBLE AS is_operated_pct
 FROM g
 """
+
+
+def _mapping_sql(column: str, raw_name: str, out_name: str, mapping: dict, fallback: str) -> str:
+    cases = " ".join(
+        f"WHEN '{k}' THEN " + ("NULL" if v is None else f"'{v}'") for k, v in mapping.items()
+    )
+    return (f"SELECT DISTINCT {column} AS {raw_name}, CASE upper(trim({column})) {cases} ELSE {fallback} END"
+            f" AS {out_name} FROM well_sources")
+
+
+def normalization_sql() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect) for the four vocabulary maps."""
+    from welldeck.functions.normalize import (
+        LIFT_METHOD_SYNONYMS,
+        WELL_CONFIG_SYNONYMS,
+        WELL_STATUS_SYNONYMS,
+        _invert,
+    )
+
+    return {
+        "normalize_states": _mapping_sql("state", "raw_state", "state_code", US_STATES, "upper(trim(state))"),
+        "normalize_well_statuses": _mapping_sql(
+            "well_status", "raw_status", "status", _invert(WELL_STATUS_SYNONYMS),
+            "replace(upper(trim(well_status)), ' ', '_')"),
+        "normalize_well_configs": _mapping_sql(
+            "well_config", "raw_config", "config", _invert(WELL_CONFIG_SYNONYMS),
+            "coalesce(upper(trim(well_config)), 'UNKNOWN')"),
+        "normalize_producing_methods": _mapping_sql(
+            "lift_method", "raw_method", "method", _invert(LIFT_METHOD_SYNONYMS), "upper(trim(lift_method))"),
+    }
