@@ -165,3 +165,30 @@ def test_identity_clusters_match_union_find_over_real_records(spark, data_dir):
                for r in wells.well_identity_clusters(spark, src).collect()}
         want = {tuple(n.split(":", 1)): (roots[n], sizes[roots[n]]) for n in parent}
         assert got == want
+
+
+def test_approx_wells_within_five_percent(spark, sf):
+    lines = ledger.current_lines(Feeds(spark, sf).ledger_lines).where(F.col("well_id").isNotNull())
+    exact = lines.groupBy("main_account", "sub_account", F.trunc("journal_date", "month").alias("journal_month")).agg(
+        F.count_distinct("well_id").alias("n"), F.count(F.lit(1)).alias("lines"))
+    approx = ledger.approx_wells_per_account_month(spark, sf)
+    j = exact.join(approx, ["main_account", "sub_account", "journal_month"], "full")
+    assert j.where(F.col("approx_wells").isNull() | F.col("n").isNull()).count() == 0
+    assert j.where(F.abs(F.col("approx_wells") - F.col("n")) > F.col("n") * 0.05).count() == 0
+    assert j.where(F.col("lines") != F.col("line_count")).count() == 0
+
+
+def test_validation_run_reports_each_check(spark, sf):
+    from welldeck.plans import quality
+
+    run = {r["check_name"]: (r["failing_rows"], r["passed"]) for r in quality.validation_run(spark, sf).collect()}
+    assert len(run) == 9
+    assert run["ledger_daily_balance_check"][0] == ledger.ledger_daily_balance_check(spark, sf).count()
+    assert run["unit_day_key_check"][0] == production.unit_day_key_check(spark, sf).count()
+    q = quality.validate_allocations_feed(spark, sf).agg(F.sum("n_copies")).first()[0]
+    assert run["validate_allocations_feed"][0] == q
+    rules = {r["rule"]: r["failing_rows"] for r in drilling.time_log_value_checks(spark, sf).collect()}
+    for rule, n in rules.items():
+        assert run[rule] == (n, n == 0)
+    errors = quality.feed_freshness(spark, sf).where(F.col("status") == "error").count()
+    assert run["feed_freshness_errors"][0] == errors
