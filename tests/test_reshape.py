@@ -71,3 +71,12 @@ def test_checks_and_masks(spark):
     r = mask_columns(people, {"name": "name", "email": "email", "api": "number", "born": "date"}).first()
     assert (r["name"], r["email"], r["api"], r["born"]) == ("J*******", "j***@example.com", "######7514",
                                                              dt.date(2020, 1, 1))
+
+
+def test_date_profile(spark):
+    from welldeck.operators.checks import profile_dates
+
+    df = spark.createDataFrame([(dt.date(2024, 1, 5), None), (dt.date(2023, 2, 1), dt.date(2020, 1, 1))],
+                               "a date, b date")
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_dates(df, ["a", "b"]).collect()}
+    assert got == {"a": (dt.date(2023, 2, 1), dt.date(2024, 1, 5), 0), "b": (dt.date(2020, 1, 1), dt.date(2020, 1, 1), 1)}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from welldeck.functions.dates import month_start, reporting_window_start
 from welldeck.functions.identifiers import api_10, surrogate_key
 from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
-from welldeck.operators.checks import report_warning
+from welldeck.operators.checks import detect_anomalies, report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
 from welldeck.operators.reshape import dense_calendar
 from welldeck.operators.storage import publish, table
@@ -393,23 +393,7 @@ def allocation_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFra
     """
     s = staged_allocations(spark, source_dir)
     daily = s.groupBy(F.col("allocation_date").alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
-    w = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    stats = daily.select(
-        "day", "row_count",
-        F.avg("row_count").over(w).alias("mean_raw"),
-        F.stddev_samp("row_count").over(w).alias("sd_before"),
-        F.count("row_count").over(w).alias("n_before"),
-    )
-    mean = F.when(F.col("n_before") >= 2, F.col("mean_raw"))
-    sd = F.when(F.col("n_before") >= 2, F.col("sd_before"))
-    z = F.when(sd.isNotNull() & (sd != 0), (F.col("row_count") - mean) / sd)
-    return stats.select(
-        "day", "row_count",
-        mean.cast("double").alias("mean_before"),
-        sd.cast("double").alias("sd_before"),
-        z.cast("double").alias("z_score"),
-        F.coalesce(F.abs(z) > ANOMALY_SENSITIVITY, F.lit(False)).alias("is_anomaly"),
-    )
+    return detect_anomalies(daily, "day", "row_count", ANOMALY_SENSITIVITY)
 
 
 def approx_oil_quantiles_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
