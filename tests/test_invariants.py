@@ -192,3 +192,30 @@ def test_validation_run_reports_each_check(spark, sf):
         assert run[rule] == (n, n == 0)
     errors = quality.feed_freshness(spark, sf).where(F.col("status") == "error").count()
     assert run["feed_freshness_errors"][0] == errors
+
+
+def test_daily_fact_refreshes_the_day_a_record_moved_away_from(spark, tmp_path):
+    """Made-up feed rows: record r1 is first on 1 March, a later version moves it
+    to 2 March; r2 stays on 1 March; r3 is deleted by its newer version."""
+    import datetime as dt
+
+    from welldeck.sources.feeds import SCHEMAS
+
+    utc = dt.timezone.utc
+    wells_rows = [("u1", "production", "100001", None, "4201234567", "W 1H", "TX", None, None, None, None, True,
+                   None, None, None, None, None, None, None, "completion", dt.datetime(2024, 1, 1, tzinfo=utc), None)]
+    spark.createDataFrame(wells_rows, SCHEMAS["well_sources"]).write.parquet(str(tmp_path / "well_sources.parquet"))
+
+    def alloc(rec, day, oil, synced, deleted=None):
+        return (rec, "u1", dt.datetime(2024, 3, day), oil, 0.0, 0.0, 0.0, 0.0, 0.0,
+                dt.datetime(2024, 3, synced, tzinfo=utc), deleted)
+
+    first = [alloc("r1", 1, 10.0, 5), alloc("r3", 3, 5.0, 5)]
+    later = first + [alloc("r1", 2, 20.0, 9), alloc("r2", 1, 7.0, 9), alloc("r3", 3, 5.0, 9, True)]
+    path = str(tmp_path / "unit_allocations.parquet")
+    spark.createDataFrame(first, SCHEMAS["unit_allocations"]).write.parquet(path)
+    production.production_daily(spark, str(tmp_path))
+    spark.createDataFrame(later, SCHEMAS["unit_allocations"]).write.mode("overwrite").parquet(path)
+    got = {(r["allocation_date"].day, round(r["oil_bbl"] * production.M3_PER_BBL, 6))
+           for r in production.production_daily(spark, str(tmp_path)).collect()}
+    assert got == {(1, 7.0), (2, 20.0)}

@@ -232,13 +232,13 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     Unit-days touched by rows synced after the mark are recomputed from the
     current feed state and replace their stored rows (a unit-day whose records
     were all deleted is removed), so re-synced versions and deletes are applied.
-    Only the month partitions holding touched unit-days are rewritten, and a
-    rerun with no new rows changes nothing.
+    Only the records on touched days are restaged and only the month partitions
+    holding touched unit-days are rewritten; a rerun with no new rows changes
+    nothing.
     """
     feeds = Feeds(spark, source_dir)
     store = table(spark, source_dir, "fct_well_production_daily")
     lookup = unit_key_lookup(feeds.well_sources)
-    daily = daily_production(stage_allocations(feeds.unit_allocations), lookup).drop("synced_at")
     raw = feeds.unit_allocations
     mark = store.meta().get("high_water_mark")
     fresh = raw if mark is None else raw.where(F.unix_micros("synced_at") > F.lit(mark))
@@ -247,13 +247,21 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         return store.read().select(*DAILY_COLUMNS)
     month = F.date_format("allocation_date", "yyyy-MM")
     if mark is None:
+        daily = daily_production(stage_allocations(raw), lookup).drop("synced_at")
         stored = store.write_partitions(daily, month, meta={"high_water_mark": new_mark},
                                         cluster_by=["eid", "allocation_date"])
         return stored.select(*DAILY_COLUMNS)
-    touched = fresh.select(
-        F.col("id_rec_unit").alias("unit_id"), F.to_date("allocation_date").alias("allocation_date")
-    ).distinct()
-    refreshed = daily.join(touched, ["unit_id", "allocation_date"], "left_semi")
+    # Unit-days to refresh: every day any version of a re-synced record sits on
+    # (a new version may move a record to another day, so the old day changes too).
+    unit_day = [F.col("id_rec_unit").alias("unit_id"), F.to_date("allocation_date").alias("allocation_date")]
+    new_ids = fresh.select("id_rec").distinct()
+    touched = raw.join(new_ids, "id_rec", "left_semi").select(*unit_day).distinct()
+    # Restage only the records present on those days, with all their versions,
+    # so the newest-version pick and the unit-day choice stay exact.
+    on_days = raw.select("id_rec", *unit_day).join(touched, ["unit_id", "allocation_date"], "left_semi")
+    subset = raw.join(on_days.select("id_rec").distinct(), "id_rec", "left_semi")
+    refreshed = daily_production(stage_allocations(subset), lookup).drop("synced_at").join(
+        touched, ["unit_id", "allocation_date"], "left_semi")
     stored = store.upsert(refreshed, touched, ["unit_id", "allocation_date"], month,
                           meta={"high_water_mark": new_mark}, cluster_by=["eid", "allocation_date"])
     return stored.select(*DAILY_COLUMNS)
