@@ -219,3 +219,27 @@ def test_daily_fact_refreshes_the_day_a_record_moved_away_from(spark, tmp_path):
     got = {(r["allocation_date"].day, round(r["oil_bbl"] * production.M3_PER_BBL, 6))
            for r in production.production_daily(spark, str(tmp_path)).collect()}
     assert got == {(1, 7.0), (2, 20.0)}
+
+
+def test_cost_fact_upsert_after_feeds_grow_equals_full_build(spark, data_dir, tmp_path):
+    """Deliver cost lines and daily reports in two loads (by sync stamp) into one
+    folder; the incrementally kept cost fact must equal a full build."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    src = f"{data_dir}/sf0.01"
+    landing = tmp_path / "feeds"
+    landing.mkdir()
+    tables = {n: pq.read_table(f"{src}/{n}.parquet") for n in ["drill_costs", "drill_reports"]}
+    stamps = pc.cast(tables["drill_costs"].column("synced_at"), "int64")
+    cut = pc.quantile(stamps, q=0.6)[0].as_py()
+    for name, t in tables.items():
+        part = t.filter(pc.less_equal(pc.cast(t.column("synced_at"), "int64"), cut))
+        pq.write_table(part, landing / f"{name}.parquet")
+    drilling.drilling_costs_incremental(spark, str(landing))
+    for name, t in tables.items():
+        pq.write_table(t, landing / f"{name}.parquet")
+    inc = drilling.drilling_costs_incremental(spark, str(landing))
+    f = Feeds(spark, src)
+    full = drilling.costs_enriched(f.drill_costs, drilling.reports(f.drill_reports)).select(*inc.columns)
+    assert sorted(map(tuple, inc.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)

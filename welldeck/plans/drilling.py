@@ -239,10 +239,20 @@ def drilling_costs_incremental(spark: SparkSession, source_dir: str) -> DataFram
     rep = reports(f.drill_reports)
     store = table(spark, source_dir, "fct_daily_drilling_cost")
     mark = store.meta().get("high_water_mark")
-    full = costs_enriched(f.drill_costs, rep)
     cols = ["cost_line_id", "job_id", "report_id", "report_date", "well_id", "cost_code", "cost",
             "has_report", "changed_at"]
-    delta = full if mark is None else full.where(F.unix_micros("changed_at") > F.lit(mark))
+    costs = f.drill_costs
+    if mark is None:
+        delta = costs_enriched(costs, rep)
+    else:
+        # Only lines synced after the mark, or whose report was, can pass it; the
+        # rest are never enriched again.
+        changed_reports = rep.where(F.unix_micros("synced_at") > F.lit(mark)).select(
+            F.col("report_id").alias("job_report_id"))
+        candidates = costs.where(F.unix_micros("synced_at") > F.lit(mark)).select("cost_line_id").unionByName(
+            costs.join(changed_reports, "job_report_id", "left_semi").select("cost_line_id")).distinct()
+        subset = costs.join(candidates, "cost_line_id", "left_semi")
+        delta = costs_enriched(subset, rep).where(F.unix_micros("changed_at") > F.lit(mark))
     new_mark = delta.agg(F.max(F.unix_micros("changed_at")).alias("m")).first()["m"]
     if new_mark is None:
         return store.read().select(*cols)
