@@ -206,7 +206,8 @@ def statement_accounts(layout: DataFrame) -> DataFrame:
     one = best_record(rows, ["main_account", "sub_account"], [F.col("_line").asc()])
     return one.select(
         "main_account", "sub_account", "is_subtract", "report_header", "product", "value_type",
-        "is_hidden", statement_category(F.col("report_header")).alias("los_category"),
+        "is_hidden", F.col("name").alias("account_name"),
+        statement_category(F.col("report_header")).alias("los_category"),
     )
 
 
@@ -229,7 +230,7 @@ def statement_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         signed("net_value").alias("los_net_amount"),
         signed("gross_volume").alias("los_gross_volume"),
         "main_account", "sub_account", "product", "value_type", "is_hidden",
-        "net_volume", "gross_volume", "report_header",
+        "net_volume", "gross_volume", "report_header", "account_name",
     )
 
 
@@ -511,22 +512,22 @@ NGL_GALLONS_PER_BBL = 42.0
 
 def engineering_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Posted statement lines inside the three-year reporting window for
-    engineering: capital split into intangible and tangible, volumes negated to
-    production sign, NGL gallons converted to barrels."""
+    engineering: capital split into intangible and tangible by the layout row's
+    name, volumes negated to production sign, NGL gallons converted to barrels."""
     start = reporting_window_start(AS_OF)
     stmt = statement_frame(spark, source_dir).where(F.col("journal_date") > F.lit(start))
     header = F.upper(F.col("report_header"))
+    name = F.upper(F.coalesce(F.col("account_name"), F.lit("")))
     is_capital = header.contains("CAPITAL")
+    tangible = name.contains("TANGIBLE") & ~name.contains("INTANGIBLE")
     volume = -F.col("gross_volume")
     ngl_bbl = F.when(F.col("product") == "NGL", volume / F.lit(NGL_GALLONS_PER_BBL))
     return stmt.select(
         "id", "company_id", "well_id", "journal_date", "journal_month", "account_code", "los_category",
         "los_gross_amount", "los_net_amount",
         is_capital.alias("is_capital"),
-        F.when(is_capital & ~F.upper(F.col("account_code")).contains("802"), F.col("los_gross_amount"))
-        .alias("intangible_capital"),
-        F.when(is_capital & F.upper(F.col("account_code")).contains("802"), F.col("los_gross_amount"))
-        .alias("tangible_capital"),
+        F.when(is_capital & ~tangible, F.col("los_gross_amount")).alias("intangible_capital"),
+        F.when(is_capital & tangible, F.col("los_gross_amount")).alias("tangible_capital"),
         F.when(F.col("value_type") == "NET QTY AMT", volume).cast("decimal(19,4)").alias("volume"),
         F.when(F.col("value_type") == "NET QTY AMT", ngl_bbl).cast("double").alias("ngl_bbl"),
         "product",
