@@ -80,3 +80,19 @@ def test_date_profile(spark):
                                "a date, b date")
     got = {r["column_name"]: tuple(r)[1:] for r in profile_dates(df, ["a", "b"]).collect()}
     assert got == {"a": (dt.date(2023, 2, 1), dt.date(2024, 1, 5), 0), "b": (dt.date(2020, 1, 1), dt.date(2020, 1, 1), 1)}
+
+
+def test_join_by_type_and_code_decoding(spark):
+    from welldeck.functions.codes import decode_code
+    from welldeck.operators.joins import join_by_type
+
+    tickets = spark.createDataFrame([("t1", "tank", "A"), ("t2", "meter", "A"), ("t3", "meter", "Z")],
+                                    "ticket string, kind string, obj string")
+    tanks = spark.createDataFrame([("A", "Tank A", 500.0)], "id string, name string, capacity double")
+    meters = spark.createDataFrame([("A", "Meter A")], "id string, name string")
+    got = {r["ticket"]: (r["name"], r["capacity"])
+           for r in join_by_type(tickets, "kind", "obj", {"tank": tanks, "meter": meters}).collect()}
+    assert got == {"t1": ("Tank A", 500.0), "t2": ("Meter A", None), "t3": (None, None)}
+    codes = spark.createDataFrame([(1,), (9,), (None,)], "c int")
+    assert [r[0] for r in codes.select(decode_code(F.col("c"), {1: "WORKING_INTEREST"})).collect()] == [
+        "WORKING_INTEREST", "UNKNOWN_9", None]

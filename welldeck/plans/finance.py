@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welldeck.functions.codes import decode_code, typed_key
 from welldeck.operators.dedup import best_record, is_true, latest_with_ties
 from welldeck.operators.storage import publish
 from welldeck.sources.feeds import Feeds
@@ -271,10 +272,7 @@ def expense_deck_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def interest_label(code: Column) -> Column:
-    out = F.concat(F.lit("UNKNOWN_"), code.cast("string"))
-    for k, v in INTEREST_TYPES.items():
-        out = F.when(code == k, F.lit(v)).otherwise(out)
-    return out
+    return decode_code(code, INTEREST_TYPES)
 
 
 def interest_type_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -282,8 +280,7 @@ def interest_type_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     g = d.groupBy("interest_type_id").agg(F.count(F.lit(1)).alias("participant_count"))
     label = interest_label(F.col("interest_type_id"))
     return g.select("interest_type_id", label.alias("label"),
-                    F.concat(label, F.lit("_"), F.col("interest_type_id").cast("string")).alias("type_key"),
-                    "participant_count")
+                    typed_key(label, F.col("interest_type_id")).alias("type_key"), "participant_count")
 
 
 def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
