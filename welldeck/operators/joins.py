@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,14 @@ def join_by_type(facts: DataFrame, type_col: str, id_col: str, dims: dict[str, D
         "left",
     )
     return joined.drop("__dim_type", "__dim_id")
+
+
+def spread_null_key(key: Column, salt: Column) -> Column:
+    """Join key for a left join on a nullable column.
+
+    A null key can never match, but hashing puts every null in one shuffle
+    partition; replacing it with a unique value that no real key can equal (it
+    starts with a NUL character) spreads those rows evenly, with no second pass
+    over the input.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), salt.cast("string")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from welldeck.functions.dates import ntz_as_utc
 from welldeck.operators.checks import check_values
 from welldeck.operators.dedup import best_record, is_true
+from welldeck.operators.joins import spread_null_key
 from welldeck.operators.storage import publish, table
 from welldeck.sources.feeds import Feeds
 
@@ -40,8 +41,9 @@ def job_headers(rep: DataFrame) -> DataFrame:
 
 def time_fact(time_log: DataFrame, rep: DataFrame) -> DataFrame:
     t = time_log.dropDuplicates(["time_log_id"]).where(~is_true(F.col("is_inactive")))
-    r = rep.select(F.col("report_id").alias("job_report_id"), "report_date")
-    j = t.join(r, "job_report_id", "left")
+    r = rep.select(F.col("report_id").alias("__link"), "report_date")
+    link = spread_null_key(F.col("job_report_id"), F.col("time_log_id"))
+    j = t.withColumn("__link", link).join(r, "__link", "left")
     return j.select(
         "time_log_id", "job_id",
         F.coalesce(F.col("report_date"), F.to_date("start_datetime")).alias("report_date"),
@@ -71,15 +73,17 @@ def attach_to_reports(children: DataFrame, rep: DataFrame) -> DataFrame:
     by_day = best_record(
         rep, ["job_id", "report_date"], [F.col("report_number").desc(), F.col("report_id").asc()]
     ).select("job_id", F.col("report_date").alias("child_day"), F.col("report_id").alias("t3_report"))
+    link = spread_null_key(F.col("job_report_id"), F.monotonically_increasing_id())
     j = (
-        children.join(by_id, children["job_report_id"] == by_id["t1_report"], "left")
+        children.withColumn("__link", link).join(by_id, F.col("__link") == by_id["t1_report"], "left")
         .join(by_number, ["job_id", "report_number"], "left")
         .join(by_day, ["job_id", "child_day"], "left")
     )
     report_id = F.coalesce("t1_report", "t2_report", "t3_report")
     tier = F.when(F.col("t1_report").isNotNull(), 1).when(F.col("t2_report").isNotNull(), 2).when(
         F.col("t3_report").isNotNull(), 3)
-    return j.select("*", report_id.alias("report_id"), tier.alias("tier")).where(F.col("report_id").isNotNull())
+    return j.select("*", report_id.alias("report_id"), tier.alias("tier")).drop("__link").where(
+        F.col("report_id").isNotNull())
 
 
 def daily_drilling(rep: DataFrame, costs: DataFrame, time_log: DataFrame) -> DataFrame:
@@ -133,13 +137,14 @@ def job_rollup(rep: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def costs_enriched(costs: DataFrame, rep: DataFrame) -> DataFrame:
-    c = costs.dropDuplicates(["cost_line_id"])
+    c = costs.dropDuplicates(["cost_line_id"]).withColumn(
+        "__link", spread_null_key(F.col("job_report_id"), F.col("cost_line_id")))
     r = rep.select(
-        F.col("report_id").alias("job_report_id"), F.col("report_id"), "report_date",
+        F.col("report_id").alias("__link"), F.col("report_id"), "report_date",
         F.col("well_id").alias("report_well_id"), F.col("synced_at").alias("report_synced_at"),
     )
     jobs = job_headers(rep).select("job_id", F.col("well_id").alias("job_well_id"))
-    j = c.join(r, "job_report_id", "left").join(jobs, "job_id", "left")
+    j = c.join(r, "__link", "left").join(jobs, "job_id", "left")
     floor = ntz_as_utc(F.lit(FLOOR_STAMP).cast("timestamp_ntz"))
     return j.select(
         "cost_line_id", "job_id", "report_id",
