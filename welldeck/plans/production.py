@@ -18,6 +18,7 @@ from welldeck.functions.identifiers import api_10, surrogate_key
 from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
 from welldeck.operators.checks import detect_anomalies, report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
+from welldeck.operators.joins import spread_null_key
 from welldeck.operators.reshape import dense_calendar
 from welldeck.operators.storage import publish, table
 from welldeck.plans import wells
@@ -573,7 +574,10 @@ def net_and_lost_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(F.when(up, F.col("gas_mcf"))).over(w).alias("target_gas_mcf"),
         hours.alias("down_hours"),
     )
-    j = with_target.join(per_eid, "eid", "left")
+    # Unresolved units carry a null EID; spread those keys so they do not meet in one partition.
+    link = spread_null_key(F.col("eid"), F.col("unit_id"))
+    j = with_target.withColumn("__link", link).join(
+        per_eid.withColumnRenamed("eid", "__link"), "__link", "left")
     pct = F.col("nri_pct").cast("double") / 100
     lost_oil = F.col("target_oil_bbl") / 24 * F.col("down_hours")
     lost_gas = F.col("target_gas_mcf") / 24 * F.col("down_hours")
