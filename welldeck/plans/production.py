@@ -274,12 +274,14 @@ def _statement_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.statement_monthly_frame(spark, source_dir)
 
 
-def production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly production per well joined to its monthly operating statement."""
+def production_monthly(spark: SparkSession, source_dir: str, *, staged: DataFrame | None = None) -> DataFrame:
+    """Monthly production per well joined to its monthly operating statement.
+
+    ``staged`` lets a full build pass the stored staged allocations instead of
+    restaging the raw feed."""
     feeds = Feeds(spark, source_dir)
-    daily = daily_production(
-        stage_allocations(feeds.unit_allocations), unit_key_lookup(feeds.well_sources)
-    )
+    staged = staged if staged is not None else stage_allocations(feeds.unit_allocations)
+    daily = daily_production(staged, unit_key_lookup(feeds.well_sources))
     monthly = monthly_production(daily, _statement_monthly(spark, source_dir))
     return publish(spark, source_dir, "fct_well_production_monthly", monthly, partition_by=["month"],
                    cluster_by=["well_key"]).select(

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welldeck.operators.storage import publish
+from welldeck.operators.storage import publish, table
 from welldeck.plans import drilling, ledger, production, wells
 from welldeck.sources.feeds import Feeds
 
@@ -88,14 +88,18 @@ def downtime_by_well(downtimes: DataFrame, lookup: DataFrame, as_of: dt.date = A
     )
 
 
-def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def scorecard(spark: SparkSession, source_dir: str, *, staged_wells: DataFrame | None = None,
+              staged_allocations: DataFrame | None = None) -> DataFrame:
+    """Per-well scorecard; a full build passes its stored staged inputs so they
+    are read once instead of being recomputed from the raw feeds."""
     f = Feeds(spark, source_dir)
-    staged = wells.staged_records(f.well_sources)
+    staged = staged_wells if staged_wells is not None else wells.staged_records(f.well_sources)
     wide = wells.well_wide(staged)
     golden = wells.golden_columns(wide)
     spine = wells.spine_columns(wide)
     lookup = production.unit_key_lookup(f.well_sources)
-    daily = production.daily_production(production.stage_allocations(f.unit_allocations), lookup)
+    allocs = staged_allocations if staged_allocations is not None else production.stage_allocations(f.unit_allocations)
+    daily = production.daily_production(allocs, lookup)
     prod = production_by_well(daily)
     los = statement_by_well(ledger.statement_monthly_frame(spark, source_dir))
     rep = drilling.reports(f.drill_reports)
@@ -115,16 +119,20 @@ def scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def well_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return publish(spark, source_dir, "plat_well_scorecard", scorecard(spark, source_dir), cluster_by=["eid"])
+def well_scorecard(spark: SparkSession, source_dir: str, **inputs: DataFrame) -> DataFrame:
+    return publish(spark, source_dir, "plat_well_scorecard", scorecard(spark, source_dir, **inputs),
+                   cluster_by=["eid"])
 
 
 def well_performance_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full build in dependency order: staged allocations and well records, the
-    well master, the monthly production fact, then the scorecard. Each stored
-    table is a new version, so readers of the previous build are undisturbed."""
-    production.stage_unit_allocations(spark, source_dir)
+    well master, the monthly production fact, then the scorecard. Later steps
+    read the staged tables stored by earlier ones instead of restaging the raw
+    feeds. Each stored table is a new version, so readers of the previous build
+    are undisturbed."""
+    allocs = production.stage_unit_allocations(spark, source_dir)
     wells.stage_well_sources(spark, source_dir)
+    staged_wells = table(spark, source_dir, "stg_well_sources").read()
     wells.golden_well_record(spark, source_dir)
-    production.production_monthly(spark, source_dir)
-    return well_scorecard(spark, source_dir)
+    production.production_monthly(spark, source_dir, staged=allocs)
+    return well_scorecard(spark, source_dir, staged_wells=staged_wells, staged_allocations=allocs)
