@@ -178,9 +178,12 @@ class TableStore:
             # deck kind holding much of the table) is split over several tasks
             # instead of landing in one, while each task still writes few folders.
             # The input is kept while it is sampled and written.
-            n = num_files or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            # Without an explicit count, adaptive execution coalesces the range
+            # partitions to its advisory size: few files for small tables,
+            # right-sized files for large ones.
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            out = df.repartitionByRange(n, *layout).sortWithinPartitions(*layout)
+            ranged = df.repartitionByRange(num_files, *layout) if num_files else df.repartitionByRange(*layout)
+            out = ranged.sortWithinPartitions(*layout)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -209,13 +212,12 @@ class TableStore:
         data_path = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         out = df.withColumn(PART_COL, F.coalesce(part, F.lit(NULL_PART)))
         layout = [PART_COL, *(cluster_by or [])]
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         # The input is read twice (range sampling, then the write); keep it so
         # its lineage (scans, version picks) is not recomputed. Lost blocks are
         # recomputed from lineage, so this is safe under executor loss.
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            out.repartitionByRange(n, *layout).sortWithinPartitions(*layout).write.mode(
+            out.repartitionByRange(*layout).sortWithinPartitions(*layout).write.mode(
                 "errorifexists").partitionBy(PART_COL).parquet(data_path)
         finally:
             out.unpersist()
