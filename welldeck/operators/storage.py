@@ -241,13 +241,15 @@ class TableStore:
         part: Column,
         meta: dict | None = None,
         cluster_by: list[str] | None = None,
+        target: DataFrame | None = None,
     ) -> DataFrame:
         """Rows of ``upserts`` replace stored rows with the same keys and keys in
         ``removes`` are deleted. Only partitions that hold a changed key now, or
-        will hold one, are rewritten; the others are carried over by reference."""
+        will hold one, are rewritten; the others are carried over by reference.
+        ``target`` may pass the newest version already read by the caller."""
         if self.latest() is None:
             return self.write_partitions(upserts, part, meta, cluster_by=cluster_by)
-        target = self.read()
+        target = target if target is not None else self.read()
         changed = upserts.select(*keys)
         if removes is not None:
             changed = changed.unionByName(removes.select(*keys))

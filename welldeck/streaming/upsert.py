@@ -48,7 +48,8 @@ def merge_record_state(
     if last >= batch_id:
         return previous, old
     touched = best_record(previous.unionByName(batch), [key], order)
-    new_state = state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key])
+    new_state = state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key],
+                             target=old)
     return previous, new_state
 
 
