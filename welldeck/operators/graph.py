@@ -1,12 +1,12 @@
-"""Connected components of a record-to-key graph by min-label propagation.
-
-Records that share any key belong to one component. The graph is bipartite
-(records on one side, keys on the other), so each round is two grouped
-minimums: keys take the smallest label of their records, records take the
-smallest label of their keys. Rounds repeat until no label changes; the number
-of rounds follows the longest chain of linked records, not the data volume.
-Each round's labels are checkpointed into the shared checkpoint folder so the
-lineage stays short and a lost executor recomputes one round only.
+"""Connected components of large link tables in a logarithmic number of rounds.
+
+Every round rewires links towards smaller nodes in two steps. The large step
+points each node's larger neighbours at the smallest node it knows; the small
+step does the same for its smaller neighbours. A chain shrinks by a constant
+factor per round, so chains of any length converge without a round limit. When
+a round changes nothing, every component is a star around its smallest node.
+Each round is checkpointed into the shared checkpoint folder, so the lineage
+stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -16,24 +16,49 @@ from pyspark.sql import functions as F
 
 from welldeck.operators.storage import cut_lineage
 
-MAX_ROUNDS = 100
+
+def _rewire(links: DataFrame) -> DataFrame:
+    """One round over ``links(child, parent)`` with ``parent < child``."""
+    both = links.select(F.col("child").alias("node"), F.col("parent").alias("other")).unionAll(
+        links.select(F.col("parent").alias("node"), F.col("child").alias("other")))
+    roots = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+    large = both.join(roots, "node").where(F.col("other") > F.col("node")).select(
+        F.col("other").alias("child"), F.col("root").alias("parent")).distinct()
+    tops = large.groupBy("child").agg(F.min("parent").alias("top"))
+    small = large.join(tops, "child")
+    return small.select("child", F.col("top").alias("parent")).unionAll(
+        small.where(F.col("parent") != F.col("top")).select(F.col("parent").alias("child"), F.col("top").alias("parent"))
+    ).distinct()
+
+
+def _signature(links: DataFrame) -> tuple:
+    digest = F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), digest).first())
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links(a, b)`` -> ``(node, component)``: every linked node with the
+    smallest node it can reach, itself included. Self-links and links with a
+    null end name no second node and are ignored."""
+    stars = cut_lineage(links.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent")).distinct())
+    before = _signature(stars)
+    while before[0]:
+        stars = cut_lineage(_rewire(stars))
+        after = _signature(stars)
+        if after == before:
+            break
+        before = after
+    return stars.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionAll(
+        stars.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct())
 
 
 def record_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(node, key)`` -> ``(node, component)`` where the
-    component is the smallest node id reachable through shared keys."""
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    edges = cut_lineage(edges.select("node", "key").distinct())
-    for _ in range(MAX_ROUNDS):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge within {MAX_ROUNDS} rounds")
+    component is the smallest node id reachable through shared keys, to any depth."""
+    edges = edges.select("node", "key").distinct()
+    hubs = edges.groupBy("key").agg(F.min("node").alias("b"))
+    links = edges.join(hubs, "key").select(F.col("node").alias("a"), "b")
+    found = linked_components(links)
+    return nodes.select("node").join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))

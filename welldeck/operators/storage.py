@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -37,7 +36,6 @@ _COMMIT_SCHEMA = StructType(
 )
 
 
-_LOCAL_SCRATCH = "welldeck.local.scratch.dir"
 PART_COL = "_part"
 NULL_PART = "__none__"
 
@@ -45,19 +43,13 @@ NULL_PART = "__none__"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local-mode session (single machine, no executors to lose) without a
-    setting gets a private folder of its own; a cluster session must name one.
+    Where it is unset, a folder of this application under the session's SQL
+    warehouse takes its place; every executor can reach that too.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_SCRATCH, None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(or set welldeck.warehouse.dir) before running stored jobs"
-            )
-        path = tempfile.mkdtemp(prefix="welldeck-")
-        spark.conf.set(_LOCAL_SCRATCH, path)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints/{sc.applicationId}"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -217,15 +209,12 @@ class TableStore:
         # recomputed from lineage, so this is safe under executor loss.
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            out.repartitionByRange(*layout).sortWithinPartitions(*layout).write.mode(
-                "errorifexists").partitionBy(PART_COL).parquet(data_path)
+            written = [r[0] for r in out.select(PART_COL).distinct().collect()]
+            if written:  # a change can leave no rows at all in the partitions it touches
+                out.repartitionByRange(*layout).sortWithinPartitions(*layout).write.mode(
+                    "errorifexists").partitionBy(PART_COL).parquet(data_path)
         finally:
             out.unpersist()
-        marker = f"/{PART_COL}="
-        written = sorted({
-            f.split(marker, 1)[1].split("/", 1)[0]
-            for f in self.spark.read.parquet(data_path).inputFiles() if marker in f
-        })
         partitions = dict(keep or {})
         partitions.update({v: f"{data_path}/{PART_COL}={v}" for v in written})
         full_meta = {**(meta or {}), "partitions": partitions, "schema": df.schema.json()}
