@@ -1,7 +1,7 @@
 """Writes token ids as flat binary files and reads them back by memory mapping.
 
-Layout of a folder: for each part, ``ids`` (unsigned 32-bit integers, all
-documents end to end), ``offsets`` (unsigned 64-bit, where each document starts
+Layout of a folder: for each part, ``ids`` (unsigned integers, all documents end to
+end; 16 bits wide if the vocabulary allows, else 32), ``offsets`` (unsigned 64-bit, where each document starts
 within the part, plus the end) and ``docs`` (signed 64-bit document ids), all
 little-endian. ``parts`` is a Parquet table that names the files of each part and
 its base: the number of ids in all parts before it, a prefix sum of their sizes.
@@ -19,7 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from welldeck.llm.text_batches import WordCache, text_slices
+from welldeck.llm.text_batches import text_slices
 from welldeck.operators.storage import checkpoint_dir
 
 #: Stands for a null document id in the ``docs`` files.
@@ -42,26 +42,58 @@ class WordEncoder:
     """``encode(text)`` of the tokenizers library, word by word.
 
     The tokenizer must drop white space and split there, so the ids of a text are
-    those of its words one after another, and each word is encoded once.
+    those of its words one after another. Words are encoded once and kept as the
+    bytes that go into the file; new ones are encoded many at a time, between
+    separators that the library recognises as such.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, kept_words: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words = WordCache(self._one)
-
-    def _raw(self, word: bytes) -> tuple[int, ...]:
-        return tuple(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
-
-    def _one(self, word: bytes) -> tuple[int, ...]:
-        if m := _TAIL.fullmatch(word):
-            return self.words[m[1]] + self.words[m[2]]
-        return self._raw(word)
-
-    def __call__(self, text: bytes) -> list[int]:
-        words = (text if b"<|" in text else text.lower()).split()
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+        self.id_type = id_type(self.tokenizer.get_vocab_size())
+        self.separator = self.tokenizer.token_to_id(_SEPARATOR)
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.kept_words = kept_words
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Adds words to ``self.words``, from the older ones if they are there."""
+        new = []
+        for word in words:
+            known = self.older.get(word)
+            if known is not None:
+                self.words[word] = known
+            elif b"<|" in word:
+                self.words[word] = self._bytes(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+            else:
+                new.append(word)
+        for at in range(0, len(new), 256):
+            some = new[at:at + 256]
+            ids = np.array(self.tokenizer.encode(_SEPARATOR.join(w.decode() for w in some), add_special_tokens=False).ids)
+            for word, part in zip(some, np.split(ids, np.flatnonzero(ids == self.separator))):
+                self.words[word] = self._bytes(part[part != self.separator])
+
+    def _bytes(self, ids: list[int] | np.ndarray) -> bytes:
+        return np.asarray(ids, self.id_type).tobytes()
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, as they stand in the file."""
+        split = [(x if b"<|" in x else x.lower()).split() for x in texts]
+        if len(self.words) > self.kept_words:
+            self.words, self.older = {}, self.words
+        missing = set().union(*split).difference(self.words)
+        tails = {w: m for w in missing if (m := _TAIL.fullmatch(w))}
+        parts = {part for m in tails.values() for part in m.groups()}
+        self._learn(missing.difference(tails) | parts.difference(self.words))
+        words = self.words
+        for word, m in tails.items():
+            words[word] = words[m[1]] + words[m[2]]
+        return [b"".join(map(words.__getitem__, x)) for x in split]
+
+
+def id_type(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 def _file_system(folder: str):
@@ -78,7 +110,7 @@ def _open(fs, path: str) -> pa.NativeFile:
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, *, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """Encodes ``docs`` and writes them to ``folder`` in ascending order of their
-    ids; returns the table of parts (part, base, n_docs, n_ids, name).
+    ids; returns the table of parts (part, base, n_docs, n_ids, name, id_type).
 
     ``end_id`` closes every document; a null or empty text has only that. Null
     ids come first. Rows with the same id are separate documents, next to each
@@ -91,29 +123,30 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         fs, root = _file_system(folder)
         part = TaskContext.get().partitionId()
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
-        encode, end = WordEncoder(tokenizer_file), [end_id]
+        encode = WordEncoder(tokenizer_file)
+        end = np.array([end_id], encode.id_type).tobytes()
         n_docs, at = 0, 0
         fs.create_dir(root)
         with fs.open_output_stream(f"{name}.ids") as ids_out, fs.open_output_stream(f"{name}.offsets") as offsets_out, \
                 fs.open_output_stream(f"{name}.docs") as docs_out:
             for batch, texts in text_slices(batches, "text"):
-                ids = [encode(x) + end for x in texts]
-                lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+                ids = [x + end for x in encode(texts)]
+                lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // len(end)
                 starts = at + np.concatenate([[0], np.cumsum(lengths)])
-                ids_out.write(np.fromiter(chain.from_iterable(ids), "<u4", int(lengths.sum())).tobytes())
+                ids_out.write(b"".join(ids))
                 offsets_out.write(starts[:-1].astype("<u8").tobytes())
                 docs_out.write(batch.column("id").fill_null(NULL_ID).to_numpy().astype("<i8").tobytes())
                 n_docs, at = n_docs + len(ids), int(starts[-1])
             offsets_out.write(np.array([at], "<u8").tobytes())
         if n_docs:
-            yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [n_docs], "n_ids": [at], "name": [name]})
+            yield pa.RecordBatch.from_pydict({"part": [part], "n_docs": [n_docs], "n_ids": [at], "name": [name], "id_type": [encode.id_type]})
 
     # One row per part: what the driver sees is bounded by the number of partitions.
-    found = sorted(ordered.mapInArrow(write, "part long, n_docs long, n_ids long, name string").collect())
+    found = sorted(ordered.mapInArrow(write, "part long, n_docs long, n_ids long, name string, id_type string").collect())
     bases = accumulate((r["n_ids"] for r in found), initial=0)
     spark = docs.sparkSession
-    parts = spark.createDataFrame([(r["part"], base, r["n_docs"], r["n_ids"], r["name"]) for r, base in zip(found, bases)],
-                                  "part long, base long, n_docs long, n_ids long, name string")
+    parts = spark.createDataFrame([(r["part"], base, r["n_docs"], r["n_ids"], r["name"], r["id_type"]) for r, base in zip(found, bases)],
+                                  "part long, base long, n_docs long, n_ids long, name string, id_type string")
     parts.write.parquet(f"{folder}/parts")
     return spark.read.parquet(f"{folder}/parts")
 
@@ -128,13 +161,15 @@ def read_token_files(parts: DataFrame, folder: str, *, id_col: str = "doc_id") -
         fs, _ = _file_system(folder)
         for batch in batches:
             for part in batch.to_pylist():
+                wide = np.dtype(part["id_type"]).itemsize
                 with _open(fs, f"{part['name']}.ids") as ids, _open(fs, f"{part['name']}.offsets") as offsets, \
                         _open(fs, f"{part['name']}.docs") as docs:
                     for first in range(0, part["n_docs"], 10_000):
                         n = min(10_000, part["n_docs"] - first)
                         at = np.frombuffer(offsets.read_at(8 * (n + 1), 8 * first), "<u8").astype(np.int64)
                         doc = np.frombuffer(docs.read_at(8 * n, 8 * first), "<i8")
-                        sums = [zlib.crc32(ids.read_at(4 * int(b - a), 4 * int(a))) for a, b in zip(at, at[1:])]
+                        sums = [zlib.crc32(np.frombuffer(ids.read_at(wide * int(b - a), wide * int(a)), part["id_type"]).astype("<u4"))
+                                for a, b in zip(at, at[1:])]
                         yield pa.RecordBatch.from_arrays([
                             pa.array(doc, mask=doc == NULL_ID), pa.array(part["base"] + at[:-1]), pa.array(np.diff(at)),
                             pa.array(sums, pa.int64())], names=schema.names)
