@@ -19,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -92,6 +93,12 @@ class WordEncoder:
         return [b"".join(map(words.__getitem__, x)) for x in split]
 
 
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python worker; its words serve all tasks that the worker runs."""
+    return WordEncoder(tokenizer_file)
+
+
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
@@ -123,7 +130,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         fs, root = _file_system(folder)
         part = TaskContext.get().partitionId()
         name = f"{root}/{part:06d}-{uuid.uuid4().hex}"
-        encode = WordEncoder(tokenizer_file)
+        encode = load_encoder(tokenizer_file)
         end = np.array([end_id], encode.id_type).tobytes()
         n_docs, at = 0, 0
         fs.create_dir(root)
