@@ -124,20 +124,21 @@ def store_blocks(docs: DataFrame, train: Column, *, id_col: str, text_col: str)
             yield pa.RecordBatch.from_arrays([
                 pa.array([block]), pa.array([batch.column("id").to_pylist()], pa.list_(batch.schema.field("id").type)),
                 pa.array([train.tolist()]), pa.array([lengths.tobytes()]), pa.array([codes.tobytes()]),
+                pa.array([np.fromiter(map(word_class, numbers), np.uint16, len(numbers)).tobytes()]),
                 pa.array([list(numbers)], pa.list_(pa.binary())), pa.array([seen.tolist()], pa.list_(pa.int64()))],
-                names=["block", "ids", "train", "lengths", "codes", "words", "seen"])
+                names=["block", "ids", "train", "lengths", "codes", "classes", "words", "seen"])
             block += 1
 
     path = f"{checkpoint_dir(docs.sparkSession)}/text-blocks/{uuid.uuid4().hex}"
     rows.mapInArrow(cut, f"block long, ids array<{id_type}>, train array<boolean>, lengths binary, codes binary, "
-                         "words array<binary>, seen array<long>").write.option("compression", "zstd").parquet(path)
+                         "classes binary, words array<binary>, seen array<long>").write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
 def _sequences(row: dict, only_training: bool) -> Sequences:
     """The class sequences of a block, each closed by the end mark."""
     lengths, codes = np.frombuffer(row["lengths"], np.int32).astype(np.int64), np.frombuffer(row["codes"], np.int32)
-    classes = np.fromiter(map(word_class, row["words"]), np.int32, len(row["words"]))[codes]
+    classes = np.frombuffer(row["classes"], np.uint16)[codes]
     if only_training:
         train = np.array(row["train"], bool)
         classes, lengths = classes[np.repeat(train, lengths)], lengths[train]
@@ -162,7 +163,7 @@ def train_states(blocks: DataFrame, share: np.ndarray, *, states: int = STATES,
                                              names=["row", *(f"s{k}" for k in range(states))])
 
         columns = [f"s{k}" for k in range(states)]
-        summed = some.select("train", "lengths", "codes", "words").mapInArrow(
+        summed = some.select("train", "lengths", "codes", "classes").mapInArrow(
             expect, "row long, " + ", ".join(f"{c} double" for c in columns)).groupBy("row").agg(
             *(F.sum(c).alias(c) for c in columns)).toPandas()  # its size is fixed by CLASSES and states
         total = np.zeros((1 + states + CLASSES + 1, states))
@@ -212,9 +213,9 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
                 ids = batch.column(batch.schema.get_field_index("ids")).slice(i, 1).flatten()
                 row = batch.slice(i, 1).drop_columns(["ids"]).to_pylist()[0]
                 lengths, codes = np.frombuffer(row["lengths"], np.int32), np.frombuffer(row["codes"], np.int32)
-                seen = np.zeros(len(row["words"]))
+                classes = np.frombuffer(row["classes"], np.uint16)
+                seen = np.zeros(len(classes))
                 seen[row["places"] or []] = row["counts"] or []
-                classes = np.fromiter(map(word_class, row["words"]), np.int32, len(row["words"]))
                 sums = [np.concatenate([[0], np.cumsum(x[codes])]) for x in (np.log10(seen + 1), log_totals[classes], seen > 0)]
                 to = np.cumsum(lengths)
                 inside, spread, n_known = (x[to] - x[to - lengths] for x in sums)
@@ -227,7 +228,7 @@ def score_texts(docs: DataFrame, train: Column, *, id_col: str = "doc_id", text_
                         id_col, "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return blocks.drop("seen").join(known, "block", "left").mapInArrow(
+    return blocks.drop("seen", "words").join(known, "block", "left").mapInArrow(
         score, f"`{id_col}` {id_type}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
