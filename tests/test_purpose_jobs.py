@@ -1,15 +1,16 @@
 """Checks of jobs built by purpose (no fixed expected output): each result is
 recomputed a second, simpler way or checked against an invariant."""
 
-import csv
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from welldeck.plans import production, quality, reference_data, scorecard, wells
-from welldeck.sources.feeds import Feeds
-from welldeck.sources.seeds import SEED_DIR
+from welldeck.functions.normalize import WELL_STATUS_SYNONYMS
+from welldeck.operators.graph import linked_components
+from welldeck.plans import drilling, finance, production, quality, reference_data, scorecard, wells
+from welldeck.sources.feeds import SCHEMAS, Feeds
 
 
 @pytest.fixture(scope="module")
@@ -17,9 +18,8 @@ def sf(data_dir):
     return f"{data_dir}/sf0.01"
 
 
-def test_remap_values_matches_alias_file(spark, sf):
-    with open(f"{SEED_DIR}/production_status_aliases.csv") as fh:
-        aliases = {r["status_raw"]: r["status_clean"] for r in csv.DictReader(fh)}
+def test_remap_values_matches_the_vocabulary(spark, sf):
+    aliases = {raw: clean for clean, spellings in WELL_STATUS_SYNONYMS.items() for raw in spellings}
     for r in reference_data.remap_values(spark, sf).collect():
         raw = r["raw_status"]
         assert r["is_mapped"] == (raw in aliases)
@@ -46,7 +46,7 @@ def test_lost_volume_target_is_trailing_fully_up_average(spark, sf):
     unit = out.select("unit_id").first()["unit_id"]
     rows = sorted(out.where(F.col("unit_id") == unit).collect(), key=lambda r: r["allocation_date"])
     for i, r in enumerate(rows):
-        window = [x for x in rows[max(0, i - production.TARGET_WINDOW_DAYS):i] if (x["down_hours"] or 0) == 0]
+        window = [x for x in rows[:i] if x["down_hours"] == 0][-production.TARGET_WINDOW_DAYS:]
         vals = [x["oil_bbl"] for x in window if x["oil_bbl"] is not None]
         want = sum(vals) / len(vals) if vals else None
         got = r["target_oil_bbl"]
@@ -75,10 +75,58 @@ def test_scorecard_cumulative_oil_equals_daily_sum(spark, sf):
             assert math.isclose(card[r["eid"]], r["oil"], rel_tol=1e-9)
 
 
-def test_downtime_span_counts_whole_days(spark, sf):
-    for r in production.downtime_durations(spark, sf).where("last_day is not null").collect():
-        days = (r["last_day"] - r["first_day"]).days + 1
-        assert r["span_hours"] == days * 24
+def test_reported_downtime_hours_win_over_the_span(spark, tmp_path):
+    day = dt.date(2024, 3, 1)
+    entries = [("two hours", day, 2.0), ("no hours", day + dt.timedelta(1), None)]
+    schema = SCHEMAS["unit_downtimes"]
+    rows = [tuple({"id_rec": name, "id_rec_parent": "u", "downtime_type": "Multi Day", "first_day": day, "last_day": last,
+                   "total_downtime_hours": hours, "synced_at": dt.datetime(2024, 4, 1)}.get(c) for c in schema.names)
+            for name, last, hours in entries]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "unit_downtimes.parquet"))
+    found = {r["downtime_id"]: r["duration_hours"] for r in production.downtime_durations(spark, str(tmp_path)).collect()}
+    assert found == {"two hours": 2.0, "no hours": 48.0}
+
+
+def test_a_chain_of_records_of_any_length_is_one_component(spark):
+    chain = spark.range(300).selectExpr("id * 7919 % 300 AS a", "(id + 1) * 7919 % 300 AS b").where("id < 299")
+    found = linked_components(chain).collect()
+    assert len(found) == 300 and {r["component"] for r in found} == {0}
+
+
+def test_basins_come_from_the_county(spark, sf):
+    basins = {r["basin"] for r in Feeds(spark, sf).county_basins.collect()}
+    found = {r["basin"] for r in wells.classify_wells(spark, sf).collect()}
+    assert found <= basins | {"Other"} and len(found) > 1
+
+
+def test_stand_in_dates_are_resolved(spark, sf):
+    rows = wells.standardize_dates(spark, sf)
+    assert rows.count() == Feeds(spark, sf).well_sources.count()
+    assert rows.where(F.year("spud_date").isin(1899, 1900, 2999)).isEmpty()
+    from welldeck.functions.dates import standardize_date
+    texts = [("2021-02-30", None), ("2021", None), (" ", None), ("2999-01-01", dt.date(9999, 12, 31)), ("2021-03-01", dt.date(2021, 3, 1))]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
+    assert [r[0] for r in df.select(standardize_date(F.col("t"))).collect()] == [d for _, d in texts]
+
+
+def test_parties_targets_and_treatments(spark, sf):
+    f = Feeds(spark, sf)
+    parties = {r["party_id"]: r for r in finance.party_dimensions(spark, sf).collect()}
+    vendors = {r[0] for r in f.ledger_lines.select("entity_vendor_id").distinct().collect() if r[0] and r[0].strip()}
+    assert vendors == {k for k, r in parties.items() if r["is_vendor"]}
+    targets = production.production_targets(spark, sf)
+    assert targets.count() == targets.select("unit_id", "target_date").distinct().count() > 0
+    done = {}
+    for r in f.stimulation_treatments.dropDuplicates(["treatment_id"]).collect():
+        if (r["proposed_or_actual"] or "").strip().lower() == "actual":
+            done[r["well_id"]] = done.get(r["well_id"], 0) + (r["stages"] or 0)
+    assert {r["well_id"]: r["stages"] or 0 for r in drilling.stimulation_summary(spark, sf).collect()} == done
+
+
+def test_monthly_measures_are_one_row_each(spark, sf):
+    rows = production.production_measures(spark, sf)
+    assert rows.where("value IS NULL").isEmpty()
+    assert rows.count() == rows.select("well_key", "month", "metric").distinct().count()
 
 
 def test_masked_records_keep_shape(spark, sf):

@@ -1,4 +1,4 @@
-"""welldeck: oil-and-gas operations and finance analytics on Apache Spark.
+"""welldeck: oil-and-gas operations and finance jobs on Apache Spark.
 
 The package turns raw operational feeds (well master sources, daily production
 allocations, downtime, the general ledger, receivables, ownership decks,

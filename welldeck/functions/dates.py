@@ -37,8 +37,11 @@ def reporting_window_start(as_of: dt.date, years: int = 3) -> dt.date:
 
 
 def standardize_date(d: Column) -> Column:
-    """Sentinel dates to null (1900-01-01, 1899-12-31); 2999-01-01 to 9999-12-31."""
-    dd = F.try_to_date(d.cast("string"))
+    """Stand-in dates to what they mean: 1900-01-01 and 1899-12-31 (unknown) to null,
+    2999-01-01 (open-ended) to 9999-12-31. Text that is no date of the form
+    YYYY-MM-DD, or names a day that no calendar has, becomes null."""
+    text = F.trim(d.cast("string"))
+    dd = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text))
     return (
         F.when(dd.isin(F.lit(dt.date(1900, 1, 1)), F.lit(dt.date(1899, 12, 31))), F.lit(None).cast("date"))
         .when(dd == F.lit(dt.date(2999, 1, 1)), F.lit(dt.date(9999, 12, 31)))
@@ -65,4 +68,4 @@ def combine_date_time(d: Column, time_text: Column) -> Column:
     """Date plus a time-of-day string; missing time is midnight, bad input null."""
     t = F.trim(time_text)
     t = F.when(t.isNull() | (t == ""), F.lit("00:00:00")).otherwise(t)
-    return F.try_to_timestamp(F.concat_ws(" ", F.date_format(d, "yyyy-MM-dd"), t)).cast("timestamp_ntz")
+    return F.try_to_timestamp(F.concat(F.date_format(d, "yyyy-MM-dd"), F.lit(" "), t)).cast("timestamp_ntz")

@@ -16,7 +16,8 @@ def mask_name(c: Column) -> Column:
 
 
 def mask_email(c: Column) -> Column:
-    return F.regexp_replace(c, r"^(.)[^@]*(@.*)$", "$1***$2")
+    """Text without an ``@`` is no address and is masked like a name."""
+    return F.when(c.contains("@"), F.regexp_replace(c, r"(?s)^(.?)[^@]*(@.*)$", "$1***$2")).otherwise(mask_name(c))
 
 
 def mask_number(c: Column) -> Column:

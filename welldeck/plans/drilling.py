@@ -326,6 +326,17 @@ def metric_report(fact: DataFrame, by: list[str], metrics: list[str] | None = No
     return rows.groupBy(*by).agg(*[defs[n].alias(n) for n in names])
 
 
+def stimulation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual stimulation work per well: jobs, stages, proppant, fluid, treated length
+    and proppant per treated foot. Repeated treatments count once, the newest."""
+    done = best_record(Feeds(spark, source_dir).stimulation_treatments, ["treatment_id"], [F.col("synced_at").desc()]).where(
+        F.lower(F.trim("proposed_or_actual")) == "actual")
+    return done.groupBy("well_id").agg(
+        F.count_distinct("job_id").alias("jobs"), F.sum("stages").alias("stages"), F.sum("proppant_lb").alias("proppant_lb"),
+        F.sum("clean_fluid_bbl").alias("clean_fluid_bbl"), F.sum("treated_length_ft").alias("treated_length_ft"),
+    ).withColumn("proppant_lb_per_ft", F.try_divide("proppant_lb", "treated_length_ft"))
+
+
 def drilling_metric_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     fact = job_metric_fact(reports(f.drill_reports), f.drill_costs, f.drill_time_log)

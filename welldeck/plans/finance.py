@@ -283,26 +283,35 @@ def interest_type_labels(spark: SparkSession, source_dir: str) -> DataFrame:
                     typed_key(label, F.col("interest_type_id")).alias("type_key"), "participant_count")
 
 
+def net_revenue_by_well(f: Feeds) -> DataFrame:
+    """(eid, company_id, oil_nri_pct, gas_nri_pct): a product's own interest row where
+    there is one, even with a null percentage, else the row for all products."""
+    from welldeck.plans.ledger import accounting_well_eids
+
+    def own_or_common(product: str) -> Column:
+        own = F.col("product_id") == product
+        return F.when(F.count_if(own) > 0, F.max(F.when(own, F.col("interest_pct")))).otherwise(
+            F.max(F.when(F.col("product_id").isNull(), F.col("interest_pct"))))
+
+    nri = company_interest_frame(f.deck_interests).where(F.col("kind") == "NRI")
+    per_well = nri.groupBy("well_id", "company_id").agg(
+        own_or_common("OIL").alias("oil_nri_pct"), own_or_common("GAS").alias("gas_nri_pct"),
+    )
+    return per_well.join(accounting_well_eids(f.well_sources), "well_id", "inner").groupBy("eid", "company_id").agg(
+        F.max("oil_nri_pct").alias("oil_nri_pct"), F.max("gas_nri_pct").alias("gas_nri_pct"),
+    )
+
+
 def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolved monthly production times each company's current NRI on the well."""
     from welldeck.plans import production
-    from welldeck.plans.ledger import accounting_well_eids
 
     f = Feeds(spark, source_dir)
     daily = production.daily_production(
         production.stage_allocations(f.unit_allocations), production.unit_key_lookup(f.well_sources)
     )
     monthly = production.monthly_production(daily, None).where(F.col("eid_resolved"))
-    nri = company_interest_frame(f.deck_interests).where(F.col("kind") == "NRI")
-    per_well = nri.groupBy("well_id", "company_id").agg(
-        F.coalesce(F.max(F.when(F.col("product_id") == "OIL", F.col("interest_pct"))),
-                   F.max(F.when(F.col("product_id").isNull(), F.col("interest_pct")))).alias("oil_nri_pct"),
-        F.coalesce(F.max(F.when(F.col("product_id") == "GAS", F.col("interest_pct"))),
-                   F.max(F.when(F.col("product_id").isNull(), F.col("interest_pct")))).alias("gas_nri_pct"),
-    )
-    by_eid = per_well.join(accounting_well_eids(f.well_sources), "well_id", "inner").groupBy("eid", "company_id").agg(
-        F.max("oil_nri_pct").alias("oil_nri_pct"), F.max("gas_nri_pct").alias("gas_nri_pct"),
-    )
+    by_eid = net_revenue_by_well(f)
     j = monthly.join(by_eid, monthly["well_key"] == by_eid["eid"], "inner")
     net_oil = F.col("oil_bbl") * F.col("oil_nri_pct").cast("double") / 100
     net_gas = F.col("gas_mcf") * F.col("gas_nri_pct").cast("double") / 100
@@ -313,6 +322,20 @@ def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def party_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per party named anywhere in the feeds, with the roles it plays: owner,
+    vendor or purchaser on ledger lines, owner on receivables, owner in decks."""
+    f = Feeds(spark, source_dir)
+    lines = f.ledger_lines.select(F.explode(F.array(*[
+        F.struct(F.col(f"entity_{role}_id").alias("party_id"), F.lit(role).alias("role")) for role in ("owner", "vendor", "purchaser")
+    ])).alias("p")).select("p.*")
+    named = lines.unionAll(f.ar_invoices.select("owner_id", F.lit("invoiced_owner"))).unionAll(
+        f.deck_interests.select("owner_id", F.lit("deck_owner")))
+    roles = {r: F.max(F.col("role") == r).alias(f"is_{r}") for r in ("owner", "vendor", "purchaser", "invoiced_owner", "deck_owner")}
+    return named.where(F.trim("party_id") != "").distinct().groupBy("party_id").agg(
+        *roles.values(), F.count(F.lit(1)).alias("role_count"))
+
+
 # Reference SQL (DuckDB dialect) for receivables and ownership queries.
 AR_ORPHAN_SETTLEMENTS_SQL = """
 SELECT DISTINCT ON (id) id, invoice_id, lower(trim(detail_kind)) AS kind, amount
@@ -484,10 +507,10 @@ def _net_production_sql() -> str:
 ), ci AS (""" + COMPANY_INTEREST_SQL + """)
 , nri AS (
   SELECT well_id, company_id,
-         coalesce(max(interest_pct) FILTER (WHERE product_id = 'OIL'),
-                  max(interest_pct) FILTER (WHERE product_id IS NULL)) AS oil_nri_pct,
-         coalesce(max(interest_pct) FILTER (WHERE product_id = 'GAS'),
-                  max(interest_pct) FILTER (WHERE product_id IS NULL)) AS gas_nri_pct
+         CASE WHEN count(*) FILTER (WHERE product_id = 'OIL') > 0 THEN max(interest_pct) FILTER (WHERE product_id = 'OIL')
+              ELSE max(interest_pct) FILTER (WHERE product_id IS NULL) END AS oil_nri_pct,
+         CASE WHEN count(*) FILTER (WHERE product_id = 'GAS') > 0 THEN max(interest_pct) FILTER (WHERE product_id = 'GAS')
+              ELSE max(interest_pct) FILTER (WHERE product_id IS NULL) END AS gas_nri_pct
   FROM ci WHERE kind = 'NRI' GROUP BY well_id, company_id
 ), acct AS (
   SELECT record_id AS well_id, right(trim(cost_center), 6) AS eid FROM wcur

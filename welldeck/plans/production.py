@@ -19,7 +19,7 @@ from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
 from welldeck.operators.checks import detect_anomalies, report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
 from welldeck.operators.joins import spread_null_key
-from welldeck.operators.reshape import dense_calendar
+from welldeck.operators.reshape import dense_calendar, unpivot_metrics
 from welldeck.operators.storage import publish, table
 from welldeck.plans import wells
 from welldeck.sources.feeds import Feeds
@@ -455,11 +455,11 @@ def recent_downtime_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def downtime_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hours of each current downtime entry from its day span, else reported hours.
+    """Hours of each current downtime entry as reported, else from its day span.
 
     The span runs from the first day's midnight to the end of the last day
     (``as_of`` for open entries); hours are counted as hour boundaries crossed.
-    Reported hours win only when the span cannot be built.
+    The feed has no time of day, so the span only stands in where no hours are reported.
     """
     cur = current_downtimes(Feeds(spark, source_dir).unit_downtimes)
     start = F.col("first_day").cast("timestamp_ntz")
@@ -474,8 +474,8 @@ def downtime_durations(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("last_day").isNull().alias("is_open"),
         span_hours.cast("double").alias("span_hours"),
         reported.alias("reported_hours"),
-        F.when(F.col("first_day").isNotNull(), span_hours.cast("double")).otherwise(reported).alias("duration_hours"),
-        F.when(F.col("first_day").isNotNull(), F.lit("span")).otherwise(F.lit("reported")).alias("duration_source"),
+        F.coalesce(reported, span_hours.cast("double")).alias("duration_hours"),
+        F.when(reported.isNotNull(), F.lit("reported")).otherwise(F.lit("span")).alias("duration_source"),
     )
 
 
@@ -550,50 +550,70 @@ def net_and_lost_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per completion unit-day: net volumes at the well's operating NRI and
     volumes lost to downtime against a target rate, both also as BOE.
 
-    The target rate is the unit's average daily rate over its previous 30
-    fully-up days (no downtime hours); lost = target / 24 x downtime hours,
-    clipped to 0..24 hours. Downtime BOE is reported negated, as a loss. The
-    operating NRI is the highest oil NRI any company holds on the well's
-    accounting record (ties to the lowest company id).
+    The target rate is the unit's average daily rate over its last 30 fully-up days
+    (no downtime hours), however long ago they lie; lost = target / 24 x downtime
+    hours, clipped to 0..24. Where an allocation carries no downtime hours, those of
+    the unit's single-day downtime entries count. Downtime BOE is reported negated,
+    as a loss. Oil and gas are netted at their own interests of the company with the
+    highest oil interest in the well (ties to the lowest company id).
     """
-    from welldeck.plans.finance import company_interest_frame
-    from welldeck.plans.ledger import accounting_well_eids
+    from welldeck.plans.finance import net_revenue_by_well
 
     f = Feeds(spark, source_dir)
     daily = daily_production(stage_allocations(f.unit_allocations), unit_key_lookup(f.well_sources))
-    nri = company_interest_frame(f.deck_interests).where(
-        (F.col("kind") == "NRI") & (F.col("product_id").isNull() | (F.col("product_id") == "OIL")))
     per_eid = best_record(
-        nri.join(accounting_well_eids(f.well_sources), "well_id", "inner"),
-        ["eid"], [F.col("interest_pct").desc_nulls_last(), F.col("company_id").asc()],
-    ).select("eid", F.col("company_id").alias("nri_company_id"), F.col("interest_pct").alias("nri_pct"))
-    w = Window.partitionBy("unit_id").orderBy("allocation_date").rowsBetween(-TARGET_WINDOW_DAYS, -1)
-    up = F.coalesce(F.col("downtime_hours"), F.lit(0.0)) == 0
-    hours = F.least(F.greatest(F.coalesce("downtime_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
-    with_target = daily.select(
-        "*",
-        F.avg(F.when(up, F.col("oil_bbl"))).over(w).alias("target_oil_bbl"),
-        F.avg(F.when(up, F.col("gas_mcf"))).over(w).alias("target_gas_mcf"),
-        hours.alias("down_hours"),
-    )
+        net_revenue_by_well(f), ["eid"], [F.col("oil_nri_pct").desc_nulls_last(), F.col("company_id").asc()],
+    ).select("eid", F.col("company_id").alias("nri_company_id"), "oil_nri_pct", "gas_nri_pct")
+    entries = current_downtimes(f.unit_downtimes).where(F.col("last_day") == F.col("first_day")).groupBy(
+        F.col("id_rec_parent").alias("unit_id"), F.col("first_day").alias("allocation_date")).agg(
+        F.sum(F.coalesce("total_downtime_hours", "hours_down")).alias("entry_hours"))
+    daily = daily.join(entries, ["unit_id", "allocation_date"], "left")
+    hours = F.least(F.greatest(F.coalesce("downtime_hours", "entry_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
+    up_days = Window.partitionBy("unit_id", "is_up").orderBy("allocation_date").rowsBetween(1 - TARGET_WINDOW_DAYS, 0)
+    before = Window.partitionBy("unit_id").orderBy("allocation_date").rowsBetween(Window.unboundedPreceding, -1)
+    with_target = daily.withColumn("down_hours", hours).withColumn("is_up", F.col("down_hours") == 0)
+    for rate, volume in (("target_oil_bbl", "oil_bbl"), ("target_gas_mcf", "gas_mcf")):
+        with_target = with_target.withColumn(rate, F.when(F.col("is_up"), F.avg(volume).over(up_days)))
+    for rate in ("target_oil_bbl", "target_gas_mcf"):
+        with_target = with_target.withColumn(rate, F.last(rate, ignorenulls=True).over(before))
     # Unresolved units carry a null EID; spread those keys so they do not meet in one partition.
     link = spread_null_key(F.col("eid"), F.col("unit_id"))
     j = with_target.withColumn("__link", link).join(
         per_eid.withColumnRenamed("eid", "__link"), "__link", "left")
-    pct = F.col("nri_pct").cast("double") / 100
+    net_oil = F.col("oil_bbl") * F.col("oil_nri_pct").cast("double") / 100
+    net_gas = F.col("gas_mcf") * F.col("gas_nri_pct").cast("double") / 100
     lost_oil = F.col("target_oil_bbl") / 24 * F.col("down_hours")
     lost_gas = F.col("target_gas_mcf") / 24 * F.col("down_hours")
     return j.select(
-        "unit_id", "allocation_date", "eid", "nri_company_id", "nri_pct", "oil_bbl", "gas_mcf",
-        (F.col("oil_bbl") * pct).alias("net_oil_bbl"),
-        (F.col("gas_mcf") * pct).alias("net_gas_mcf"),
-        (boe(F.col("oil_bbl"), F.col("gas_mcf")) * pct).alias("net_boe"),
+        "unit_id", "allocation_date", "eid", "nri_company_id", "oil_nri_pct", "gas_nri_pct", "oil_bbl", "gas_mcf",
+        net_oil.alias("net_oil_bbl"), net_gas.alias("net_gas_mcf"), boe(net_oil, net_gas).alias("net_boe"),
         "down_hours", "target_oil_bbl", "target_gas_mcf",
         lost_oil.alias("lost_oil_bbl"), lost_gas.alias("lost_gas_mcf"),
         (-boe(lost_oil, lost_gas)).alias("downtime_boe"),
     )
 
 
+def production_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily target rates per unit in BOE per day and hour: the target that actual
+    volumes are measured against, and the budget alone. Of several records for a
+    unit-day the newest counts; deleted ones don't."""
+    cur = latest_live(Feeds(spark, source_dir).production_targets, ["id_rec"], "synced_at", deleted=F.col("is_deleted")).withColumn(
+        "boe_per_day", boe(F.col("rate_oil_m3_per_day") / M3_PER_BBL, F.col("rate_gas_m3_per_day") / M3_PER_MCF))
+    newest = F.struct("synced_at", "id_rec")
+    g = cur.groupBy(F.col("id_rec_unit").alias("unit_id"), "target_date").agg(
+        F.max_by("boe_per_day", F.when(F.coalesce("is_used_for_difference", F.lit(False)), newest)).alias("target_boe_per_day"),
+        F.max_by("boe_per_day", F.when(F.lower(F.trim("target_type")) == "budget", newest)).alias("budget_boe_per_day"))
+    return g.select("*", (F.col("target_boe_per_day") / 24).alias("target_boe_per_hour"),
+                    (F.col("budget_boe_per_day") / 24).alias("budget_boe_per_hour"))
+
+
+def production_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly production per well as (category, metric, value) rows, nulls dropped."""
+    f = Feeds(spark, source_dir)
+    monthly = monthly_production(daily_production(stage_allocations(f.unit_allocations), unit_key_lookup(f.well_sources)), None)
+    return unpivot_metrics(monthly, ["well_key", "month"], {"liquids": ["oil_bbl", "water_bbl"], "gas": ["gas_mcf"]})
+
+
 def incremental_merge_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit event log fed by two feed types, allocation records and downtime
     entries, each upserted past its own sync high-water mark so that a feed

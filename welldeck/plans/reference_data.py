@@ -11,8 +11,8 @@ from welldeck.sources.seeds import status_aliases
 
 def remap(df: DataFrame, column: str, aliases: DataFrame, raw_col: str, clean_col: str) -> DataFrame:
     """Map ``column`` through an alias table by exact match; unmapped values pass
-    through unchanged. Alias tables are small lookup files, so they are broadcast."""
-    lookup = F.broadcast(aliases.dropDuplicates([raw_col]).select(
+    through unchanged."""
+    lookup = (aliases.dropDuplicates([raw_col]).select(
         F.col(raw_col).alias("__raw"), F.col(clean_col).alias("__clean")))
     j = df.join(lookup, df[column] == F.col("__raw"), "left")
     return j.select(
@@ -24,7 +24,7 @@ def remap(df: DataFrame, column: str, aliases: DataFrame, raw_col: str, clean_co
 
 def remap_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct well status of the source systems mapped through the status
-    alias file; unmapped text passes through with ``is_mapped`` false."""
+    aliases; unmapped text passes through with ``is_mapped`` false."""
     statuses = Feeds(spark, source_dir).well_sources.select(F.col("well_status").alias("raw_status")).distinct()
     out = remap(statuses, "raw_status", status_aliases(spark), "status_raw", "status_clean")
     return out.select(

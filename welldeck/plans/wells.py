@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from welldeck.functions.dates import utc_date
+from welldeck.functions.dates import standardize_date, utc_date
 
 from welldeck.functions.identifiers import (
     api_10,
@@ -358,30 +358,28 @@ def quality_summary(wide: DataFrame) -> DataFrame:
     )
 
 
-# Basin by state; a (state, county) entry overrides the state default.
-DEFAULT_BASINS = {
-    ("TX", None): "Permian",
-    ("NM", None): "Permian",
-    ("OK", None): "Anadarko",
-}
 HORIZONTAL_MIN_LATERAL_FT = 3000
 HORIZONTAL_MIN_STAGES = 10
 
 
-def classify(wide: DataFrame, basins: dict | None = None) -> DataFrame:
-    """Basin, well type, effective operatorship, activity status, revenue flag."""
-    basins = basins or DEFAULT_BASINS
+def _county_key(c: Column) -> Column:
+    """County name without case, padding or a trailing state in brackets."""
+    return F.upper(F.trim(F.regexp_replace(c, r"\s*\([A-Za-z]{2}\)\s*$", "")))
+
+
+def classify(wide: DataFrame, basins: DataFrame) -> DataFrame:
+    """Basin, well type, effective operatorship, activity status, revenue flag.
+    ``basins(state, county, basin)`` names the basin of each county; a well in any
+    other county, or in none, is in basin ``Other``."""
     golden = golden_columns(wide)
     frame = wide.join(golden.select("eid", F.col("state").alias("g_state"),
                                     F.col("well_name").alias("g_name"),
                                     F.col("is_operated").alias("g_operated")), "eid")
     county = _first_value("county", FIELD_PRIORITY["state"])
-    basin = F.lit("Other")
-    for (state, cty), name in sorted(basins.items(), key=lambda kv: kv[0][1] is not None):
-        test = F.col("g_state") == state
-        if cty is not None:
-            test = test & (F.upper(county) == cty.upper())
-        basin = F.when(test, F.lit(name)).otherwise(basin)
+    lookup = basins.groupBy(F.upper(F.trim("state")).alias("b_state"), _county_key(F.col("county")).alias("b_county")).agg(
+        F.min("basin").alias("b_basin"))
+    frame = frame.join(lookup, (F.col("g_state") == F.col("b_state")) & (_county_key(county) == F.col("b_county")), "left")
+    basin = F.coalesce("b_basin", F.lit("Other"))
     status = normalize_well_status(_first_value("well_status", FIELD_PRIORITY["well_status"]))
     lift = normalize_producing_method(_first_value("lift_method", ["production", "drilling", "accounting", "forecast", "third_party"]))
     lateral = _first_value("lateral_length_ft", ["drilling", "production", "forecast", "third_party", "accounting"])
@@ -517,7 +515,7 @@ def master_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_wells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return classify(well_wide(_staged(spark, source_dir)))
+    return classify(well_wide(_staged(spark, source_dir)), Feeds(spark, source_dir).county_basins)
 
 
 def well_id_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -604,6 +602,12 @@ def lateral_length_bands(spark: SparkSession, source_dir: str) -> DataFrame:
                       lateral_band(F.col("lateral_length_ft")).alias("lateral_band"))
 
 
+def standardize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spud and first production dates of every well record, stand-in dates resolved."""
+    dates = [standardize_date(F.col(c)).alias(c) for c in ("spud_date", "first_production_date")]
+    return Feeds(spark, source_dir).well_sources.select("source_system", "record_id", "updated_at", *dates)
+
+
 def identity_clusters(staged: DataFrame) -> DataFrame:
     """Records linked by a shared EID or API-10, transitively; the cluster id is
     the smallest ``system:record`` of the component."""
@@ -629,7 +633,7 @@ def well_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Masking, keyword classification, catalogue and the older well header
 # ---------------------------------------------------------------------------
-WELL_MASK_POLICY = {"well_name": "name", "api_10": "number", "cost_center": "number", "spud_date": "date"}
+WELL_MASK_POLICY = {"well_name": "name", "eid": "number", "api_10": "number", "cost_center": "number", "spud_date": "date"}
 
 
 def mask_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,6 +117,19 @@ SCHEMAS: dict[str, StructType] = {
         ("forecasted_at", NTZ), ("best_forecast_params", S), ("ratio_params", S),
         ("synced_at", TS),
     ),
+    "production_targets": _schema(
+        ("id_rec", StringType()), ("id_rec_unit", StringType()), ("target_date", DateType()), ("target_type", StringType()),
+        ("is_used_for_difference", BooleanType()), ("rate_oil_m3_per_day", DoubleType()), ("rate_gas_m3_per_day", DoubleType()),
+        ("synced_at", TimestampType()), ("is_deleted", BooleanType()),
+    ),
+    "stimulation_treatments": _schema(
+        ("treatment_id", StringType()), ("job_id", StringType()), ("well_id", StringType()), ("proposed_or_actual", StringType()),
+        ("treated_on", DateType()), ("stages", IntegerType()), ("proppant_lb", DoubleType()), ("clean_fluid_bbl", DoubleType()),
+        ("treated_length_ft", DoubleType()), ("synced_at", TimestampType()),
+    ),
+    "county_basins": _schema(
+        ("county_id", StringType()), ("state", StringType()), ("county", StringType()), ("basin", StringType()),
+    ),
 }
 
 # Load stamp of each feed, used by freshness checks and incremental jobs.

@@ -1,17 +1,12 @@
-"""Small header-row lookup files (aliases, allow-lists) shipped with the package
-or supplied by the caller."""
+"""Small header-row lookup files (aliases, allow-lists) supplied by the caller, and
+alias tables built from the library's vocabularies."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-SEED_DIR = os.path.join(os.path.dirname(os.path.dirname(__file__)), "seeds")
+from pyspark.sql.types import StructType
 
-# The production status alias file: exact raw status text to its clean status.
-STATUS_ALIAS_SCHEMA = StructType([StructField("status_raw", StringType()), StructField("status_clean", StringType())])
+from welldeck.functions.normalize import WELL_STATUS_SYNONYMS
 
 
 def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,5 +14,7 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
-def status_aliases(spark: SparkSession, path: str | None = None) -> DataFrame:
-    return load_seed(spark, path or os.path.join(SEED_DIR, "production_status_aliases.csv"), STATUS_ALIAS_SCHEMA)
+def status_aliases(spark: SparkSession) -> DataFrame:
+    """Every known spelling of a well status with the standard one."""
+    rows = [(raw, clean) for clean, spellings in WELL_STATUS_SYNONYMS.items() for raw in spellings]
+    return spark.createDataFrame(rows, "status_raw string, status_clean string")
