@@ -50,7 +50,7 @@ def marked_bytes(texts, length, keep_first):
     return [bytes(b for b, gone in zip(t, o) if not gone) for t, o in zip(texts, out)]
 
 
-def test_repeats_equal_a_search_string_by_string(spark, monkeypatch):
+def test_repeats_equal_a_search_string_by_string(spark):
     draw = random.Random(7)
     passages = [" ".join(draw.choices(("the", "of", "zebra", "ümlaut", "x"), k=90)) for _ in range(6)]
     texts = [" ".join(draw.choices(passages, k=draw.randint(0, 3)) + [str(draw.random())]) for _ in range(50)] + ["", "ab" * 400]

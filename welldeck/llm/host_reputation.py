@@ -52,7 +52,7 @@ def registered_domain(host: Column) -> tuple[Column, Column]:
             F.when(long, F.substring_index(host, ".", -3)).otherwise(last_two))
 
 
-def _shrink(level: DataFrame, parent: Column, weight: Column) -> tuple[Column, Column]:
+def _shrink(parent: Column, weight: Column) -> tuple[Column, Column]:
     """Parameters of the posterior beta distribution of ``good`` out of ``n`` pages."""
     return F.col("good") + parent * weight, F.col("n") - F.col("good") + (1 - parent) * weight
 
@@ -85,7 +85,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     for level in ("suffix", "domain", "host"):
         groups = hosts.withColumn("everything", F.lit("")).groupBy(level, parent).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
         groups = groups.join(above, parent)
-        a, b = _shrink(groups, F.col("mean_above"), F.lit(_prior_weight(groups, "mean_above")))
+        a, b = _shrink(F.col("mean_above"), F.lit(_prior_weight(groups, "mean_above")))
         mean = a / (a + b)
         levels.append(groups.select(F.lit(level).alias("level"), F.col(level).alias("name"), mean.alias("mean"), F.least(F.lit(1.0),
             mean + DEVIATIONS * F.sqrt(mean * (1 - mean) / (a + b + 1))).alias("upper")))
