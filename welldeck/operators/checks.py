@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from welldeck.operators.storage import cut_lineage
+
 
 def check_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with a null key part, and keys that occur more than once."""
@@ -35,9 +37,11 @@ def check_values(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> Dat
 
 def report_warning(name: str, violations: DataFrame) -> DataFrame:
     """Log a warning with the number of violating rows; the check never fails
-    the run. Only the count travels to the driver."""
+    the run. The violations are found once and stored; only their count travels
+    to the driver."""
     import logging
 
+    violations = cut_lineage(violations)
     n = violations.count()
     if n:
         logging.getLogger("welldeck.checks").warning("check %s: %d failing rows", name, n)

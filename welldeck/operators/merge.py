@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from welldeck.operators.dedup import is_true
 from welldeck.operators.storage import TableStore
 
 SCHEMA_POLICIES = ("fail", "append_new_columns", "sync_all_columns")
@@ -79,11 +80,13 @@ def merge_update_columns(target: DataFrame, delta: DataFrame, keys: Sequence[str
 
 
 def merge_by_feed(store: TableStore, feeds: dict[str, DataFrame], keys: Sequence[str], stamp: str,
-                  feed_col: str = "feed_type") -> DataFrame:
+                  part: Column, deleted: str = "is_deleted", feed_col: str = "feed_type") -> DataFrame:
     """Upsert rows of several feed types, each past its own high-water mark.
 
     A single mark over all feeds would let a fast feed hide late rows of a slow
-    one; the marks are therefore stored per feed in the commit metadata.
+    one; the marks are therefore stored per feed in the commit metadata. Each feed
+    gives the newest version per key; one with a true ``deleted`` flag removes the
+    stored row. Only the partitions (``part``) that a change touches are rewritten.
     """
     marks = dict(store.meta().get("marks", {}))
     deltas = []
@@ -95,13 +98,12 @@ def merge_by_feed(store: TableStore, feeds: dict[str, DataFrame], keys: Sequence
         if new_mark is not None:
             marks[name] = new_mark
             deltas.append(rows)
-    target = store.read()
     if not deltas:
-        return target
+        return store.read()
     delta = deltas[0]
     for d in deltas[1:]:
         delta = delta.unionByName(d, allowMissingColumns=True)
     key_cols = [*keys, feed_col]
-    merged = delta if target is None else target.join(delta.select(*key_cols), key_cols, "left_anti").unionByName(
-        delta, allowMissingColumns=True)
-    return store.write(merged, meta={"marks": marks}, cluster_by=key_cols)
+    gone = is_true(F.col(deleted))
+    return store.upsert(delta.where(~gone).drop(deleted), delta.where(gone), key_cols, part,
+                        meta={"marks": marks}, cluster_by=key_cols)

@@ -130,10 +130,15 @@ class TableStore:
         """Partition value -> data folder of the newest version (partitioned tables)."""
         return dict(self.meta().get("partitions", {}))
 
-    def read_partitions(self, values: list[str] | None) -> DataFrame:
-        """Rows of the listed partitions only (all partitions for ``None``); the
-        other partitions' files are never opened."""
-        head = self.latest()
+    def before_batch(self, batch_id: int) -> Version | None:
+        """Newest version that holds no rows of stream batch ``batch_id`` or later."""
+        older = [v for v in self._commits() if v.meta.get("batch_id", -1) < batch_id]
+        return older[-1] if older else None
+
+    def read_partitions(self, values: list[str] | None, version: Version | None = None) -> DataFrame:
+        """Rows of the listed partitions only (all partitions for ``None``) of the
+        newest or the given version; the other partitions' files are never opened."""
+        head = version or self.latest()
         schema = StructType.fromJson(json.loads(head.meta["schema"]))
         parts = head.meta["partitions"]
         paths = [p for v, p in sorted(parts.items()) if values is None or v in values]

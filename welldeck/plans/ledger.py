@@ -252,21 +252,20 @@ def accounting_well_eids(well_raw: DataFrame) -> DataFrame:
 
 
 def statement_monthly(statement: DataFrame, well_eids: DataFrame) -> DataFrame:
-    lines = statement.join(well_eids, "well_id", "inner")
-
+    """Category sums per EID and month. The lines are summed per well record first,
+    so a well that holds a large share of them reaches the join as one row a month."""
     def cat_sum(label: str) -> Column:
         return F.sum(F.when(F.col("los_category") == label, F.col("los_gross_amount"))
                      .otherwise(F.lit(0).cast("decimal(19,4)")))
 
-    agg = lines.groupBy("eid", "journal_month").agg(
+    per_well = statement.groupBy("well_id", "journal_month").agg(
         cat_sum("Revenue").alias("los_revenue"),
         cat_sum("Lease Operating Expenses").alias("los_loe"),
         cat_sum("Production & Ad Valorem Taxes").alias("los_taxes"),
         F.sum("los_gross_amount").alias("los_net_income"),
     )
-    return agg.select(
-        "eid", "journal_month",
-        *[F.col(c).cast("decimal(29,4)").alias(c) for c in ["los_revenue", "los_loe", "los_taxes", "los_net_income"]],
+    return per_well.join(well_eids, "well_id").groupBy("eid", "journal_month").agg(
+        *[F.sum(c).cast("decimal(29,4)").alias(c) for c in ["los_revenue", "los_loe", "los_taxes", "los_net_income"]],
     )
 
 
@@ -540,9 +539,11 @@ def incremental_statement_refresh(spark: SparkSession, source_dir: str) -> DataF
     The statement store keeps its own high-water mark. Each refresh takes the
     ledger lines published after that mark, removes their ids from the stored
     statement (covering deletes and lines that no longer qualify) and inserts
-    those that qualify now. A rerun finds nothing newer and changes nothing.
+    those that qualify now. A rerun finds nothing newer and changes nothing. A
+    fingerprint of the layout is stored too; when it differs, all lines are redone.
     """
     accounts = statement_accounts(_layout(spark, source_dir))
+    layout = str(accounts.agg(F.bit_xor(F.xxhash64(*accounts.columns))).first()[0])
     stmt_store = table(spark, source_dir, "fct_los_incremental")
     feed = Feeds(spark, source_dir).ledger_lines
     bounds = [None, *BATCH_CUTS, None]
@@ -554,14 +555,21 @@ def incremental_statement_refresh(spark: SparkSession, source_dir: str) -> DataF
             apply_batch(ledger_store, batch, {"high_water_mark": batch_mark, "batch_end": str(hi)})
         stmt_mark = stmt_store.meta().get("high_water_mark")
         ledger_head = ledger_store.meta().get("high_water_mark")
-        if ledger_head is None or (stmt_mark is not None and ledger_head <= stmt_mark):
+        if ledger_head is None:
             continue
-        changed = feed if stmt_mark is None else feed.where(stamp_micros(F.col(STAMP)) > F.lit(stmt_mark))
-        changed_ids = changed.where(stamp_micros(F.col(STAMP)) <= F.lit(ledger_head)).select("id").distinct()
         ledger = ledger_store.read()
+        meta = {"high_water_mark": ledger_head, "layout": layout}
+        clustering = ["company_id", "journal_date", "los_category"]
+        if stmt_store.meta().get("layout") != layout:
+            stmt_store.write_partitions(statement_lines(ledger, accounts).select(*STATEMENT_COLUMNS),
+                                        journal_month_part(), meta=meta, cluster_by=clustering)
+            continue
+        if ledger_head <= stmt_mark:
+            continue
+        stamp = stamp_micros(F.col(STAMP))
+        changed_ids = feed.where((stamp > F.lit(stmt_mark)) & (stamp <= F.lit(ledger_head))).select("id").distinct()
         fresh = statement_lines(ledger.join(changed_ids, "id", "left_semi"), accounts).select(*STATEMENT_COLUMNS)
-        stmt_store.upsert(fresh, changed_ids, ["id"], journal_month_part(), meta={"high_water_mark": ledger_head},
-                          cluster_by=["company_id", "journal_date", "los_category"])
+        stmt_store.upsert(fresh, changed_ids, ["id"], journal_month_part(), meta=meta, cluster_by=clustering)
     return stmt_store.read().select(*STATEMENT_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from welldeck.operators.checks import detect_anomalies, report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
 from welldeck.operators.joins import spread_null_key
 from welldeck.operators.reshape import dense_calendar, unpivot_metrics
-from welldeck.operators.storage import publish, table
+from welldeck.operators.storage import cut_lineage, publish, table
 from welldeck.plans import wells
 from welldeck.sources.feeds import Feeds
 
@@ -233,6 +233,8 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     Unit-days touched by rows synced after the mark are recomputed from the
     current feed state and replace their stored rows (a unit-day whose records
     were all deleted is removed), so re-synced versions and deletes are applied.
+    So are all days of a unit whose EID or type resolves differently than in the
+    run before; the resolved keys are stored next to the fact to tell.
     Only the records on touched days are restaged and only the month partitions
     holding touched unit-days are rewritten; a rerun with no new rows changes
     nothing.
@@ -244,19 +246,27 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     mark = store.meta().get("high_water_mark")
     fresh = raw if mark is None else raw.where(F.unix_micros("synced_at") > F.lit(mark))
     new_mark = fresh.agg(F.max(F.unix_micros("synced_at")).alias("m")).first()["m"]
-    if new_mark is None:
+    key_store = table(spark, source_dir, "production_unit_keys")
+    known = key_store.read()
+    rekeyed = lookup if known is None else lookup.subtract(known).union(known.subtract(lookup))
+    rekeyed = cut_lineage(rekeyed.select("unit_id").distinct())
+    keys_changed = known is None or not rekeyed.isEmpty()
+    if mark is not None and new_mark is None and not keys_changed:
         return store.read().select(*DAILY_COLUMNS)
     month = F.date_format("allocation_date", "yyyy-MM")
     if mark is None:
         daily = daily_production(stage_allocations(raw), lookup).drop("synced_at")
         stored = store.write_partitions(daily, month, meta={"high_water_mark": new_mark},
                                         cluster_by=["eid", "allocation_date"])
+        key_store.write(lookup)
         return stored.select(*DAILY_COLUMNS)
     # Unit-days to refresh: every day any version of a re-synced record sits on
-    # (a new version may move a record to another day, so the old day changes too).
+    # (a new version may move a record to another day, so the old day changes too),
+    # and every day of a unit with a changed key.
     unit_day = [F.col("id_rec_unit").alias("unit_id"), F.to_date("allocation_date").alias("allocation_date")]
     new_ids = fresh.select("id_rec").distinct()
-    touched = raw.join(new_ids, "id_rec", "left_semi").select(*unit_day).distinct()
+    touched = raw.join(new_ids, "id_rec", "left_semi").select(*unit_day).union(
+        raw.select(*unit_day).join(rekeyed, "unit_id", "left_semi")).distinct()
     # Restage only the records present on those days, with all their versions,
     # so the newest-version pick and the unit-day choice stay exact.
     on_days = raw.select("id_rec", *unit_day).join(touched, ["unit_id", "allocation_date"], "left_semi")
@@ -264,7 +274,10 @@ def production_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     refreshed = daily_production(stage_allocations(subset), lookup).drop("synced_at").join(
         touched, ["unit_id", "allocation_date"], "left_semi")
     stored = store.upsert(refreshed, touched, ["unit_id", "allocation_date"], month,
-                          meta={"high_water_mark": new_mark}, cluster_by=["eid", "allocation_date"])
+                          meta={"high_water_mark": mark if new_mark is None else new_mark},
+                          cluster_by=["eid", "allocation_date"])
+    if keys_changed:  # after the fact, so that a run stopped in between refreshes these units again
+        key_store.write(lookup)
     return stored.select(*DAILY_COLUMNS)
 
 
@@ -617,24 +630,26 @@ def production_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_merge_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit event log fed by two feed types, allocation records and downtime
     entries, each upserted past its own sync high-water mark so that a feed
-    synced months late is never hidden behind the faster one."""
+    synced months late is never hidden behind the faster one. A record whose
+    newest version is deleted leaves the log."""
     from welldeck.operators.merge import merge_by_feed
 
     f = Feeds(spark, source_dir)
-    alloc = current_allocation_records(f.unit_allocations).select(
+    alloc = latest_live(f.unit_allocations, ["id_rec"], "synced_at").select(
         F.col("id_rec").alias("record_id"), F.col("id_rec_unit").alias("unit_id"),
-        F.to_date("allocation_date").alias("event_date"), "synced_at",
+        F.to_date("allocation_date").alias("event_date"), "synced_at", "is_deleted",
         (F.col("vol_oil_m3") / F.lit(M3_PER_BBL)).alias("oil_bbl"),
         F.col("downtime_hours").alias("hours"),
     )
-    down = current_downtimes(f.unit_downtimes).select(
+    down = latest_live(f.unit_downtimes, ["id_rec"], "synced_at").select(
         F.col("id_rec").alias("record_id"), F.col("id_rec_parent").alias("unit_id"),
-        F.col("first_day").alias("event_date"), "synced_at",
+        F.col("first_day").alias("event_date"), "synced_at", "is_deleted",
         F.lit(None).cast("double").alias("oil_bbl"),
         F.coalesce("total_downtime_hours", "hours_down").alias("hours"),
     )
     store = table(spark, source_dir, "fct_unit_feed_events")
-    merge_by_feed(store, {"allocation": alloc, "downtime": down}, ["record_id"], "synced_at")
+    merge_by_feed(store, {"allocation": alloc, "downtime": down}, ["record_id"], "synced_at",
+                  F.date_format("event_date", "yyyy-MM"))
     return store.read().select("feed_type", "record_id", "unit_id", "event_date", "synced_at", "oil_bbl", "hours")
 
 PRODUCTION_DAILY_SQL = STAGED_ALLOCATIONS_SQL + """

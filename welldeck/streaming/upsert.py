@@ -10,7 +10,7 @@ micro-batch rewrites only the months it touches, not the whole state.
 Both tables record the last applied batch id in their commit metadata. Replaying
 a batch after a restart (the stream's checkpoint guarantees at-least-once
 delivery of the same batch id) is therefore skipped or, if it stopped between
-the two writes, finished idempotently.
+the two writes, finished from the state as it was before the batch.
 """
 
 from __future__ import annotations
@@ -33,24 +33,21 @@ def merge_record_state(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch into the newest-version-per-key state.
 
-    Returns ``(previous versions of the touched keys, new state)``.
+    Returns ``(previous versions of the touched keys, new state)``. The previous
+    versions come from the state before this batch, also when the batch is
+    replayed after its state was written, so groups a record left are still known.
     """
-    last = state.meta().get("batch_id", -1)
-    batch_keys = batch.select(key).distinct()
-    if state.latest() is None:
-        previous = batch.limit(0)
-        if last < batch_id:
-            newest = best_record(batch, [key], order)
-            return previous, state.write_partitions(newest, part, meta={"batch_id": batch_id}, cluster_by=[key])
+    before = state.before_batch(batch_id)
+    if before is None:
+        old, previous = None, batch.limit(0)
+    else:
+        old = state.read_partitions(None, before)
+        previous = old.join(batch.select(key).distinct(), key, "left_semi")
+    if state.meta().get("batch_id", -1) >= batch_id:
         return previous, state.read()
-    old = state.read()
-    previous = old.join(batch_keys, key, "left_semi")
-    if last >= batch_id:
-        return previous, old
     touched = best_record(previous.unionByName(batch), [key], order)
-    new_state = state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key],
-                             target=old)
-    return previous, new_state
+    return previous, state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key],
+                                  target=old)
 
 
 def refresh_groups(
