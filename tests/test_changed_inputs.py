@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from welldeck.operators.storage import TableStore
-from welldeck.plans import ledger, production
+from welldeck.plans import finance, ledger, production, wells
 from welldeck.sources.feeds import SCHEMAS, Feeds
 from welldeck.streaming import jobs
 
@@ -64,3 +64,30 @@ def test_statement_is_redone_when_the_layout_changes(spark, data_dir, tmp_path):
         kept = ledger.incremental_statement_refresh(spark, str(tmp_path))
         full = ledger.statement_frame(spark, str(tmp_path)).select(*ledger.STATEMENT_COLUMNS)
         assert kept.count() > 0 and kept.exceptAll(full).isEmpty() and full.exceptAll(kept).isEmpty()
+
+
+def test_event_details_come_from_the_kind_of_record(spark, tmp_path):
+    outage = ("r1", "u1", "Unplanned", "Pump", None, None, dt.date(2024, 3, 2), dt.date(2024, 3, 3), 5.0, None,
+              dt.datetime(2024, 3, 5, tzinfo=UTC), None)
+    land(spark, tmp_path, "unit_allocations", [allocation("r1", 1, 10.0, 5)])
+    land(spark, tmp_path, "unit_downtimes", [outage])
+    got = {(r["feed_type"], r["gas_mcf"], r["code_1"])
+           for r in production.unit_event_details(spark, str(tmp_path)).collect()}
+    assert got == {("allocation", 0.0, None), ("downtime", None, "Pump")}
+
+
+def test_budget_classes_and_statuses_by_source(spark, tmp_path):
+    def budget(afe, code, day, done=None, closed=None):
+        return (afe, None, "101", code, None, done, closed, dt.datetime(2024, 3, day, tzinfo=UTC))
+
+    day = dt.date(2024, 3, 1)
+    land(spark, tmp_path, "afe_budgets", [budget("a", "PA", 1), budget("a", " cap_wo", 2, day, day), budget("b", None, 1, None, day)])
+    got = {r["afe_id"]: (r["project_category"], r["financial_impact"], r["capital_intensity"], r["project_status"])
+           for r in finance.project_budgets(spark, str(tmp_path)).collect()}
+    assert got == {"a": ("Capital Workover", "CAPITAL", "Medium Capital", "Completed"),
+                   "b": ("Other", "OTHER", "Unknown", "Closed")}
+    row = list(unit("100001"))
+    row[8] = "Producing"
+    land(spark, tmp_path, "well_sources", [tuple(row)])
+    statuses = wells.statuses_by_source(spark, str(tmp_path)).first()
+    assert statuses["production"] is not None and statuses["drilling"] is None

@@ -20,8 +20,8 @@ from welldeck.operators.dedup import best_record
 def pivot_attributes(eav: DataFrame, entity: str, name: str, value: str, stamp: str,
                      names: Sequence[str]) -> DataFrame:
     """Name/value rows to one column per listed name, keeping the newest value
-    of each (entity, name)."""
-    latest = best_record(eav.where(F.col(name).isin(*names)), [entity, name], [F.col(stamp).desc()])
+    of each (entity, name); the lowest of several equally new ones."""
+    latest = best_record(eav.where(F.col(name).isin(*names)), [entity, name], [F.col(stamp).desc(), F.col(value).asc()])
     return latest.groupBy(entity).agg(*[
         F.max(F.when(F.col(name) == n, F.col(value))).alias(n) for n in names
     ])

@@ -322,6 +322,40 @@ def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Budget type codes: project category, financial impact and capital intensity.
+BUDGET_TYPES = {
+    "EXP_WO": ("Expense Workover", "EXPENSE", "Low Capital"),
+    "CAP_WO": ("Capital Workover", "CAPITAL", "Medium Capital"),
+    "CAP_FAC": ("Capital Facility", "CAPITAL", "Medium Capital"),
+    "CAP_DRL_CPL_FAC": ("Drilling, Completion & Facilities", "CAPITAL", "High Capital"),
+    "CAP_DRL_CPL_FAC_PRD": ("Drilling, Completion, Facilities & Production", "CAPITAL", "High Capital"),
+    "PA": ("Plug & Abandonment", "ABANDONMENT", "Minimal Capital"),
+    "CAP_MID": ("Midstream Capital", "CAPITAL", "Medium Capital"),
+    "REG_ENV": ("Regulatory & Environmental", "REGULATORY", "Minimal Capital"),
+}
+OTHER_BUDGET = ("Other", "OTHER", "Unknown")
+
+
+def project_budgets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest version of each project budget with its category, financial impact,
+    capital intensity and status. Codes match in any case; unknown and missing ones
+    are 'Other'. A completion date outranks a close date in the status."""
+    newest = best_record(Feeds(spark, source_dir).afe_budgets, ["afe_id"], [
+        F.col("synced_at").desc(), F.col("approved_amount").desc_nulls_last(), F.col("afe_type_code").asc_nulls_last()])
+    code = F.upper(F.trim("afe_type_code"))
+
+    def label(i: int, name: str) -> Column:
+        labels = F.create_map(*[F.lit(x) for key, row in BUDGET_TYPES.items() for x in (key, row[i])])
+        return F.coalesce(labels[code], F.lit(OTHER_BUDGET[i])).alias(name)
+
+    return newest.select(
+        "afe_id", "job_id", "company_id", code.alias("afe_type_code"), "approved_amount",
+        label(0, "project_category"), label(1, "financial_impact"), label(2, "capital_intensity"),
+        F.when(F.col("completion_date").isNotNull(), "Completed").when(F.col("close_date").isNotNull(), "Closed")
+        .otherwise("Active").alias("project_status"),
+    )
+
+
 def party_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per party named anywhere in the feeds, with the roles it plays: owner,
     vendor or purchaser on ledger lines, owner on receivables, owner in decks."""

@@ -18,7 +18,7 @@ from welldeck.functions.identifiers import api_10, surrogate_key
 from welldeck.functions.units import M3_PER_BBL, M3_PER_MCF, boe
 from welldeck.operators.checks import detect_anomalies, report_warning
 from welldeck.operators.dedup import best_record, is_true, latest_live
-from welldeck.operators.joins import spread_null_key
+from welldeck.operators.joins import join_by_type, spread_null_key
 from welldeck.operators.reshape import dense_calendar, unpivot_metrics
 from welldeck.operators.storage import cut_lineage, publish, table
 from welldeck.plans import wells
@@ -652,6 +652,20 @@ def incremental_merge_by_feed(spark: SparkSession, source_dir: str) -> DataFrame
                   F.date_format("event_date", "yyyy-MM"))
     return store.read().select("feed_type", "record_id", "unit_id", "event_date", "synced_at", "oil_bbl", "hours")
 
+
+def unit_event_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit event log with the details of the record behind each event: volumes of
+    an allocation, codes and last day of a downtime entry."""
+    f = Feeds(spark, source_dir)
+    volumes = current_allocation_records(f.unit_allocations).select(
+        F.col("id_rec").alias("id"), (F.col("vol_gas_m3") / F.lit(M3_PER_MCF)).alias("gas_mcf"),
+        (F.col("vol_water_m3") / F.lit(M3_PER_BBL)).alias("water_bbl"))
+    outages = current_downtimes(f.unit_downtimes).select(
+        F.col("id_rec").alias("id"), "downtime_type", "code_1", "code_2", "code_3", "last_day")
+    return join_by_type(incremental_merge_by_feed(spark, source_dir), "feed_type", "record_id",
+                        {"allocation": volumes, "downtime": outages})
+
+
 PRODUCTION_DAILY_SQL = STAGED_ALLOCATIONS_SQL + """
 , wcur AS (
   SELECT * FROM (

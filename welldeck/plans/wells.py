@@ -36,6 +36,7 @@ from welldeck.functions.normalize import (
     normalize_well_status,
 )
 from welldeck.operators.dedup import best_record, is_true, latest_live
+from welldeck.operators.reshape import pivot_attributes
 from welldeck.operators.storage import publish
 from welldeck.sources.feeds import Feeds
 
@@ -694,6 +695,17 @@ def classify_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
 LATERAL_CLASS_LIMITS = (5000.0, 10000.0)
 
 
+SOURCE_SYSTEMS = ["production", "drilling", "accounting", "forecast", "third_party"]
+
+
+def statuses_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per EID with the newest well status that each source system reports,
+    side by side; null where a system reports none."""
+    reported = staged_records(Feeds(spark, source_dir).well_sources).where(
+        F.col("eid").isNotNull() & F.col("well_status").isNotNull())
+    return pivot_attributes(reported, "eid", "source_system", "well_status", "updated_at", SOURCE_SYSTEMS)
+
+
 def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalogue row per master well: lateral length and class (short below
     5,000 ft, standard to 10,000 ft, extended above), product group from the

@@ -127,6 +127,10 @@ SCHEMAS: dict[str, StructType] = {
         ("treated_on", DateType()), ("stages", IntegerType()), ("proppant_lb", DoubleType()), ("clean_fluid_bbl", DoubleType()),
         ("treated_length_ft", DoubleType()), ("synced_at", TimestampType()),
     ),
+    "afe_budgets": _schema(
+        ("afe_id", S), ("job_id", S), ("company_id", S), ("afe_type_code", S), ("approved_amount", DecimalType(18, 2)),
+        ("completion_date", D), ("close_date", D), ("synced_at", TS),
+    ),
     "county_basins": _schema(
         ("county_id", StringType()), ("state", StringType()), ("county", StringType()), ("basin", StringType()),
     ),
