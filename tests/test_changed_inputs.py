@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from welldeck.operators.storage import TableStore
-from welldeck.plans import finance, ledger, production, wells
+from welldeck.plans import finance, forecasts, ledger, production, wells
 from welldeck.sources.feeds import SCHEMAS, Feeds
 from welldeck.streaming import jobs
 
@@ -91,3 +91,23 @@ def test_budget_classes_and_statuses_by_source(spark, tmp_path):
     land(spark, tmp_path, "well_sources", [tuple(row)])
     statuses = wells.statuses_by_source(spark, str(tmp_path)).first()
     assert statuses["production"] is not None and statuses["drilling"] is None
+
+
+def forecast(output, well, phase, eur, synced):
+    stamp = dt.datetime(2024, 3, synced)
+    values = {"forecast_output_id": output, "well_id": well, "forecast_id": f"f-{output}", "forecast_type": "rate",
+              "product_phase": phase, "forecasted_at": stamp, "best_forecast_params": f'{{"EUR": {eur}}}',
+              "synced_at": stamp.replace(tzinfo=UTC)}
+    return tuple(values.get(c) for c in SCHEMAS["forecast_outputs"].names)
+
+
+def test_forecast_register_keeps_the_first_and_updates_the_current(spark, tmp_path):
+    rows = [forecast("o1", "w1", "oil", 100, 1), forecast("o2", "w1", " OIL", 110, 2)]
+    wanted = [{("w1", "oil"): (100, 110)},
+              {("w1", "oil"): (100, 90), ("w2", "gas"): (7, 7)},
+              {("w1", "oil"): (100, 90), ("w2", "gas"): (7, 7)}]
+    for want, new in zip(wanted, [rows, [forecast("o3", "w1", "oil", 90, 3), forecast("o4", "w2", "gas", 7, 4)], []]):
+        rows = rows if new is rows else rows + new
+        land(spark, tmp_path, "forecast_outputs", rows)
+        found = forecasts.forecast_register(spark, str(tmp_path)).collect()
+        assert {(r["well_id"], r["phase"]): (r["first_eur"], r["current_eur"]) for r in found} == want

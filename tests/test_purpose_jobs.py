@@ -99,6 +99,20 @@ def test_basins_come_from_the_county(spark, sf):
     assert found <= basins | {"Other"} and len(found) > 1
 
 
+def test_catalogue_depth_is_the_deepest_report_of_the_well(spark, sf):
+    f = Feeds(spark, sf)
+    deepest = {}
+    for r in f.drill_reports.select("well_id", "depth_end_ft").collect():
+        deepest[r[0]] = max(r[1], deepest.get(r[0], 0))
+    want = {}
+    for r in wells.staged_records(f.well_sources).where("source_system = 'drilling' AND eid IS NOT NULL").collect():
+        if r["record_id"] in deepest:
+            want[r["eid"]] = max(deepest[r["record_id"]], want.get(r["eid"], 0))
+    rows = wells.well_catalog(spark, sf).collect()
+    assert len(rows) == len({r["eid"] for r in rows})
+    assert {r["eid"]: r["total_depth_ft"] for r in rows if r["total_depth_ft"] is not None} == want != {}
+
+
 def test_stand_in_dates_are_resolved(spark, sf):
     rows = wells.standardize_dates(spark, sf)
     assert rows.count() == Feeds(spark, sf).well_sources.count()

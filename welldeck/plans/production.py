@@ -620,6 +620,40 @@ def production_targets(spark: SparkSession, source_dir: str) -> DataFrame:
                     (F.col("budget_boe_per_day") / 24).alias("budget_boe_per_hour"))
 
 
+def targets_in_use(raw: DataFrame) -> DataFrame:
+    """Per unit and day, the daily rates (bbl, mcf) of the target that actual volumes
+    are measured against. Of several such records the last synced counts."""
+    cur = latest_live(raw, ["id_rec"], "synced_at", deleted=F.col("is_deleted")).where(is_true(F.col("is_used_for_difference")))
+    rates = F.struct((F.col("rate_oil_m3_per_day") / M3_PER_BBL).alias("forecast_oil"),
+                     (F.col("rate_gas_m3_per_day") / M3_PER_MCF).alias("forecast_gas"))
+    return cur.groupBy(F.col("id_rec_unit").alias("unit_id"), F.col("target_date").alias("allocation_date")).agg(
+        F.max_by(rates, F.struct("synced_at", "id_rec")).alias("rates")).select("unit_id", "allocation_date", "rates.*")
+
+
+def forecast_vs_actual_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual oil and gas of each well and month beside the target rates in use.
+
+    Only unit-days that have both an allocation and a target count (``unit_days``).
+    A day whose target lacks a phase's rate is left out of both sums of that phase;
+    a missing actual volume counts as none. The variance is in percent of the
+    forecast, null when that is zero."""
+    f = Feeds(spark, source_dir)
+    daily = daily_production(stage_allocations(f.unit_allocations), unit_key_lookup(f.well_sources)).where("eid IS NOT NULL")
+    both = daily.join(targets_in_use(f.production_targets), ["unit_id", "allocation_date"])
+    sums = [F.count(F.lit(1)).alias("unit_days")]
+    columns = ["eid", "month", "unit_days"]
+    for phase, volume in (("oil", "oil_bbl"), ("gas", "gas_mcf")):
+        rate = F.col(f"forecast_{phase}")
+        covered = F.when(rate.isNotNull(), F.coalesce(volume, F.lit(0.0)))
+        sums += [F.coalesce(F.sum(covered), F.lit(0.0)).alias(f"actual_{volume}"),
+                 F.coalesce(F.sum(rate), F.lit(0.0)).alias(f"forecast_{volume}")]
+        actual, forecast = F.col(f"actual_{volume}"), F.col(f"forecast_{volume}")
+        columns += [actual, forecast, F.when(forecast != 0, (actual - forecast) / forecast * 100).alias(f"{phase}_variance_pct")]
+    monthly = both.groupBy("eid", month_start(F.col("allocation_date")).alias("month")).agg(*sums).select(*columns)
+    return table(spark, source_dir, "fct_forecast_vs_actual_monthly").write_partitions(
+        monthly, F.date_format("month", "yyyy-MM"), cluster_by=["eid"])
+
+
 def production_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly production per well as (category, metric, value) rows, nulls dropped."""
     f = Feeds(spark, source_dir)
@@ -702,6 +736,31 @@ SELECT unit_id, allocation_date, eid, eid IS NOT NULL AS eid_resolved, oil_bbl,
 FROM daily
 """
 
+
+FORECAST_VS_ACTUAL_MONTHLY_SQL = PRODUCTION_DAILY_SQL + """
+, tcur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_rec ORDER BY synced_at DESC, coalesce(is_deleted, false) DESC) AS rn
+    FROM production_targets
+  ) WHERE rn = 1 AND NOT coalesce(is_deleted, false) AND is_used_for_difference
+), targets AS (
+  SELECT id_rec_unit AS unit_id, target_date AS allocation_date, rate_oil_m3_per_day / 0.158987294928 AS f_oil,
+         rate_gas_m3_per_day / 28.316846592 AS f_gas
+  FROM tcur QUALIFY row_number() OVER (PARTITION BY id_rec_unit, target_date ORDER BY synced_at DESC, id_rec DESC) = 1
+), s AS (
+  SELECT eid, CAST(date_trunc('month', allocation_date) AS DATE) AS month, count(*) AS unit_days,
+         coalesce(sum(coalesce(oil_bbl, 0)) FILTER (WHERE f_oil IS NOT NULL), 0) AS a_oil, coalesce(sum(f_oil), 0) AS f_oil,
+         coalesce(sum(coalesce(gas_mcf, 0)) FILTER (WHERE f_gas IS NOT NULL), 0) AS a_gas, coalesce(sum(f_gas), 0) AS f_gas
+  FROM daily JOIN targets USING (unit_id, allocation_date) WHERE eid IS NOT NULL GROUP BY 1, 2
+)
+SELECT eid, month, unit_days, a_oil AS actual_oil_bbl, f_oil AS forecast_oil_bbl,
+       CASE WHEN f_oil <> 0 THEN (a_oil - f_oil) / f_oil * 100 END AS oil_variance_pct,
+       a_gas AS actual_gas_mcf, f_gas AS forecast_gas_mcf,
+       CASE WHEN f_gas <> 0 THEN (a_gas - f_gas) / f_gas * 100 END AS gas_variance_pct
+FROM s
+"""
+
+
 def _ledger_version_order_sql() -> str:
     from welldeck.plans.ledger import version_order_sql
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from welldeck.functions.dates import ntz_as_utc
 from welldeck.functions.identifiers import api_10
-from welldeck.operators.storage import publish
+from welldeck.operators.storage import publish, table
 from welldeck.sources.feeds import LOAD_STAMP, Feeds
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -84,13 +84,13 @@ def quarantine(violations: DataFrame) -> DataFrame:
 
 def validate_allocations_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine failing raw allocation rows with their reasons and pass the
-    clean rows on to a staged input table (one scan, two writes)."""
+    clean rows on. Rows are checked once and stored in one table, whose ``clean``
+    and ``quarantined`` partitions later jobs read by themselves."""
     f = Feeds(spark, source_dir)
     checked = allocation_violations(f.unit_allocations, f.well_sources)
-    q = publish(spark, source_dir, "quarantine_unit_allocations", quarantine(checked),
-                cluster_by=["id_rec"])
-    publish(spark, source_dir, "clean_unit_allocations",
-            checked.where(F.size("reasons") == 0).drop("reasons"), cluster_by=["id_rec_unit"])
+    store = table(spark, source_dir, "checked_unit_allocations")
+    store.write_partitions(checked, F.when(F.size("reasons") > 0, "quarantined").otherwise("clean"), cluster_by=["id_rec_unit"])
+    q = quarantine(store.read_partitions(["quarantined"]))
     log = logging.getLogger("welldeck.checks")
     for r in reason_counts(q).collect():
         log.warning("validate_allocations_feed: %s failing rows for %s", r["failing_rows"], r["reason"])

@@ -707,8 +707,9 @@ def statuses_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Catalogue row per master well: lateral length and class (short below
-    5,000 ft, standard to 10,000 ft, extended above), product group from the
+    """Catalogue row per master well: total depth (the deepest that its drilling
+    reports reach), lateral length and class (short below 5,000 ft, standard to
+    10,000 ft, extended above), product group from the
     forecast phases on record, and a ``County, ST`` location label."""
     f = Feeds(spark, source_dir)
     staged = staged_records(f.well_sources)
@@ -720,8 +721,11 @@ def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
                        F.col("cc")["record_id"].alias("forecast_well_id"))
     phases = f.forecast_outputs.groupBy("well_id").agg(
         F.collect_set(F.lower(F.trim("product_phase"))).alias("phases"))
+    drilled = staged.where((F.col("source_system") == "drilling") & F.col("eid").isNotNull()).select("eid", F.col("record_id").alias("well_id"))
+    depths = f.drill_reports.groupBy("well_id").agg(F.max("depth_end_ft").alias("depth")).join(drilled, "well_id").groupBy("eid").agg(
+        F.max("depth").alias("total_depth_ft"))
     lo, hi = LATERAL_CLASS_LIMITS
-    j = base.join(golden, "eid").join(phases, base["forecast_well_id"] == phases["well_id"], "left")
+    j = base.join(golden, "eid").join(phases, base["forecast_well_id"] == phases["well_id"], "left").join(depths, "eid", "left")
     group = (
         F.when(F.array_contains("phases", "oil") & F.array_contains("phases", "gas"), F.lit("OIL_AND_GAS"))
         .when(F.array_contains("phases", "oil"), F.lit("OIL"))
@@ -729,7 +733,7 @@ def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
         .otherwise(F.lit("UNKNOWN"))
     )
     return j.select(
-        "eid", "well_name", "api_10", "state", "county", "lateral_length_ft",
+        "eid", "well_name", "api_10", "state", "county", "total_depth_ft", "lateral_length_ft",
         F.when(F.col("lateral_length_ft").isNull(), F.lit("Unknown"))
         .when(F.col("lateral_length_ft") < lo, F.lit("Short"))
         .when(F.col("lateral_length_ft") <= hi, F.lit("Standard"))
