@@ -224,18 +224,21 @@ def spine_columns(wide: DataFrame) -> DataFrame:
     )
 
 
-def golden_columns(wide: DataFrame) -> DataFrame:
+def _golden_fields() -> dict[str, Column]:
     p = FIELD_PRIORITY
-    return wide.select(
-        "eid",
-        _first_value("api_10", p["api_10"]).alias("api_10"),
-        _first_value("well_name_trimmed", p["well_name"]).alias("well_name"),
-        _first_value("surface_latitude", p["surface_latitude"]).alias("surface_latitude"),
-        _first_value("surface_longitude", p["surface_longitude"]).alias("surface_longitude"),
-        _first_production_date().alias("first_production_date"),
-        _first_value("is_operated", p["is_operated"]).alias("is_operated"),
-        _first_value("state", p["state"]).alias("state"),
-    )
+    return {
+        "api_10": _first_value("api_10", p["api_10"]),
+        "well_name": _first_value("well_name_trimmed", p["well_name"]),
+        "surface_latitude": _first_value("surface_latitude", p["surface_latitude"]),
+        "surface_longitude": _first_value("surface_longitude", p["surface_longitude"]),
+        "first_production_date": _first_production_date(),
+        "is_operated": _first_value("is_operated", p["is_operated"]),
+        "state": _first_value("state", p["state"]),
+    }
+
+
+def golden_columns(wide: DataFrame) -> DataFrame:
+    return wide.select("eid", *[value.alias(name) for name, value in _golden_fields().items()])
 
 
 def lineage_columns(wide: DataFrame) -> DataFrame:
@@ -250,7 +253,7 @@ def lineage_columns(wide: DataFrame) -> DataFrame:
     )
 
 
-def conflict_flags(wide: DataFrame) -> DataFrame:
+def _conflicts() -> list[Column]:
     """Forecast vs accounting, compared only where both have a value."""
     cc, oda = F.col("cc"), F.col("oda")
 
@@ -260,16 +263,11 @@ def conflict_flags(wide: DataFrame) -> DataFrame:
     name = differs(F.upper(F.trim(cc["well_name"])), F.upper(F.trim(oda["well_name"])))
     api = differs(cc["api_10"], oda["api_10"])
     operated = differs(cc["is_operated"], oda["is_operated"])
-    return wide.select(
-        "eid",
-        name.alias("name_conflict"),
-        api.alias("api_conflict"),
-        operated.alias("operated_conflict"),
-    )
+    return [name.alias("name_conflict"), api.alias("api_conflict"), operated.alias("operated_conflict")]
 
 
 def source_conflict_queue(wide: DataFrame) -> DataFrame:
-    flags = conflict_flags(wide)
+    flags = wide.select("eid", *_conflicts())
     labels = F.concat_ws(
         "; ",
         F.when(F.col("api_conflict"), F.lit("API mismatch")),
@@ -326,20 +324,15 @@ def completeness(wide: DataFrame) -> DataFrame:
 def quality_summary(wide: DataFrame) -> DataFrame:
     """One row of source coverage, conflict counts and fill rates; a single
     aggregation over the per-well frame, no cross joins."""
-    flags = conflict_flags(wide)
-    golden = golden_columns(wide)
-    joined = (
-        wide.select("eid", *[f"in_{s}" for s in KEYED_SYSTEMS])
-        .join(flags, "eid")
-        .join(golden, "eid")
-    )
+    golden = [value.alias(name) for name, value in _golden_fields().items()]
+    per_well = wide.select(*[f"in_{s}" for s in KEYED_SYSTEMS], *_conflicts(), *golden)
     any_conflict = F.col("name_conflict") | F.col("api_conflict") | F.col("operated_conflict")
     total = F.count(F.lit(1))
 
     def pct(filled: Column, scale: int) -> Column:
         return F.round(F.count_if(filled) / total * 100, scale).cast("double")
 
-    return joined.agg(
+    return per_well.agg(
         total.alias("total_wells"),
         *[F.count_if(F.col(f"in_{s}")).alias(f"wells_in_{s}") for s in KEYED_SYSTEMS],
         F.count_if(F.col("name_conflict")).alias("name_conflicts"),
@@ -372,10 +365,9 @@ def classify(wide: DataFrame, basins: DataFrame) -> DataFrame:
     """Basin, well type, effective operatorship, activity status, revenue flag.
     ``basins(state, county, basin)`` names the basin of each county; a well in any
     other county, or in none, is in basin ``Other``."""
-    golden = golden_columns(wide)
-    frame = wide.join(golden.select("eid", F.col("state").alias("g_state"),
-                                    F.col("well_name").alias("g_name"),
-                                    F.col("is_operated").alias("g_operated")), "eid")
+    golden = _golden_fields()
+    frame = wide.select("*", golden["state"].alias("g_state"), golden["well_name"].alias("g_name"),
+                        golden["is_operated"].alias("g_operated"))
     county = _first_value("county", FIELD_PRIORITY["state"])
     lookup = basins.groupBy(F.upper(F.trim("state")).alias("b_state"), _county_key(F.col("county")).alias("b_county")).agg(
         F.min("basin").alias("b_basin"))
@@ -714,18 +706,18 @@ def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     staged = staged_records(f.well_sources)
     wide = well_wide(staged)
-    golden = golden_columns(wide)
     lateral = _first_value("lateral_length_ft", ["drilling", "production", "forecast", "third_party", "accounting"])
     county = _first_value("county", FIELD_PRIORITY["state"])
-    base = wide.select("eid", lateral.alias("lateral_length_ft"), county.alias("county"),
-                       F.col("cc")["record_id"].alias("forecast_well_id"))
+    golden = _golden_fields()
+    base = wide.select("eid", *[golden[c].alias(c) for c in ("well_name", "api_10", "state")], lateral.alias("lateral_length_ft"),
+                       county.alias("county"), F.col("cc")["record_id"].alias("forecast_well_id"))
     phases = f.forecast_outputs.groupBy("well_id").agg(
         F.collect_set(F.lower(F.trim("product_phase"))).alias("phases"))
     drilled = staged.where((F.col("source_system") == "drilling") & F.col("eid").isNotNull()).select("eid", F.col("record_id").alias("well_id"))
     depths = f.drill_reports.groupBy("well_id").agg(F.max("depth_end_ft").alias("depth")).join(drilled, "well_id").groupBy("eid").agg(
         F.max("depth").alias("total_depth_ft"))
     lo, hi = LATERAL_CLASS_LIMITS
-    j = base.join(golden, "eid").join(phases, base["forecast_well_id"] == phases["well_id"], "left").join(depths, "eid", "left")
+    j = base.join(phases, base["forecast_well_id"] == phases["well_id"], "left").join(depths, "eid", "left")
     group = (
         F.when(F.array_contains("phases", "oil") & F.array_contains("phases", "gas"), F.lit("OIL_AND_GAS"))
         .when(F.array_contains("phases", "oil"), F.lit("OIL"))
