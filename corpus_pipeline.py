@@ -19,15 +19,11 @@ from welldeck.llm.exact_dedup import drop_copies
 from welldeck.llm.merge_encoding import encode_texts, encoding_digests, model_path
 from welldeck.llm.simhash import near_copy_groups
 from welldeck.llm.toxicity import document_toxicity_model, toxic_passages
-from welldeck.operators.storage import checkpoint_dir
+from welldeck.operators.storage import checkpoint_dir, numbered_rows
 
 ROW = "__stored_row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = document_toxicity_model(docs, spark, sf_dir)
@@ -42,14 +38,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the first in the table."""
-    rows = _numbered(docs)
+    rows = numbered_rows(docs, ROW)
     first = near_copy_groups(rows, id_col=ROW).where(F.col(ROW) == F.col("component_id")).select(ROW)
     return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
-    rows = _numbered(docs)
+    rows = numbered_rows(docs, ROW)
     judged = judge_documents(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
     return rows.join(judged.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
 

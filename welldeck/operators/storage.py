@@ -283,6 +283,20 @@ def publish(
     )
 
 
+def numbered_rows(stored: DataFrame, name: str) -> DataFrame:
+    """``stored``, a table just read from files, with the number ``name`` of each row.
+
+    It comes from the place of the file among the sorted paths and of the row in the
+    file. So it is the same in every scan, however the files are split into partitions.
+    """
+    spark = stored.sparkSession
+    paths = sorted(r[0] for r in stored.select("_metadata.file_path").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "__file long, __path string")
+    placed = stored.select("*", F.col("_metadata.file_path").alias("__path"), F.col("_metadata.row_index").alias("__index"))
+    return placed.join(F.broadcast(files), "__path").select(
+        *(placed[c] for c in stored.columns), (F.shiftleft("__file", 40) + F.col("__index")).alias(name))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
