@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from welldeck.llm.repeated_passages import remove_repeats
+from welldeck.llm.repeated_passages import document_repeats, remove_repeats
 from welldeck.llm.simhash import near_copy_groups, near_links
 from welldeck.operators.graph import linked_components
 
@@ -65,3 +65,17 @@ def test_repeats_in_odd_documents(odd_docs, no_docs):
     sizes = {r.doc_id: len(r.kept) for r in cut.collect()}
     assert sizes[0] == 0 and sizes[4] == 22 and sizes[8] == 0 and sizes[11] == 0
     assert remove_repeats(no_docs).isEmpty()
+
+
+def test_repeats_stay_found_when_files_are_split_anew(spark, tmp_path):
+    shared = " ".join(f"s{i}" for i in range(200))
+    docs = [(i, f"{i} begins {'x' * i} {shared}" if i % 2 else " ".join(f"w{i}x{j}" for j in range(200))) for i in range(40)]
+    spark.createDataFrame(docs, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents.parquet")
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        cut = document_repeats(spark, str(tmp_path))
+        spark.conf.set("spark.sql.files.minPartitionNum", "8")
+        removed = {r.doc_id: r.n_removed for r in cut.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert all(removed[i] >= len(shared) if i % 2 else removed[i] == 0 for i in range(40))

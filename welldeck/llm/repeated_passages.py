@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.llm.text_batches import text_slices
-from welldeck.operators.storage import checkpoint_dir
+from welldeck.operators.storage import checkpoint_dir, numbered_rows
 
 LENGTH = 400
 ANCHOR = 64
@@ -226,17 +226,20 @@ def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool =
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
-                   keep_first: bool = True) -> DataFrame:
+                   keep_first: bool = True, row_col: str | None = None) -> DataFrame:
     """One row per row of ``docs``: its id, the text ``kept`` (UTF-8 bytes) and the
     ``spans`` removed (first byte, end).
 
     A byte goes if it lies in a string of ``length`` bytes that also starts earlier in
     the corpus (``keep_first``), or anywhere else; overlapping strings count. Nulls
-    count as empty, and matches never cross documents. ``docs`` is read twice and must
-    give the same rows in the same partitions, as stored tables do.
+    count as empty, and matches never cross documents. ``docs`` is read three times.
+    ``row_col`` numbers its rows in corpus order, the same in every read, as
+    ``numbered_rows`` does; without it the texts are stored first and numbered there.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+    rows = docs.select(*([F.col(row_col).alias("row")] if row_col else []), F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    if not row_col:
+        rows = numbered_rows(_store(rows, "texts"), "row")
     repeats = repeated_starts(rows.select("row", "text"), length=length, keep_first=keep_first).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("repeats"))
 
@@ -264,7 +267,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Removes from ``documents`` every byte of a 400-byte string that occurs more than once."""
-    cut = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"), keep_first=False)
+    docs = numbered_rows(spark.read.parquet(f"{sf_dir}/documents.parquet"), "__row")
+    cut = remove_repeats(docs, keep_first=False, row_col="__row")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return cut.select("doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
