@@ -101,3 +101,12 @@ def test_marginals_equal_a_sum_over_all_labelings():
                       for i, n in enumerate(nodes) if i)
         total += p * np.array([1, *(x == 1 for x in labels[1:])])
     assert np.allclose(model.content_probabilities(nodes)[1:], total[1:] / total[0])
+
+
+def test_every_training_round_covers_all_text(spark):
+    """So the scores don't depend on how many blocks the text is cut into."""
+    draw = random.Random(8)
+    words = [[f"{kind}{i}" for i in range(20)] for kind in "abc"]  # made-up words of three sources
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words[i % 3], k=50))) for i in range(120)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in lsm.score_texts(docs.repartition(n, "doc_id"), F.lit(True)).collect()} for n in (1, 12))
+    assert all(math.isclose(one[i], many[i], rel_tol=1e-6) for i in range(120))

@@ -7,8 +7,8 @@ that training sends around have a fixed size, while word counts cover the whole
 vocabulary and stay distributed.
 
 Each round, every partition adds up its expected state transitions and emissions by
-the scaled forward-backward recursion, and Spark sums them up. The first rounds run
-on a few blocks of text to tell the states apart, the last over all training text.
+the scaled forward-backward recursion, and Spark sums them up. Every round covers all
+training text.
 The scaled forward recursion then gives the exact probability of a whole text.
 """
 
@@ -35,8 +35,7 @@ STATES = 6
 #: Word classes; the end mark has one of its own behind them.
 CLASSES = 8192
 BLOCK_BYTES = 4 << 20
-#: Blocks that the first rounds may use.
-FIRST_BLOCKS, FIRST_ROUNDS = 4, 10
+ROUNDS = 11
 #: Weight, in tokens, of the corpus-wide shares of classes in each state's own.
 PRIOR_TOKENS = 500.0
 
@@ -145,13 +144,13 @@ def _sequences(row: dict, only_training: bool) -> Sequences:
     return Sequences(np.insert(classes, np.cumsum(lengths), CLASSES), lengths + 1)
 
 
-def train_states(blocks: DataFrame, share: np.ndarray, *, states: int = STATES, passes: int = 1) -> LatentStates:
+def train_states(blocks: DataFrame, share: np.ndarray, *, states: int = STATES, rounds: int = ROUNDS) -> LatentStates:
     """Baum-Welch over the training texts of ``blocks``; ``share``: of each class in the corpus."""
     noise = np.random.default_rng(0)
     emit = share[:, None] * noise.uniform(0.5, 1.5, (CLASSES + 1, states))
     model = LatentStates(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(0))
 
-    def one_pass(some: DataFrame, model: LatentStates) -> LatentStates:
+    def one_round(model: LatentStates) -> LatentStates:
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((1 + states + CLASSES + 1, states))  # first states, transitions, emissions
             for batch in batches:
@@ -163,7 +162,7 @@ def train_states(blocks: DataFrame, share: np.ndarray, *, states: int = STATES,
                                              names=["row", *(f"s{k}" for k in range(states))])
 
         columns = [f"s{k}" for k in range(states)]
-        summed = some.select("train", "lengths", "codes", "classes").mapInArrow(
+        summed = blocks.select("train", "lengths", "codes", "classes").mapInArrow(
             expect, "row long, " + ", ".join(f"{c} double" for c in columns)).groupBy("row").agg(
             *(F.sum(c).alias(c) for c in columns)).toPandas()  # its size is fixed by CLASSES and states
         total = np.zeros((1 + states + CLASSES + 1, states))
@@ -171,11 +170,8 @@ def train_states(blocks: DataFrame, share: np.ndarray, *, states: int = STATES,
         first, moves, emissions = total[0] + 1, total[1:1 + states] + 1, total[1 + states:] + PRIOR_TOKENS * share[:, None]
         return LatentStates(first / first.sum(), moves / moves.sum(1, keepdims=True), emissions / emissions.sum(0))
 
-    few = [r[0] for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(FIRST_BLOCKS).collect()]
-    for _ in range(FIRST_ROUNDS):
-        model = one_pass(blocks.where(F.col("block").isin(few)), model)
-    for _ in range(passes):
-        model = one_pass(blocks, model)
+    for _ in range(rounds):
+        model = one_round(model)
     return model
 
 
