@@ -53,32 +53,25 @@ def _is_delete(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Change feed
 # ---------------------------------------------------------------------------
-# Tie-breaks after the stamp, the delete flag and the two values; they only make
-# the pick deterministic between versions that share all of those.
+# What decides between versions of a line with the same stamp: the greatest value wins,
+# column by column, and a null comes last.
 VERSION_TIE_BREAKS = [
-    ("is_posted", "desc"), ("journal_date", "desc"), ("accrual_date", "desc"), ("cash_date", "desc"),
-    ("company_id", "asc"), ("main_account", "asc"), ("sub_account", "asc"), ("well_id", "asc"),
-    ("voucher_id", "asc"), ("location_well_id", "asc"), ("entity_company_id", "asc"),
-    ("entity_owner_id", "asc"), ("entity_purchaser_id", "asc"), ("entity_vendor_id", "asc"),
-    ("gross_volume", "desc"), ("net_volume", "desc"), ("source_module", "asc"), ("description", "asc"),
+    "gross_value", "net_value", "is_posted", "journal_date", "accrual_date", "cash_date", "company_id", "main_account",
+    "sub_account", "voucher_id", "well_id", "location_well_id", "entity_company_id", "entity_owner_id",
+    "entity_purchaser_id", "entity_vendor_id", "description", "gross_volume", "net_volume", "source_module", "_operation_type",
 ]
 
 
 def version_order() -> list[Column]:
-    """Newest stamp first; on an equal stamp a delete wins, then the greatest
-    gross value, then the greatest net value, then ``VERSION_TIE_BREAKS``."""
-    ties = [F.col(c).desc_nulls_last() if d == "desc" else F.col(c).asc_nulls_last() for c, d in VERSION_TIE_BREAKS]
-    return [
-        F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
-        F.col("gross_value").desc(), F.col("net_value").desc(), *ties,
-    ]
+    """Newest stamp first; on an equal stamp a delete wins, then ``VERSION_TIE_BREAKS``."""
+    return [F.col(STAMP).desc(), _is_delete(F.col("_operation_type")).desc(),
+            *[F.col(c).desc_nulls_last() for c in VERSION_TIE_BREAKS]]
 
 
 def version_order_sql() -> str:
     """The same order as an SQL ``ORDER BY`` list (for the reference SQL)."""
-    ties = ", ".join(f"{c} {d.upper()} NULLS LAST" for c, d in VERSION_TIE_BREAKS)
-    return (f"{STAMP} DESC, CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC, "
-            f"gross_value DESC, net_value DESC, {ties}")
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_TIE_BREAKS)
+    return f"{STAMP} DESC, CASE WHEN lower(_operation_type) = 'd' THEN 1 ELSE 0 END DESC, {ties}"
 
 
 def pick_versions(feed: DataFrame) -> DataFrame:

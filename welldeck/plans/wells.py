@@ -52,7 +52,8 @@ FIELD_PRIORITY = {
     "surface_latitude": ["drilling", "production", "forecast", "third_party"],
     "surface_longitude": ["drilling", "production", "forecast", "third_party"],
     "is_operated": ["production", "drilling", "forecast", "accounting"],
-    "state": ["production", "drilling", "accounting", "forecast", "third_party"],
+    "state": ["accounting", "forecast", "drilling", "production", "third_party"],
+    "county": ["production", "drilling", "accounting", "forecast", "third_party"],
     "well_status": ["production", "accounting", "third_party", "forecast"],
 }
 FIRST_PRODUCTION_SOURCES = ["production", "drilling", "third_party"]
@@ -368,7 +369,7 @@ def classify(wide: DataFrame, basins: DataFrame) -> DataFrame:
     golden = _golden_fields()
     frame = wide.select("*", golden["state"].alias("g_state"), golden["well_name"].alias("g_name"),
                         golden["is_operated"].alias("g_operated"))
-    county = _first_value("county", FIELD_PRIORITY["state"])
+    county = _first_value("county", FIELD_PRIORITY["county"])
     lookup = basins.groupBy(F.upper(F.trim("state")).alias("b_state"), _county_key(F.col("county")).alias("b_county")).agg(
         F.min("basin").alias("b_basin"))
     frame = frame.join(lookup, (F.col("g_state") == F.col("b_state")) & (_county_key(county) == F.col("b_county")), "left")
@@ -486,7 +487,7 @@ def golden_well_record(spark: SparkSession, source_dir: str) -> DataFrame:
     golden = golden_columns(well_wide(_staged(spark, source_dir)))
     stored = publish(spark, source_dir, "well_master", golden, cluster_by=["state", "eid"])
     return stored.select(
-        "eid", "api_10", "well_name", "surface_latitude", "surface_longitude",
+        "eid", "api_10", "well_name", "state", "surface_latitude", "surface_longitude",
         "first_production_date", "is_operated",
     )
 
@@ -707,7 +708,7 @@ def well_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     staged = staged_records(f.well_sources)
     wide = well_wide(staged)
     lateral = _first_value("lateral_length_ft", ["drilling", "production", "forecast", "third_party", "accounting"])
-    county = _first_value("county", FIELD_PRIORITY["state"])
+    county = _first_value("county", FIELD_PRIORITY["county"])
     golden = _golden_fields()
     base = wide.select("eid", *[golden[c].alias(c) for c in ("well_name", "api_10", "state")], lateral.alias("lateral_length_ft"),
                        county.alias("county"), F.col("cc")["record_id"].alias("forecast_well_id"))
@@ -830,15 +831,26 @@ WELL_SPINE_SQL = CURRENT_WELL_RECORDS_SQL + """
 SELECT eid, in_accounting, in_production, in_drilling, in_forecast, source_count, source_list, api_10 FROM spine
 """
 
-GOLDEN_WELL_RECORD_SQL = CURRENT_WELL_RECORDS_SQL + """
-SELECT eid,
+GOLDEN_WELL_RECORD_SQL = CURRENT_WELL_RECORDS_SQL.replace(
+    "trim(well_name) AS well_name,",
+    "trim(well_name) AS well_name, CASE upper(nullif(trim(state), '')) "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in US_STATES.items()) + " ELSE upper(nullif(trim(state), '')) END AS state,",
+) + """
+, states AS (
+  SELECT eid, max(state) FILTER (source_system = 'accounting') AS oda_state,
+         max(state) FILTER (source_system = 'forecast') AS cc_state,
+         max(state) FILTER (source_system = 'drilling') AS wv_state,
+         max(state) FILTER (source_system = 'production') AS pv_state
+  FROM chosen GROUP BY eid
+)
+SELECT eid, coalesce(oda_state, cc_state, wv_state, pv_state, env.state) AS state,
        coalesce(cc_api, oda_api, wv_api, pv_api, env_api) AS api_10,
        coalesce(pv_name, wv_name, oda_name, cc_name, env_name) AS well_name,
        coalesce(wv_lat, pv_lat, cc_lat, env_lat) AS surface_latitude,
        coalesce(wv_lon, pv_lon, cc_lon, env_lon) AS surface_longitude,
        least(pv_fpd, wv_fpd, env_fpd) AS first_production_date,
        coalesce(pv_op, wv_op, cc_op, oda_op) AS is_operated
-FROM wide
+FROM wide LEFT JOIN states USING (eid) LEFT JOIN env ON env.api_10 = wide.api_10
 """
 
 SOURCE_CONFLICTS_SQL = CURRENT_WELL_RECORDS_SQL + """
