@@ -343,20 +343,24 @@ def ledger_daily_balance_check(spark: SparkSession, source_dir: str) -> DataFram
     return report_warning("ledger_daily_balance_check", balance_check(_lines(spark, source_dir)))
 
 
+# The party keys of a line and the kind of party each names; the first one set counts.
+PARTY_KEYS = [("entity_company_id", "company"), ("entity_owner_id", "owner"),
+              ("entity_purchaser_id", "purchaser"), ("entity_vendor_id", "vendor")]
+
+
+def party_of_line() -> list[Column]:
+    """``party_type`` and ``party_id`` of a ledger line; null without a party."""
+    kind = F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(label)) for c, label in PARTY_KEYS])
+    return [kind.alias("party_type"), F.coalesce(*[F.col(c) for c, _ in PARTY_KEYS]).alias("party_id")]
+
+
 def ledger_party_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve the party of each line from four optional keys with coalesces on
     the line itself (no join back to the ledger)."""
     lines = _lines(spark, source_dir)
-    keys = [("entity_company_id", "company"), ("entity_owner_id", "owner"),
-            ("entity_purchaser_id", "purchaser"), ("entity_vendor_id", "vendor")]
-    party_type = F.lit(None).cast("string")
-    for col, label in reversed(keys):
-        party_type = F.when(F.col(col).isNotNull(), F.lit(label)).otherwise(party_type)
     return lines.select(
-        "id",
-        party_type.alias("party_type"),
-        F.coalesce(*[F.col(c) for c, _ in keys]).alias("party_id"),
-        sum(F.col(c).isNotNull().cast("int") for c, _ in keys).cast("int").alias("party_key_count"),
+        "id", *party_of_line(),
+        sum(F.col(c).isNotNull().cast("int") for c, _ in PARTY_KEYS).cast("int").alias("party_key_count"),
         account_code(F.col("main_account"), F.col("sub_account")).alias("account_code"),
         month_start(F.col("journal_date")).alias("journal_month"),
         month_start(F.col("accrual_date")).alias("accrual_month"),

@@ -53,7 +53,7 @@ FIELD_PRIORITY = {
     "surface_longitude": ["drilling", "production", "forecast", "third_party"],
     "is_operated": ["production", "drilling", "forecast", "accounting"],
     "state": ["accounting", "forecast", "drilling", "production", "third_party"],
-    "county": ["production", "drilling", "accounting", "forecast", "third_party"],
+    "county": ["accounting", "forecast", "drilling", "production", "third_party"],
     "well_status": ["production", "accounting", "third_party", "forecast"],
 }
 FIRST_PRODUCTION_SOURCES = ["production", "drilling", "third_party"]
