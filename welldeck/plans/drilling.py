@@ -185,6 +185,36 @@ def drilling_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def budgets_by_job(budgets: DataFrame, rep: DataFrame, costs: DataFrame) -> DataFrame:
+    """One row per approved budget with its job, and the job's approved total and cost to
+    date. The job's figures stand on each of its budgets, so they must not be summed over them."""
+    one = budgets.dropDuplicates(["afe_id"])
+    approved = one.groupBy("job_id").agg(F.sum("approved_amount").cast("decimal(28,2)").alias("job_approved_amount"))
+    spent = costs.dropDuplicates(["cost_line_id"]).groupBy("job_id").agg(F.sum("field_estimate_cost").alias("job_cost"))
+    jobs = approved.where(F.col("job_id").isNotNull()).join(spent, "job_id", "left").join(job_headers(rep), "job_id", "left")
+    link = spread_null_key(F.col("job_id"), F.col("afe_id"))
+    return one.withColumn("__job", link).join(jobs.withColumnRenamed("job_id", "__job"), "__job", "left").select(
+        "afe_id", "job_id", "well_id", "job_type", "company_id", "afe_type_code", "approved_amount", "close_date",
+        "job_approved_amount", "job_cost", (F.col("job_approved_amount").cast("double") - F.col("job_cost")).alias("job_variance"))
+
+
+def job_budget_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    bridge = budgets_by_job(f.afe_budgets, reports(f.drill_reports), f.drill_costs)
+    return publish(spark, source_dir, "bridge_job_budget", bridge, cluster_by=["job_id", "afe_id"])
+
+
+JOB_BUDGET_BRIDGE_SQL = """
+WITH b AS (SELECT DISTINCT ON (afe_id) * FROM afe_budgets),
+r AS (SELECT DISTINCT ON (job_id) * FROM drill_reports ORDER BY job_id, report_number, report_id),
+c AS (SELECT job_id, sum(field_estimate_cost) AS cost FROM (SELECT DISTINCT ON (cost_line_id) * FROM drill_costs) GROUP BY job_id),
+a AS (SELECT job_id, sum(approved_amount) AS total FROM b WHERE job_id IS NOT NULL GROUP BY job_id)
+SELECT afe_id, b.job_id, r.well_id, r.job_type, b.company_id, afe_type_code, approved_amount, close_date,
+       total AS job_approved_amount, CASE WHEN b.job_id IS NOT NULL THEN cost END AS job_cost, total - cost AS job_variance
+FROM b LEFT JOIN r ON r.job_id = b.job_id LEFT JOIN c ON c.job_id = b.job_id LEFT JOIN a ON a.job_id = b.job_id
+"""
+
+
 def drilling_cost_per_foot(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     j = job_rollup(reports(f.drill_reports), f.drill_costs)
