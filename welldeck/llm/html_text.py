@@ -16,7 +16,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -59,7 +60,10 @@ SCOPES = frozenset("html body table ul ol dl select button".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
+    r"|<(/?)([a-z][^\s/>]{0,60}+)|<[!?]", re.I | re.S)
+#: The rest of a tag, in which a quoted value may hold any character.
+_TAG_REST = re.compile(r"""((?:[^>"']+|"[^"]*"|'[^']*')*+)>""")
+_QUOTED = re.compile(r"""("[^"]*"|'[^']*')|["']""")
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -78,57 +82,115 @@ class Node:
                 f"links {4 * self.link_chars // self.chars if self.chars else 5}"]
 
 
+def _inside(at: int, starts: list[int], ends: list[int]) -> bool:
+    k = bisect_right(starts, at) - 1
+    return k >= 0 and at < ends[k]
+
+
+class TagEnds:
+    """Finds the ends of a page's tags. Where a quote is left open, a tag has no end. All tags
+    that run into the same open quote are then settled by one search, so that the time
+    stays in proportion to the page."""
+
+    def __init__(self, page: str):
+        self.page, self.last = page, page.rfind(">")
+        self.endless: list[tuple[int, int, list[int], list[int]]] = []  # start, open quote, quoted values' starts and ends
+
+    def find(self, at: int) -> re.Match | None:
+        if at > self.last or any(a <= at <= b and not _inside(at, starts, ends) for a, b, starts, ends in self.endless):
+            return None
+        rest = _TAG_REST.match(self.page, at)
+        if rest is None:
+            starts, ends, stop = [], [], len(self.page)
+            for m in _QUOTED.finditer(self.page, at):
+                if not m[1]:
+                    stop = m.start()
+                    break
+                starts.append(m.start() + 1)
+                ends.append(m.end())
+            self.endless.append((at, stop, starts, ends))
+        return rest
+
+
+class OpenElements:
+    """The elements open at a point of a page, each with its nearest node, and where each kind of them is."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, int]] = [("page", 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.scopes: list[int] = []
+
+    def open(self, tag: str, node: int) -> None:
+        self.places[tag].append(len(self.stack))
+        if tag in SCOPES:
+            self.scopes.append(len(self.stack))
+        self.stack.append((tag, node))
+
+    def close(self, tags: Iterable[str], in_scope: bool = False) -> None:
+        """Closes the innermost element of these kinds and all within it; with ``in_scope``,
+        only if no element that limits the search is open within it."""
+        place = max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        if not place or (in_scope and self.scopes and self.scopes[-1] > place):
+            return
+        while len(self.stack) > place:
+            tag, _ = self.stack.pop()
+            self.places[tag].pop()
+            if tag in SCOPES:
+                self.scopes.pop()
+
+    @property
+    def node(self) -> int:
+        return self.stack[-1][1]
+
+
 def parse_page(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
     """Block elements in page order, and texts as (node, block number, text)."""
     nodes, texts = [Node("page", frozenset(), -1)], []
-    open_: list[tuple[str, int]] = [("page", 0)]  # tag and nearest node of each open element
-    links = block = at = 0
-
-    def close(tags: Iterable[str], scopes: frozenset[str] = frozenset()) -> None:
-        nonlocal links
-        for k in range(len(open_) - 1, 0, -1):
-            if open_[k][0] in tags:
-                links -= sum(tag == "a" for tag, _ in open_[k:])
-                del open_[k:]
-                return
-            if open_[k][0] in scopes:
-                return
+    elements, tag_ends = OpenElements(), TagEnds(page)
+    block = at = 0
 
     def add_text(text: str) -> None:
         if text and not text.isspace():
             text = html.unescape(text) if "&" in text else text
-            node = nodes[open_[-1][1]]
+            node = nodes[elements.node]
             node.chars += len(text)
-            node.link_chars += len(text) if links else 0
-        texts.append((open_[-1][1], block, text))
-
-    for m in _MARKUP.finditer(page):
+            node.link_chars += len(text) if elements.places["a"] else 0
+        texts.append((elements.node, block, text))
+
+    m = _MARKUP.search(page)
+    while m:
+        names, end = "", m.end()
+        if m[3]:
+            rest = tag_ends.find(end)
+            names, end = (rest[1], rest.end()) if rest else ("", 0)
+        elif end - m.start() == 2:  # a declaration
+            end = page.find(">", end) + 1 if end <= tag_ends.last else 0
+        if not end:  # no tag after all
+            m = _MARKUP.search(page, m.start() + 1)
+            continue
         if m.start() > at:
             add_text(page[at:m.start()])
-        at = m.end()
-        if not m[3]:
-            continue
-        tag = m[3].lower()
-        if tag == "br":
-            texts.append((open_[-1][1], block, " "))
-        if tag not in INLINE_TAGS:
-            block += 1
-        if m[2]:
-            close((tag,))
-            continue
-        if tag in ENDS_PARAGRAPH:
-            close(("p",), SCOPES)
-        if tag in ENDS_OPEN:
-            close(ENDS_OPEN[tag], SCOPES)
-        if tag in VOID_TAGS:
-            continue
-        if tag in INLINE_TAGS:
-            links += tag == "a"
-            open_.append((tag, open_[-1][1]))
-        else:
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
-            nodes.append(Node(tag, frozenset(re.findall(r"[a-z]+", named.lower())), open_[-1][1]))
-            open_.append((tag, len(nodes) - 1))
+        at = end
+        if m[3]:
+            tag = m[3].lower()
+            if tag == "br":
+                texts.append((elements.node, block, " "))
+            if tag not in INLINE_TAGS:
+                block += 1
+            if m[2]:
+                elements.close((tag,))
+            else:
+                if tag in ENDS_PARAGRAPH:
+                    elements.close(("p",), in_scope=True)
+                if tag in ENDS_OPEN:
+                    elements.close(ENDS_OPEN[tag], in_scope=True)
+                if tag in INLINE_TAGS and tag not in VOID_TAGS:
+                    elements.open(tag, elements.node)
+                elif tag not in VOID_TAGS:
+                    named = " ".join(a or b or c for a, b, c in _NAMES.findall(names)) if names else ""
+                    nodes.append(Node(tag, frozenset(re.findall(r"[a-z]+", named.lower())), elements.node))
+                    elements.open(tag, len(nodes) - 1)
+        m = _MARKUP.search(page, at)
     if at < len(page):
         add_text(page[at:])
     return nodes, texts
