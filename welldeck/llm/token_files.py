@@ -103,10 +103,16 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the file system on which Spark itself finds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _file_system(folder: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    return fs.FileSystem.from_uri(folder)
 
 
 def _open(fs, path: str) -> pa.NativeFile:
@@ -123,6 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ids come first. Rows with the same id are separate documents, next to each
     other. An empty table makes a table without parts.
     """
+    folder = _qualified(docs.sparkSession, folder)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
 
@@ -162,6 +169,7 @@ def read_token_files(parts: DataFrame, folder: str, *, id_col: str = "doc_id") -
     """Every document of the files in ``parts``: its id, ``start`` (ids of all
     documents before it), ``n_tokens`` and ``ids_crc32`` (CRC-32 of its ids as
     little-endian unsigned 32-bit integers)."""
+    folder = _qualified(parts.sparkSession, folder)
     schema = StructType([StructField(c, LongType()) for c in (id_col, "start", "n_tokens", "ids_crc32")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
