@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -110,3 +111,39 @@ def test_every_training_round_covers_all_text(spark):
     docs = spark.createDataFrame([(i, " ".join(draw.choices(words[i % 3], k=50))) for i in range(120)], "doc_id long, text string")
     one, many = ({r.doc_id: r.score for r in lsm.score_texts(docs.repartition(n, "doc_id"), F.lit(True)).collect()} for n in (1, 12))
     assert all(math.isclose(one[i], many[i], rel_tol=1e-6) for i in range(120))
+
+
+def test_counts_and_base_score_equal_a_direct_count(spark):
+    texts = {0: "The cat the dog", 1: None, 2: "a cat\ta", 3: "unseen the", 4: "the"}  # the last two are held out
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    seen = ["the", "cat", "the", "dog", None, None, "a", "cat", "a", None]
+    found = {r.doc_id: r for r in lsm.score_texts(docs, F.col("doc_id") < 3).collect()}
+    for i, text in texts.items():
+        tokens = [*(text or "").lower().split(), None]
+        base = sum(math.log10((seen.count(t) + 1) / (len(seen) + len(set(seen)) + 1)) for t in tokens)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(tokens), sum(t in seen for t in tokens), len(seen))
+        assert math.isclose(found[i].base_score, base, abs_tol=1e-9) and found[i].score < 0
+
+
+def test_states_learn_words_from_their_neighbours(spark):
+    """Texts keep to one of two made-up vocabularies; a text that mixes them is less likely."""
+    draw = random.Random(3)
+    words = [[f"{kind}{i}" for i in range(40)] for kind in "ab"]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(words[i % 2], k=60))) for i in range(200)]
+                                 + [(-1, " ".join(draw.choices(words[0], k=60))), (-2, " ".join(draw.choices(words[0] + words[1], k=60)))], "doc_id long, text string")
+    found = {r.doc_id: r.score - r.base_score for r in lsm.score_texts(docs, F.col("doc_id") >= 0).collect()}
+    assert found[-1] > 12 and found[-1] > found[-2] + 5
+
+
+def test_odd_pages_take_linear_time():
+    """A megabyte of tags left open, or of quotes that never end, parses in seconds."""
+    for page in ("<a " * 300_000, "<p><table>" + "<div>" * 100_000, '<a "<a>"' * 100_000 + "'", "<div>" * 50_000 + "</x>" * 100_000):
+        started = time.monotonic()
+        parse_page(page)
+        assert time.monotonic() - started < 30
+
+
+def test_tags_with_quotes_and_without_an_end():
+    nodes, texts = parse_page("""<p title="a > b">one<b x='>'>two</b> < <i three <div class="ad">four</div><a "five""")
+    assert [n.tag for n in nodes] == ["page", "p"]
+    assert "".join(t for _, _, t in texts) == 'onetwo < four<a "five'
