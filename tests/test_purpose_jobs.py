@@ -132,7 +132,7 @@ def test_parties_targets_and_treatments(spark, sf):
     assert targets.count() == targets.select("unit_id", "target_date").distinct().count() > 0
     done = {}
     for r in f.stimulation_treatments.dropDuplicates(["treatment_id"]).collect():
-        if (r["proposed_or_actual"] or "").strip().lower() == "actual":
+        if (r["proposed_or_actual"] or "").strip().lower() in ("actual", ""):
             done[r["well_id"]] = done.get(r["well_id"], 0) + (r["stages"] or 0)
     assert {r["well_id"]: r["stages"] or 0 for r in drilling.stimulation_summary(spark, sf).collect()} == done
 
@@ -149,3 +149,17 @@ def test_masked_records_keep_shape(spark, sf):
     assert m.count() == raw.count()
     bad = m.where(F.col("well_name").isNotNull() & ~F.col("well_name").rlike(r"^.\**$"))
     assert bad.count() == 0
+
+
+def test_budget_classes_come_from_the_parts_of_a_code(spark):
+    codes = spark.createDataFrame([("cap_drl_CPL_fac ",), ("EXP_WO",), ("PA",), ("CAP_XX",), ("nonsense",), (None,)], "code string")
+    assert [tuple(r) for r in codes.select(*finance.budget_classes(F.col("code"))).collect()] == [
+        ("drilling, completion, facilities", "capital", "high"), ("workover", "expense", "low"), ("abandonment", "obligation", "low"),
+        ("unclassified", "capital", "medium"), ("unclassified",) * 3, ("unclassified",) * 3]
+
+
+def test_a_second_budget_does_not_double_a_jobs_cost(spark, sf):
+    rows = drilling.drilling_metric_report(spark, sf).collect()
+    costs = Feeds(spark, sf).drill_costs.dropDuplicates(["cost_line_id"]).join(Feeds(spark, sf).drill_reports.select("job_id").distinct(), "job_id")
+    assert abs(sum(r["total_cost"] for r in rows) - costs.agg(F.sum("field_estimate_cost")).first()[0]) < 1e-3
+    assert any(r["budget_variance"] is not None for r in rows)

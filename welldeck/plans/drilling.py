@@ -322,6 +322,8 @@ def metric_definitions() -> dict[str, Column]:
     return {
         "job_count": F.count_distinct("job_id"),
         "total_cost": F.sum("total_cost"),
+        "approved_amount": F.sum("approved"),
+        "budget_variance": F.sum(F.col("approved") - F.col("total_cost")),
         "total_footage": F.sum("footage"),
         "cost_per_foot": F.try_divide(F.sum("total_cost"), F.sum(F.when(F.col("footage") > 0, F.col("footage")))),
         "drilling_hours": F.sum("drilling_hours"),
@@ -332,14 +334,16 @@ def metric_definitions() -> dict[str, Column]:
     }
 
 
-def job_metric_fact(rep: DataFrame, costs: DataFrame, time_log: DataFrame) -> DataFrame:
-    """One row per job with the additive inputs of every named measure."""
+def job_metric_fact(rep: DataFrame, costs: DataFrame, time_log: DataFrame, budgets: DataFrame) -> DataFrame:
+    """One row per job with the additive inputs of every named measure. Each feed is summed
+    by job before it is joined, so a job with two budgets keeps its cost."""
     jobs = job_rollup(rep, costs)
     hours = time_fact(time_log, rep).groupBy("job_id").agg(F.sum("duration_hours").alias("drilling_hours"))
     npt = npt_frame(time_log).where(F.col("is_countable")).groupBy("job_id").agg(F.sum("npt_hours").alias("npt_hours"))
-    j = jobs.join(hours, "job_id", "left").join(npt, "job_id", "left")
+    approved = budgets.dropDuplicates(["afe_id"]).groupBy("job_id").agg(F.sum("approved_amount").cast("double").alias("approved"))
+    j = jobs.join(hours, "job_id", "left").join(npt, "job_id", "left").join(approved, "job_id", "left")
     return j.select(
-        "job_id", "well_id", "job_type",
+        "job_id", "well_id", "job_type", "approved",
         F.year("first_report_date").alias("start_year"),
         F.coalesce("job_cost", F.lit(0.0)).alias("total_cost"),
         (F.col("max_depth_ft") - F.col("min_depth_ft")).alias("footage"),
@@ -357,10 +361,11 @@ def metric_report(fact: DataFrame, by: list[str], metrics: list[str] | None = No
 
 
 def stimulation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Actual stimulation work per well: jobs, stages, proppant, fluid, treated length
-    and proppant per treated foot. Repeated treatments count once, the newest."""
+    """Stimulation work done per well: jobs, stages, proppant, fluid, treated length and
+    proppant per treated foot. Treatments count as done unless they are marked otherwise;
+    repeated ones count once, the newest."""
     done = best_record(Feeds(spark, source_dir).stimulation_treatments, ["treatment_id"], [F.col("synced_at").desc()]).where(
-        F.lower(F.trim("proposed_or_actual")) == "actual")
+        F.coalesce(F.lower(F.trim("proposed_or_actual")), F.lit("")).isin("actual", ""))
     return done.groupBy("well_id").agg(
         F.count_distinct("job_id").alias("jobs"), F.sum("stages").alias("stages"), F.sum("proppant_lb").alias("proppant_lb"),
         F.sum("clean_fluid_bbl").alias("clean_fluid_bbl"), F.sum("treated_length_ft").alias("treated_length_ft"),
@@ -369,7 +374,7 @@ def stimulation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drilling_metric_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
-    fact = job_metric_fact(reports(f.drill_reports), f.drill_costs, f.drill_time_log)
+    fact = job_metric_fact(reports(f.drill_reports), f.drill_costs, f.drill_time_log, f.afe_budgets)
     return metric_report(fact, ["job_type", "start_year"])
 
 

@@ -322,38 +322,40 @@ def net_production_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# Budget type codes: project category, financial impact and capital intensity.
-BUDGET_TYPES = {
-    "EXP_WO": ("Expense Workover", "EXPENSE", "Low Capital"),
-    "CAP_WO": ("Capital Workover", "CAPITAL", "Medium Capital"),
-    "CAP_FAC": ("Capital Facility", "CAPITAL", "Medium Capital"),
-    "CAP_DRL_CPL_FAC": ("Drilling, Completion & Facilities", "CAPITAL", "High Capital"),
-    "CAP_DRL_CPL_FAC_PRD": ("Drilling, Completion, Facilities & Production", "CAPITAL", "High Capital"),
-    "PA": ("Plug & Abandonment", "ABANDONMENT", "Minimal Capital"),
-    "CAP_MID": ("Midstream Capital", "CAPITAL", "Medium Capital"),
-    "REG_ENV": ("Regulatory & Environmental", "REGULATORY", "Minimal Capital"),
-}
-OTHER_BUDGET = ("Other", "OTHER", "Unknown")
+# What the parts of a budget type code stand for, such as ``CAP_DRL_CPL``: how the money is booked, and the work it pays for.
+BUDGET_BOOKED = {"CAP": "capital", "EXP": "expense"}
+BUDGET_WORK = {
+    "DRL": "drilling", "CPL": "completion", "FAC": "facilities", "PRD": "production", "WO": "workover", "MID": "midstream",
+    "PA": "abandonment", "REG": "regulatory", "ENV": "environmental"}
+
+
+def budget_classes(code: Column) -> list[Column]:
+    """Category, impact and intensity of a budget from the parts of its type code. Unknown
+    parts say nothing; a code without a known part is ``unclassified``."""
+    parts = F.split(F.upper(F.trim(code)), "_")
+
+    def named(names: dict[str, str]) -> Column:
+        labels = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+        return F.coalesce(F.filter(F.transform(parts, lambda p: F.try_element_at(labels, p)), lambda x: x.isNotNull()), F.array().cast("array<string>"))
+
+    work, booked = named(BUDGET_WORK), F.get(named(BUDGET_BOOKED), F.lit(0))
+    steps = F.size(work)
+    return [
+        F.when(steps > 0, F.array_join(work, ", ")).otherwise("unclassified").alias("project_category"),
+        F.coalesce(booked, F.when(steps > 0, "obligation"), F.lit("unclassified")).alias("financial_impact"),
+        F.when(booked == "capital", F.when(steps > 2, "high").otherwise("medium")).when(steps > 0, "low").otherwise("unclassified").alias(
+            "capital_intensity")]
 
 
 def project_budgets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Newest version of each project budget with its category, financial impact,
-    capital intensity and status. Codes match in any case; unknown and missing ones
-    are 'Other'. A completion date outranks a close date in the status."""
+    """Newest version of each project budget with its classes and how far it has come: a
+    budget is closed in the books after its work is completed."""
     newest = best_record(Feeds(spark, source_dir).afe_budgets, ["afe_id"], [
         F.col("synced_at").desc(), F.col("approved_amount").desc_nulls_last(), F.col("afe_type_code").asc_nulls_last()])
-    code = F.upper(F.trim("afe_type_code"))
-
-    def label(i: int, name: str) -> Column:
-        labels = F.create_map(*[F.lit(x) for key, row in BUDGET_TYPES.items() for x in (key, row[i])])
-        return F.coalesce(labels[code], F.lit(OTHER_BUDGET[i])).alias(name)
-
-    return newest.select(
-        "afe_id", "job_id", "company_id", code.alias("afe_type_code"), "approved_amount",
-        label(0, "project_category"), label(1, "financial_impact"), label(2, "capital_intensity"),
-        F.when(F.col("completion_date").isNotNull(), "Completed").when(F.col("close_date").isNotNull(), "Closed")
-        .otherwise("Active").alias("project_status"),
-    )
+    reached = F.filter(F.array(F.when(F.col("close_date").isNotNull(), "closed"), F.when(F.col("completion_date").isNotNull(), "work done"),
+                               F.lit("open")), lambda x: x.isNotNull())
+    return newest.select("afe_id", "job_id", "company_id", F.upper(F.trim("afe_type_code")).alias("afe_type_code"), "approved_amount",
+                         *budget_classes(F.col("afe_type_code")), F.get(reached, F.lit(0)).alias("project_status"))
 
 
 def party_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -611,7 +611,8 @@ def production_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     volumes are measured against, and the budget alone. Of several records for a
     unit-day the newest counts; deleted ones don't."""
     cur = latest_live(Feeds(spark, source_dir).production_targets, ["id_rec"], "synced_at", deleted=F.col("is_deleted")).withColumn(
-        "boe_per_day", boe(F.col("rate_oil_m3_per_day") / M3_PER_BBL, F.col("rate_gas_m3_per_day") / M3_PER_MCF))
+        "boe_per_day", F.when(F.coalesce("rate_oil_m3_per_day", "rate_gas_m3_per_day").isNotNull(), boe(
+            F.col("rate_oil_m3_per_day") / M3_PER_BBL, F.col("rate_gas_m3_per_day") / M3_PER_MCF)))
     newest = F.struct("synced_at", "id_rec")
     g = cur.groupBy(F.col("id_rec_unit").alias("unit_id"), "target_date").agg(
         F.max_by("boe_per_day", F.when(F.coalesce("is_used_for_difference", F.lit(False)), newest)).alias("target_boe_per_day"),
