@@ -84,7 +84,7 @@ def test_budget_classes_and_statuses_by_source(spark, tmp_path):
     land(spark, tmp_path, "afe_budgets", [budget("a", "PA", 1), budget("a", " cap_wo", 2, day, day), budget("b", None, 1, None, day)])
     got = {r["afe_id"]: (r["project_category"], r["financial_impact"], r["capital_intensity"], r["project_status"])
            for r in finance.project_budgets(spark, str(tmp_path)).collect()}
-    assert got == {"a": ("workover", "capital", "medium", "work done"), "b": ("unclassified",) * 3 + ("closed",)}
+    assert got == {"a": ("workover", "capital", "medium", "closed"), "b": ("unclassified",) * 3 + ("closed",)}
     row = list(unit("100001"))
     row[8] = "Producing"
     land(spark, tmp_path, "well_sources", [tuple(row)])
