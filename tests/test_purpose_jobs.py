@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from welldeck.functions.normalize import WELL_STATUS_SYNONYMS
-from welldeck.operators.graph import linked_components
+from welldeck.operators.graph import chain_roots, linked_components
 from welldeck.plans import drilling, finance, production, quality, reference_data, scorecard, wells
 from welldeck.sources.feeds import SCHEMAS, Feeds
 
@@ -41,20 +41,40 @@ def test_classify_keywords_first_rule_wins(spark):
     assert got == ["Trust", "LLC", "Individual"]
 
 
-def test_lost_volume_target_is_trailing_fully_up_average(spark, sf):
+def test_lost_volumes_use_the_target_in_use_or_the_trailing_fully_up_average(spark, sf):
     out = production.net_and_lost_volumes(spark, sf)
-    unit = out.select("unit_id").first()["unit_id"]
+    targets = {(r["unit_id"], r["allocation_date"]): r["forecast_oil"]
+               for r in production.targets_in_use(Feeds(spark, sf).production_targets).collect()}
+    unit = out.where("has_target").select("unit_id").first()["unit_id"]
     rows = sorted(out.where(F.col("unit_id") == unit).collect(), key=lambda r: r["allocation_date"])
     for i, r in enumerate(rows):
         window = [x for x in rows[:i] if x["down_hours"] == 0][-production.TARGET_WINDOW_DAYS:]
         vals = [x["oil_bbl"] for x in window if x["oil_bbl"] is not None]
-        want = sum(vals) / len(vals) if vals else None
+        want = targets.get((unit, r["allocation_date"]))
+        if want is None:
+            want = sum(vals) / len(vals) if vals else None
         got = r["target_oil_bbl"]
         assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
         if got is not None:
             assert math.isclose(r["lost_oil_bbl"], got / 24 * r["down_hours"], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_lost_volumes_with_and_without_target_and_in_a_long_outage(spark):
+    day = [dt.date(2024, 3, 1) + dt.timedelta(i) for i in range(7)]
+    daily = spark.createDataFrame([("u", d, oil, 0.0, hours) for d, oil, hours in [
+        (day[0], 80.0, None), (day[1], 40.0, None), (day[2], 10.0, 6.0), (day[3], 5.0, None), (day[4], 5.0, None), (day[5], 5.0, None),
+        (day[6], 0.0, None)]], "unit_id string, allocation_date date, oil_bbl double, gas_mcf double, downtime_hours double")
+    # One outage of 36 hours over three days, and one that is still open.
+    entries = spark.createDataFrame([("u", day[3], day[5], 36.0, None), ("u", day[6], None, None, None)],
+                                    "id_rec_parent string, first_day date, last_day date, total_downtime_hours double, hours_down double")
+    targets = spark.createDataFrame([("u", day[3], 120.0, None)], "unit_id string, allocation_date date, forecast_oil double, forecast_gas double")
+    rows = production.lost_volumes(daily, production.down_hours_by_day(entries, dt.date(2024, 3, 9)), targets).orderBy("allocation_date").collect()
+    assert [r["down_hours"] for r in rows] == [0, 0, 6, 12, 12, 12, 24]
+    assert [r["target_oil_bbl"] for r in rows] == [None, 80, 60, 120, 60, 60, 60]
+    assert [r["lost_oil_bbl"] for r in rows] == [None, 0, 15, 60, 30, 30, 60]
+    assert [r["has_target"] for r in rows] == [False] * 3 + [True] + [False] * 3
+
+
 def test_feed_event_log_rerun_and_counts(spark, sf):
     first = production.incremental_merge_by_feed(spark, sf)
     again = production.incremental_merge_by_feed(spark, sf)
@@ -93,6 +113,20 @@ def test_a_chain_of_records_of_any_length_is_one_component(spark):
     assert len(found) == 300 and {r["component"] for r in found} == {0}
 
 
+def test_roots_of_long_chains_loops_and_odd_nodes(spark):
+    # Made-up links: a chain of 300, a loop of three with a node hanging on it, a node that is its own parent, a
+    # missing parent, a repeated node and a null one.
+    links = [(f"c{i:03}", f"c{i - 1:03}" if i else None) for i in range(300)] + [
+        ("x", "y"), ("y", "z"), ("z", "x"), ("w", "x"), ("self", "self"), ("lost", "nowhere"), ("c001", "c000"), (None, "c000")]
+    rows = chain_roots(spark.createDataFrame(links, "node string, parent string")).collect()
+    found = {r["node"]: (r["root"], r["depth"], r["in_loop"]) for r in rows}
+    assert len(rows) == len(found) == 306
+    assert all(found[f"c{i:03}"] == ("c000", i, False) for i in range(300))
+    assert all(found[x] == (None, None, True) for x in ("x", "y", "z", "w", "self"))
+    assert found["lost"] == ("lost", 0, False)
+    assert chain_roots(spark.createDataFrame([], "node string, parent string")).isEmpty()
+
+
 def test_basins_come_from_the_county(spark, sf):
     basins = {r["basin"] for r in Feeds(spark, sf).county_basins.collect()}
     found = {r["basin"] for r in wells.classify_wells(spark, sf).collect()}

@@ -559,16 +559,51 @@ FROM cur GROUP BY 1, 2 HAVING count(*) > 1
 TARGET_WINDOW_DAYS = 30
 
 
+def down_hours_by_day(entries: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Hours down per unit and day from current downtime entries.
+
+    The reported hours of an entry are spread evenly over its days, open entries
+    lasting until the day before ``as_of``. Without reported hours its days are
+    fully down. Overlapping entries add up to 24 hours a day at most."""
+    last = F.greatest("first_day", F.coalesce("last_day", F.date_sub(F.lit(as_of), 1)))
+    per_day = F.coalesce("total_downtime_hours", "hours_down") / (F.datediff(last, "first_day") + 1)
+    days = entries.where("first_day IS NOT NULL").select(
+        F.col("id_rec_parent").alias("unit_id"), F.coalesce(per_day, F.lit(24.0)).alias("hours"),
+        F.explode(F.sequence("first_day", last)).alias("allocation_date"))
+    return days.groupBy("unit_id", "allocation_date").agg(F.least(F.sum("hours"), F.lit(24.0)).alias("entry_hours"))
+
+
+def lost_volumes(daily: DataFrame, down_hours: DataFrame, targets: DataFrame) -> DataFrame:
+    """``daily`` with ``down_hours``, ``has_target``, and per phase the daily target
+    rate and the volume lost to downtime: target / 24 x hours down.
+
+    The target is the rate in use on that day. Where none is recorded for a phase, it is
+    the unit's average over its last 30 days without downtime, however long ago they
+    lie. An allocation's own downtime hours count before those of downtime entries."""
+    joined = daily.join(down_hours, ["unit_id", "allocation_date"], "left").join(
+        targets.withColumn("has_target", F.lit(True)), ["unit_id", "allocation_date"], "left")
+    hours = F.least(F.greatest(F.coalesce("downtime_hours", "entry_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
+    out = joined.withColumn("down_hours", hours).withColumn("is_up", F.col("down_hours") == 0).withColumn(
+        "has_target", F.coalesce("has_target", F.lit(False)))
+    up_days = Window.partitionBy("unit_id", "is_up").orderBy("allocation_date").rowsBetween(1 - TARGET_WINDOW_DAYS, 0)
+    before = Window.partitionBy("unit_id").orderBy("allocation_date").rowsBetween(Window.unboundedPreceding, -1)
+    phases = (("forecast_oil", "oil_bbl"), ("forecast_gas", "gas_mcf"))
+    for _, volume in phases:
+        out = out.withColumn(f"__usual_{volume}", F.when(F.col("is_up"), F.avg(volume).over(up_days)))
+    for rate, volume in phases:
+        usual = F.last(f"__usual_{volume}", ignorenulls=True).over(before)
+        out = out.withColumn(f"target_{volume}", F.coalesce(F.col(rate), usual))
+    return out.select(*daily.columns, "down_hours", "has_target", *[f"target_{v}" for _, v in phases], *[
+        (F.col(f"target_{v}") / 24 * F.col("down_hours")).alias(f"lost_{v}") for _, v in phases])
+
+
 def net_and_lost_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per completion unit-day: net volumes at the well's operating NRI and
-    volumes lost to downtime against a target rate, both also as BOE.
-
-    The target rate is the unit's average daily rate over its last 30 fully-up days
-    (no downtime hours), however long ago they lie; lost = target / 24 x downtime
-    hours, clipped to 0..24. Where an allocation carries no downtime hours, those of
-    the unit's single-day downtime entries count. Downtime BOE is reported negated,
-    as a loss. Oil and gas are netted at their own interests of the company with the
-    highest oil interest in the well (ties to the lowest company id).
+    volumes lost to downtime against the target rates, both also as BOE.
+
+    ``lost_volumes`` states how targets and hours are found. Downtime BOE is reported
+    negated, as a loss. Oil and gas are netted at their own interests of the company
+    with the highest oil interest in the well (ties to the lowest company id).
     """
     from welldeck.plans.finance import net_revenue_by_well
 
@@ -577,32 +612,17 @@ def net_and_lost_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     per_eid = best_record(
         net_revenue_by_well(f), ["eid"], [F.col("oil_nri_pct").desc_nulls_last(), F.col("company_id").asc()],
     ).select("eid", F.col("company_id").alias("nri_company_id"), "oil_nri_pct", "gas_nri_pct")
-    entries = current_downtimes(f.unit_downtimes).where(F.col("last_day") == F.col("first_day")).groupBy(
-        F.col("id_rec_parent").alias("unit_id"), F.col("first_day").alias("allocation_date")).agg(
-        F.sum(F.coalesce("total_downtime_hours", "hours_down")).alias("entry_hours"))
-    daily = daily.join(entries, ["unit_id", "allocation_date"], "left")
-    hours = F.least(F.greatest(F.coalesce("downtime_hours", "entry_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
-    up_days = Window.partitionBy("unit_id", "is_up").orderBy("allocation_date").rowsBetween(1 - TARGET_WINDOW_DAYS, 0)
-    before = Window.partitionBy("unit_id").orderBy("allocation_date").rowsBetween(Window.unboundedPreceding, -1)
-    with_target = daily.withColumn("down_hours", hours).withColumn("is_up", F.col("down_hours") == 0)
-    for rate, volume in (("target_oil_bbl", "oil_bbl"), ("target_gas_mcf", "gas_mcf")):
-        with_target = with_target.withColumn(rate, F.when(F.col("is_up"), F.avg(volume).over(up_days)))
-    for rate in ("target_oil_bbl", "target_gas_mcf"):
-        with_target = with_target.withColumn(rate, F.last(rate, ignorenulls=True).over(before))
+    lost = lost_volumes(daily, down_hours_by_day(current_downtimes(f.unit_downtimes)), targets_in_use(f.production_targets))
     # Unresolved units carry a null EID; spread those keys so they do not meet in one partition.
     link = spread_null_key(F.col("eid"), F.col("unit_id"))
-    j = with_target.withColumn("__link", link).join(
-        per_eid.withColumnRenamed("eid", "__link"), "__link", "left")
+    j = lost.withColumn("__link", link).join(per_eid.withColumnRenamed("eid", "__link"), "__link", "left")
     net_oil = F.col("oil_bbl") * F.col("oil_nri_pct").cast("double") / 100
     net_gas = F.col("gas_mcf") * F.col("gas_nri_pct").cast("double") / 100
-    lost_oil = F.col("target_oil_bbl") / 24 * F.col("down_hours")
-    lost_gas = F.col("target_gas_mcf") / 24 * F.col("down_hours")
     return j.select(
         "unit_id", "allocation_date", "eid", "nri_company_id", "oil_nri_pct", "gas_nri_pct", "oil_bbl", "gas_mcf",
         net_oil.alias("net_oil_bbl"), net_gas.alias("net_gas_mcf"), boe(net_oil, net_gas).alias("net_boe"),
-        "down_hours", "target_oil_bbl", "target_gas_mcf",
-        lost_oil.alias("lost_oil_bbl"), lost_gas.alias("lost_gas_mcf"),
-        (-boe(lost_oil, lost_gas)).alias("downtime_boe"),
+        "down_hours", "has_target", "target_oil_bbl", "target_gas_mcf", "lost_oil_bbl", "lost_gas_mcf",
+        (-boe(F.col("lost_oil_bbl"), F.col("lost_gas_mcf"))).alias("downtime_boe"),
     )
 
 
