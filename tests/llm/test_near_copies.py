@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from welldeck.llm import repeated_passages
 from welldeck.llm.repeated_passages import document_repeats, remove_repeats
 from welldeck.llm.simhash import near_copy_groups, near_links
 from welldeck.operators.graph import linked_components
@@ -60,6 +61,26 @@ def test_repeats_equal_a_search_string_by_string(spark):
         assert [cut[i] for i in range(len(texts))] == marked_bytes([t.encode() for t in texts], 120, keep_first)
 
 
+def test_common_passages_between_texts_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "COMMON", 3)
+    split, cut_edges = [], repeated_passages._split_edges
+
+    def watched(around, length):
+        out = cut_edges(around, length)
+        split.append(out.where("octet_length(context) = 16").count())
+        return out
+
+    monkeypatch.setattr(repeated_passages, "_split_edges", watched)
+    draw = random.Random(11)
+    shared = "".join(draw.choices("abcdefgh ", k=400))
+    texts = [f"{draw.choice('xyz')}{draw.random()}{draw.choice('xyz')}{shared}{draw.choice('xyz')}{draw.random()}" for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for keep_first in (True, False):
+        cut = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, length=120, keep_first=keep_first).collect()}
+        assert [cut[i] for i in range(len(texts))] == marked_bytes([t.encode() for t in texts], 120, keep_first)
+    assert min(split) > 0
+
+
 def test_repeats_in_odd_documents(odd_docs, no_docs):
     cut = remove_repeats(odd_docs, keep_first=False)
     sizes = {r.doc_id: len(r.kept) for r in cut.collect()}

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welldeck.llm.text_batches import text_slices
@@ -33,6 +33,8 @@ ANCHOR = 64
 COMMON = 2_000
 #: Strings of a common anchor that share one context; they have all but so many bytes in common.
 STRIDE = 16
+#: At most so many keys have their contexts cut into single strings. Any key beyond them holds less than that part of all contexts.
+SPLIT_KEYS = 10_000
 SORTED_BYTES = 1 << 20
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -149,6 +151,26 @@ def _store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _split_edges(around: DataFrame, length: int) -> DataFrame:
+    """Spreads the contexts at the edges of very common passages.
+
+    There, each document adds a few bytes of its own to what all share, so one key
+    holds a different context for each document. The contexts of such keys are cut
+    into their strings, and the digest of a string is its key and its context."""
+    edges = _store(around.where("common").groupBy("anchor").agg(F.count_distinct(F.xxhash64("context")).alias("n")).where(
+        F.col("n") > COMMON).orderBy(F.desc("n")).limit(SPLIT_KEYS).select("anchor", F.lit(True).alias("split")), "edges")
+    if edges.isEmpty():
+        return around
+
+    def string(at: Column) -> Column:
+        digest = F.unhex(F.md5(F.substring("context", at + 1, length)))
+        return F.struct((F.col("start") + at).alias("start"), F.xxhash64(digest).alias("anchor"), digest.alias("context"))
+
+    strings = F.transform(F.sequence(F.lit(0), F.octet_length("context") - length), string)
+    return around.join(F.broadcast(edges), "anchor", "left").select(
+        "row", F.inline(F.when(F.col("split"), strings).otherwise(F.array(F.struct("start", "anchor", "context")))))
+
+
 def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool = True) -> DataFrame:
     """``rows(row, text)`` -> row, ``first`` and ``last``: ranges of byte positions at
     which strings of ``length`` bytes begin that stand earlier in the corpus too, or
@@ -171,7 +193,7 @@ def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool =
             for row, text, found in zip(batch.column("row").to_pylist(), texts, batch.column("anchors").to_pylist()):
                 for a in found:
                     if not a["common"]:
-                        out.append((row, a["first"], a["anchor"], text[a["first"]:a["last"] + length]))
+                        out.append((row, a["first"], a["anchor"], text[a["first"]:a["last"] + length], False))
                         continue
                     # Strings whose distance from the anchor falls in the same stride share these bytes; so they are the key.
                     at = a["first"]
@@ -180,13 +202,14 @@ def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool =
                         top = min(a["last"], a["place"] - stride * STRIDE)
                         low = a["place"] - stride * STRIDE - STRIDE + 1
                         shared = hashlib.md5(text[low + STRIDE - 1:low + length] + stride.to_bytes(2, "little")).digest()
-                        out.append((row, at, int.from_bytes(shared[:8], "little", signed=True), text[at:top + length]))
+                        out.append((row, at, int.from_bytes(shared[:8], "little", signed=True), text[at:top + length], True))
                         at = top + 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out) if out else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["row", "start", "anchor", "context"])
+                zip(*out) if out else [[]] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_()))],
+                names=["row", "start", "anchor", "context", "common"])
 
-    around = _store(rows.join(wanted, "row").mapInArrow(contexts, "row long, start long, anchor long, context binary"), "contexts")
+    around = _split_edges(_store(rows.join(wanted, "row").mapInArrow(
+        contexts, "row long, start long, anchor long, context binary, common boolean"), "contexts"), length)
     distinct = around.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start")).alias("at"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,11 +227,13 @@ def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool =
 
     def matched(held: list[dict]) -> pa.RecordBatch:
         names = [r["anchor"] for r in held]
-        alone = [(i == 0 or names[i - 1] != x) and (i + 1 == len(names) or names[i + 1] != x) for i, x in enumerate(names)]
+        # A context shorter than a string is the digest of one, and equals no other.
+        alone = [len(held[i]["context"]) < length or (i == 0 or names[i - 1] != x) and (i + 1 == len(names) or names[i + 1] != x)
+                 for i, x in enumerate(names)]
         several = [r for r, single in zip(held, alone) if not single]
         spans = iter(_match_contexts(several, length, keep_first) if several else ())
         found = [[] if single else next(spans) for single in alone]
-        whole = [[{"first": 0, "last": len(r["context"]) - length}] for r in held]
+        whole = [[{"first": 0, "last": max(0, len(r["context"]) - length)}] for r in held]
         first = [w if r["n"] > 1 and not keep_first else f for r, f, w in zip(held, found, whole)]
         return pa.RecordBatch.from_arrays([
             pa.array(names), pa.array([hashlib.md5(r["context"]).hexdigest() for r in held]), pa.array([r["row"] for r in held]),
