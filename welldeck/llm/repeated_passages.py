@@ -33,7 +33,7 @@ ANCHOR = 64
 COMMON = 2_000
 #: Strings of a common anchor that share one context; they have all but so many bytes in common.
 STRIDE = 16
-#: At most so many keys have their contexts cut into single strings. Any key beyond them holds less than that part of all contexts.
+#: At most so many common keys are treated apart. Each one beyond them holds less than that part of all rows, so its task stays small.
 SPLIT_KEYS = 10_000
 SORTED_BYTES = 1 << 20
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -151,14 +151,19 @@ def _store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """Common keys of ``counts(anchor, n)``: few enough to send to every task."""
+    return counts.where(F.col("n") > COMMON).orderBy(F.desc("n")).limit(SPLIT_KEYS)
+
+
 def _split_edges(around: DataFrame, length: int) -> DataFrame:
     """Spreads the contexts at the edges of very common passages.
 
     There, each document adds a few bytes of its own to what all share, so one key
     holds a different context for each document. The contexts of such keys are cut
     into their strings, and the digest of a string is its key and its context."""
-    edges = _store(around.where("common").groupBy("anchor").agg(F.count_distinct(F.xxhash64("context")).alias("n")).where(
-        F.col("n") > COMMON).orderBy(F.desc("n")).limit(SPLIT_KEYS).select("anchor", F.lit(True).alias("split")), "edges")
+    edges = _store(_most_frequent(around.where("common").groupBy("anchor").agg(
+        F.count_distinct(F.xxhash64("context")).alias("n"))).select("anchor", F.lit(True).alias("split")), "edges")
     if edges.isEmpty():
         return around
 
@@ -183,9 +188,13 @@ def repeated_starts(rows: DataFrame, *, length: int = LENGTH, keep_first: bool =
                                              names=["row", "anchor", "place", "first", "last"])
 
     named = _store(rows.mapInArrow(anchors, "row long, anchor long, place long, first long, last long"), "anchors")
-    counts = named.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    wanted = named.join(counts, "anchor").groupBy("row").agg(F.collect_list(F.struct(
-        "anchor", "place", "first", "last", (F.col("n") > COMMON).alias("common"))).alias("anchors"))
+    counts = _store(named.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "counts")
+    # The most frequent anchors are joined where they stand, so that none fills a task.
+    frequent = _most_frequent(counts).select("anchor", F.lit(True).alias("common"))
+    placed = named.join(F.broadcast(frequent), "anchor", "left")
+    others = placed.where("common IS NULL").drop("common").join(counts, "anchor").withColumn("common", F.col("n") > COMMON).drop("n")
+    wanted = placed.where("common").unionByName(others).groupBy("row").agg(
+        F.collect_list(F.struct("anchor", "place", "first", "last", "common")).alias("anchors"))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "text"):
