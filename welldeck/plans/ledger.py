@@ -4,8 +4,8 @@ statement, value/volume rows, balance check, party resolution and profiling.
 The ledger is the largest table and arrives as a change feed: updates and
 deletes come later under the same line id. ``current_lines`` reduces the feed to
 one surviving version per id with a single shuffle on the id. The statement
-layout is a fixed-size spreadsheet, so it is the only side broadcast explicitly;
-joins to well dimensions are left to adaptive execution, which broadcasts them
+layout is a small spreadsheet. Joins to it and to well dimensions are left to
+adaptive execution, which broadcasts the smaller side
 when their runtime size allows and splits the skewed field-office well otherwise.
 """
 
@@ -207,7 +207,7 @@ def statement_accounts(layout: DataFrame) -> DataFrame:
 def statement_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posted lines on statement accounts, signed for subtract accounts."""
     joined = lines.where(is_true(F.col("is_posted"))).join(
-        F.broadcast(accounts), ["main_account", "sub_account"], "inner"
+        accounts, ["main_account", "sub_account"], "inner"
     )
     sign = F.when(F.col("is_subtract"), F.lit(-1)).otherwise(F.lit(1))
 
@@ -310,7 +310,7 @@ def ledger_value_volume_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     accounts, produced from one scan by exploding two conditional structs."""
     lines = _lines(spark, source_dir).where(is_true(F.col("is_posted")))
     accounts = statement_accounts(_layout(spark, source_dir)).select("main_account", "sub_account", "value_type")
-    joined = lines.join(F.broadcast(accounts), ["main_account", "sub_account"], "inner")
+    joined = lines.join(accounts, ["main_account", "sub_account"], "inner")
     code = account_code(F.col("main_account"), F.col("sub_account"))
     rows = F.array(
         F.struct(F.lit("value").alias("row_type"), code.alias("account_label"), F.col("gross_value").alias("amount")),
