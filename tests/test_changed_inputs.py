@@ -2,6 +2,7 @@
 stream stopped between its two writes. All rows are made up for the tests."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -50,12 +51,41 @@ def test_replayed_stream_batch_clears_the_day_a_record_left(spark, tmp_path):
     batches = [spark.createDataFrame([allocation("r1", *v)], SCHEMAS["unit_allocations"])
                for v in [(1, 10.0, 5), (2, 20.0, 9)]]
     jobs.allocation_batch(records, result)(batches[0], 0)
-    jobs.merge_record_state(records, batches[1], "id_rec", [F.col("synced_at").desc()], 1,
-                            F.date_format("allocation_date", "yyyy-MM"))  # stopped before the result was written
+    jobs.merge_record_state(records, batches[1], "id_rec", [F.col("synced_at").desc()], 1)  # stopped before the result was written
     jobs.allocation_batch(records, result)(batches[1], 1)
     assert [r["allocation_date"].day for r in result.read().collect()] == [2]
 
 
+def test_stream_batch_leaves_other_buckets_unread(spark, tmp_path):
+    records = TableStore(spark, str(tmp_path / "records"))
+    rows = [(f"r{i}", *allocation("", 1 + i % 28, 1.0, 5)[1:]) for i in range(500)]
+    for number, batch in enumerate([rows, [(rows[7][0], *allocation("", 3, 2.0, 9)[1:])]]):
+        previous, current = jobs.merge_record_state(
+            records, spark.createDataFrame(batch, SCHEMAS["unit_allocations"]), "id_rec", [F.col("synced_at").desc()], number)
+    assert len(previous.inputFiles()) == 1 < len(records.read().inputFiles())
+    assert [(r["id_rec"], r["vol_oil_m3"]) for r in current.collect()] == [("r7", 2.0)] and records.read().count() == 500
+
+
+def test_ledger_stream_totals_follow_changed_lines(spark, tmp_path):
+    records, totals = (TableStore(spark, str(tmp_path / n)) for n in ["records", "totals"])
+
+    def line(name, day, value, hour, operation="u"):
+        row = {"id": name, "company_id": "c", "journal_date": dt.date(2024, 3, day), "net_value": Decimal(value), "is_posted": True,
+               "_operation_type": operation, "_flow_published_at": dt.datetime(2024, 4, 1, hour)}
+        return tuple(row.get(c) for c in SCHEMAS["ledger_lines"].names)
+
+    batches = [[line("a", 1, 10, 1), line("b", 1, -10, 1), line("x", 2, 3, 1)], [line("a", 3, 12, 2), line("x", 2, 3, 2, "d")],
+               [line("a", 1, 99, 1)]]  # moved to another day and deleted; then an old version that comes late
+    for number, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, SCHEMAS["ledger_lines"])
+        if number == 1:  # stopped before the totals were written, then replayed twice
+            jobs.merge_record_state(records, rows, "id", ledger.version_order(), number)
+            jobs.ledger_batch(records, totals)(rows, number)
+        jobs.ledger_batch(records, totals)(rows, number)
+    found = {r["journal_date"].day: (r["entry_count"], r["total_debits"], r["total_credits"]) for r in totals.read().collect()}
+    assert found == {1: (1, 0, 10), 3: (1, 12, 0)}
+
+
 def test_statement_is_redone_when_the_layout_changes(spark, data_dir, tmp_path):
     feeds = Feeds(spark, f"{data_dir}/sf0.001")
     feeds.ledger_lines.write.parquet(str(tmp_path / "ledger_lines.parquet"))

@@ -5,8 +5,8 @@ The ledger is the largest table and arrives as a change feed: updates and
 deletes come later under the same line id. ``current_lines`` reduces the feed to
 one surviving version per id with a single shuffle on the id. The statement
 layout is a small spreadsheet. Joins to it and to well dimensions are left to
-adaptive execution, which broadcasts the smaller side
-when their runtime size allows and splits the skewed field-office well otherwise.
+adaptive execution, which broadcasts the smaller side when its runtime size allows
+and splits the skewed field-office well otherwise.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from welldeck.operators.storage import TableStore
 from welldeck.plans.ledger import BALANCE_TOLERANCE, _is_delete, version_order
 from welldeck.plans.production import stage_allocations
 from welldeck.sources.feeds import SCHEMAS
-from welldeck.streaming.upsert import merge_record_state, refresh_groups
+from welldeck.streaming.upsert import merge_record_state, replace_rows
 
 ALLOCATION_RESULT_COLUMNS = ["unit_id", "allocation_date", "id_rec", "oil_bbl", "gas_mcf", "water_bbl", "boe", "synced_at"]
 BALANCE_COLUMNS = ["company_id", "journal_date", "entry_count", "total_debits", "total_credits", "imbalance"]
@@ -36,27 +36,11 @@ def _stream(spark: SparkSession, feed: str, folder: str, files_per_batch: int) -
 # Allocations
 # ---------------------------------------------------------------------------
 def allocation_batch(records: TableStore, result: TableStore):
+    """``result`` holds the live records of every unit-day, in buckets by unit."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous, state = merge_record_state(
-            records, batch, "id_rec", [F.col("synced_at").desc()], batch_id,
-            F.date_format("allocation_date", "yyyy-MM"),
-        )
-
-        def unit_day(df: DataFrame) -> DataFrame:
-            return df.select(F.col("id_rec_unit").alias("unit_id"),
-                             F.to_date("allocation_date").alias("allocation_date"))
-
-        affected = unit_day(batch).unionByName(unit_day(previous)).distinct()
-
-        def recompute(keys: DataFrame) -> DataFrame:
-            days = keys.select(F.col("unit_id").alias("id_rec_unit"), F.col("allocation_date").alias("_day"))
-            live = state.withColumn("_day", F.to_date("allocation_date")).join(
-                days, ["id_rec_unit", "_day"], "left_semi"
-            ).drop("_day")
-            return stage_allocations(live).select(*ALLOCATION_RESULT_COLUMNS)
-
-        refresh_groups(result, affected, ["unit_id", "allocation_date"], recompute, batch_id,
-                       F.date_format("allocation_date", "yyyy-MM"))
+        previous, current = merge_record_state(records, batch, "id_rec", [F.col("synced_at").desc()], batch_id)
+        live = current.where(~is_true(F.col("is_deleted")))
+        replace_rows(result, previous, live, ["id_rec_unit", "id_rec"], "id_rec_unit", batch_id)
 
     return apply
 
@@ -75,7 +59,9 @@ def start_allocations_latest(
 
 
 def allocations_latest_table(spark: SparkSession, state_folder: str) -> DataFrame | None:
-    return TableStore(spark, f"{state_folder}/allocations_latest").read()
+    """One row per unit and day: of several live records the last synced."""
+    live = TableStore(spark, f"{state_folder}/allocations_latest").read()
+    return None if live is None else stage_allocations(live).select(*ALLOCATION_RESULT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -89,21 +75,24 @@ def group_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entry_count"),
         F.sum(F.when(F.col("net_value") > 0, F.col("net_value")).otherwise(zero)).cast("decimal(29,4)").alias("total_debits"),
         F.sum(F.when(F.col("net_value") < 0, F.abs("net_value")).otherwise(zero)).cast("decimal(29,4)").alias("total_credits"),
-        F.abs(F.sum("net_value")).cast("decimal(29,4)").alias("imbalance"),
     )
 
 
 def ledger_batch(records: TableStore, totals: TableStore):
+    """``totals`` has one small row per company and day. A batch adds its lines to
+    these and takes away their earlier versions; other lines are not read."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        month = F.date_format("journal_date", "yyyy-MM")
-        previous, state = merge_record_state(records, batch, "id", version_order(), batch_id, month)
-        groups = ["company_id", "journal_date"]
-        affected = batch.select(*groups).unionByName(previous.select(*groups)).distinct()
-
-        def recompute(keys: DataFrame) -> DataFrame:
-            return group_totals(state.join(keys, groups, "left_semi"))
-
-        refresh_groups(totals, affected, groups, recompute, batch_id, None)
+        previous, current = merge_record_state(records, batch, "id", version_order(), batch_id)
+        if totals.meta().get("batch_id", -1) >= batch_id:
+            return
+        groups, sums = ["company_id", "journal_date"], ["entry_count", "total_debits", "total_credits"]
+        taken = group_totals(previous)
+        parts = group_totals(current).unionByName(taken.select(*groups, *[(-F.col(c)).cast(taken.schema[c].dataType).alias(c) for c in sums]))
+        stored = totals.read()
+        if stored is not None:
+            parts = parts.unionByName(stored)
+        merged = parts.groupBy(*groups).agg(*[F.sum(c).cast(taken.schema[c].dataType).alias(c) for c in sums])
+        totals.write(merged.where("entry_count > 0"), meta={"batch_id": batch_id})
 
     return apply
 
@@ -125,4 +114,5 @@ def ledger_balance_table(spark: SparkSession, state_folder: str) -> DataFrame |
     totals = TableStore(spark, f"{state_folder}/ledger_day_totals").read()
     if totals is None:
         return None
-    return totals.where(F.col("imbalance") > BALANCE_TOLERANCE).select(*BALANCE_COLUMNS)
+    imbalance = F.abs(F.col("total_debits") - F.col("total_credits")).cast("decimal(29,4)")
+    return totals.withColumn("imbalance", imbalance).where(F.col("imbalance") > BALANCE_TOLERANCE).select(*BALANCE_COLUMNS)

@@ -2,12 +2,12 @@
 
 Structured Streaming delivers each micro-batch to ``foreachBatch``. The batch is
 merged into a *record state* table (newest version per record id, tombstones
-included so that a late, older version can never resurrect a deleted record),
-and the derived result is recomputed only for the groups the batch touched.
-Both tables are month-partitioned and upserted partition by partition, so a
-micro-batch rewrites only the months it touches, not the whole state.
+included so that a late, older version can never resurrect a deleted record).
+From the versions before and after, the job then changes its result table by
+what the batch changed. State lies in buckets by a hash of its key, and a
+micro-batch reads and rewrites only the buckets of its own keys.
 
-Both tables record the last applied batch id in their commit metadata. Replaying
+Tables record the last applied batch id in their commit metadata. Replaying
 a batch after a restart (the stream's checkpoint guarantees at-least-once
 delivery of the same batch id) is therefore skipped or, if it stopped between
 the two writes, finished from the state as it was before the batch.
@@ -15,12 +15,24 @@ the two writes, finished from the state as it was before the batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from welldeck.operators.dedup import best_record
-from welldeck.operators.storage import TableStore
+from welldeck.operators.storage import TableStore, Version
+
+BUCKETS = 64
+
+
+def bucket(key: str) -> Column:
+    return F.lpad(F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string"), 4, "0")
+
+
+def read_buckets(store: TableStore, rows: DataFrame, key: str, version: Version | None = None) -> DataFrame:
+    """Stored rows in the buckets that hold a ``key`` of ``rows``."""
+    return store.read_partitions([r[0] for r in rows.select(bucket(key)).distinct().collect()], version)
 
 
 def merge_record_state(
@@ -29,45 +41,34 @@ def merge_record_state(
     key: str,
     order: Sequence[Column],
     batch_id: int,
-    part: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch into the newest-version-per-key state.
 
-    Returns ``(previous versions of the touched keys, new state)``. The previous
-    versions come from the state before this batch, also when the batch is
-    replayed after its state was written, so groups a record left are still known.
+    Returns the versions of the batch's keys before and after it. Those before come
+    from the state as it was before this batch, also when the batch is replayed after
+    its state was written.
     """
     before = state.before_batch(batch_id)
-    if before is None:
-        old, previous = None, batch.limit(0)
-    else:
-        old = state.read_partitions(None, before)
-        previous = old.join(batch.select(key).distinct(), key, "left_semi")
-    if state.meta().get("batch_id", -1) >= batch_id:
-        return previous, state.read()
-    touched = best_record(previous.unionByName(batch), [key], order)
-    return previous, state.upsert(touched, None, [key], part, meta={"batch_id": batch_id}, cluster_by=[key],
-                                  target=old)
-
-
-def refresh_groups(
+    old = None if before is None else read_buckets(state, batch, key, before)
+    previous = batch.limit(0) if old is None else old.join(batch.select(key).distinct(), key, "left_semi").select(*batch.columns)
+    current = best_record(previous.unionByName(batch), [key], order)
+    if state.meta().get("batch_id", -1) < batch_id:
+        state.upsert(current, None, [key], bucket(key), meta={"batch_id": batch_id}, cluster_by=[key], target=old)
+    return previous, current
+
+
+def replace_rows(
     result: TableStore,
-    affected: DataFrame,
-    group_keys: Sequence[str],
-    recompute: Callable[[DataFrame], DataFrame],
+    previous: DataFrame,
+    current: DataFrame,
+    keys: Sequence[str],
+    bucket_key: str,
     batch_id: int,
-    part: Column | None,
-) -> DataFrame:
-    """Replace the result rows of the affected groups with ``recompute(affected)``;
-    affected groups that no longer have rows are removed. With ``part`` only the
-    touched partitions are rewritten; without it (results bounded in size, such
-    as per-company-day totals) the small table is rewritten whole."""
+) -> None:
+    """Take the rows of ``previous`` out of a bucketed result table and put those of
+    ``current`` in, once per batch."""
     if result.meta().get("batch_id", -1) >= batch_id:
-        return result.read()
-    fresh = recompute(affected)
-    if part is not None:
-        return result.upsert(fresh, affected, list(group_keys), part, meta={"batch_id": batch_id},
-                             cluster_by=list(group_keys))
-    old = result.read()
-    merged = fresh if old is None else old.join(affected, list(group_keys), "left_anti").unionByName(fresh)
-    return result.write(merged, meta={"batch_id": batch_id})
+        return
+    gone = previous.select(*keys)
+    old = None if result.latest() is None else read_buckets(result, gone.union(current.select(*keys)), bucket_key)
+    result.upsert(current, gone, list(keys), bucket(bucket_key), meta={"batch_id": batch_id}, cluster_by=list(keys), target=old)
