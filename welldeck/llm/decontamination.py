@@ -35,6 +35,7 @@ WINDOW = 13
 #: Free positions between two documents of a segment; windows and slack must be shorter.
 GAP = 1024
 ITEM_BLOCK_BYTES = 8 << 20
+SEGMENT_GROUP_BYTES = 16 << 20
 
 _SEGMENT = "first_row long, docs array<{id}>, starts binary, lengths binary, terms array<binary>, ends binary, positions binary"
 
@@ -66,7 +67,10 @@ def build_index(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
             row += len(texts)
 
     path = f"{checkpoint_dir(docs.sparkSession)}/postings/{uuid.uuid4().hex}"
-    rows.mapInArrow(index, schema).write.option("compression", "zstd").parquet(path)
+    # A row holds megabytes, so row groups close after a few of them. Left alone, a task would gather a hundred
+    # rows before it first looks at their size, and a search would load as many at once.
+    small_groups = {"parquet.block.size": SEGMENT_GROUP_BYTES, "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1}
+    rows.mapInArrow(index, schema).write.options(compression="zstd", **small_groups).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
