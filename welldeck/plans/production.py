@@ -573,6 +573,12 @@ def down_hours_by_day(entries: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     return days.groupBy("unit_id", "allocation_date").agg(F.least(F.sum("hours"), F.lit(24.0)).alias("entry_hours"))
 
 
+def join_unit_days(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Joins two tables with a row per unit and day. Neither is broadcast: such rows pack so
+    well that a small file can hold more of them than fit in one process."""
+    return left.join(right.hint("merge"), ["unit_id", "allocation_date"], how)
+
+
 def lost_volumes(daily: DataFrame, down_hours: DataFrame, targets: DataFrame) -> DataFrame:
     """``daily`` with ``down_hours``, ``has_target``, and per phase the daily target
     rate and the volume lost to downtime: target / 24 x hours down.
@@ -580,8 +586,7 @@ def lost_volumes(daily: DataFrame, down_hours: DataFrame, targets: DataFrame) ->
     The target is the rate in use on that day. Where none is recorded for a phase, it is
     the unit's average over its last 30 days without downtime, however long ago they
     lie. An allocation's own downtime hours count before those of downtime entries."""
-    joined = daily.join(down_hours, ["unit_id", "allocation_date"], "left").join(
-        targets.withColumn("has_target", F.lit(True)), ["unit_id", "allocation_date"], "left")
+    joined = join_unit_days(join_unit_days(daily, down_hours, "left"), targets.withColumn("has_target", F.lit(True)), "left")
     hours = F.least(F.greatest(F.coalesce("downtime_hours", "entry_hours", F.lit(0.0)), F.lit(0.0)), F.lit(24.0))
     out = joined.withColumn("down_hours", hours).withColumn("is_up", F.col("down_hours") == 0).withColumn(
         "has_target", F.coalesce("has_target", F.lit(False)))
@@ -660,7 +665,7 @@ def forecast_vs_actual_monthly(spark: SparkSession, source_dir: str) -> DataFram
     forecast, null when that is zero."""
     f = Feeds(spark, source_dir)
     daily = daily_production(stage_allocations(f.unit_allocations), unit_key_lookup(f.well_sources)).where("eid IS NOT NULL")
-    both = daily.join(targets_in_use(f.production_targets), ["unit_id", "allocation_date"])
+    both = join_unit_days(daily, targets_in_use(f.production_targets), "inner")
     sums = [F.count(F.lit(1)).alias("unit_days")]
     columns = ["eid", "month", "unit_days"]
     for phase, volume in (("oil", "oil_bbl"), ("gas", "gas_mcf")):
