@@ -105,8 +105,9 @@ def split_lines(lines: DataFrame, revisions: DataFrame, *, day: str = "accrual_d
     keyed = lines.withColumn("__line_well", spread_null_key(F.col("well_id"), F.col("id")))
     joined = keyed.join(found, (F.col("__line_well") == F.col("__well")) & F.col("product_id").eqNullSafe(F.col("__product"))
                         & (F.col(day) == F.col("__day")), "left")
+    # Every line has a part. The outer form keeps Spark from testing that first, which would work out all parts many times over.
     parts = split_amounts(joined.select(*lines.columns, "revision_id", "owners"), "gross_value", "owners").select(
-        *lines.columns, "revision_id", F.explode("parts").alias("part"))
+        *lines.columns, "revision_id", F.explode_outer("parts").alias("part"))
     return parts.select(
         *lines.columns, "revision_id", "part.participant_id", "part.owner_id",
         interest_label(F.col("part.interest_type_id")).alias("interest_type"),
