@@ -7,6 +7,7 @@ from welldeck.llm import decontamination
 from welldeck.operators.storage import TableStore
 from welldeck.plans import distributions, economics, production
 from welldeck.sources.feeds import SCHEMAS
+from welldeck.streaming import jobs
 
 
 def physical(df) -> str:
@@ -59,3 +60,19 @@ def test_index_segments_lie_in_small_groups(spark, monkeypatch):
     groups = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in decontamination.build_index(docs).inputFiles()]
     assert sum(m.num_rows for m in groups) == 4
     assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) < 4
+
+
+def test_a_stream_batch_moves_rows_once(spark, tmp_path, monkeypatch):
+    written, write = [], TableStore.write_partitions
+
+    def watched(store, rows, *args, **kwargs):
+        written.append(physical(rows))
+        return write(store, rows, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write_partitions", watched)
+    records = TableStore(spark, str(tmp_path / "records"))
+    for number in range(2):
+        rows = spark.range(50).selectExpr("cast(id AS string) AS id", f"{number} AS version")
+        _, current = jobs.merge_record_state(records, rows, "id", [F.col("version").desc()], number)
+    assert current.where("version = 1").count() == records.read().count() == 50
+    assert [plan.count("Exchange") for plan in written] == [1, 1]

@@ -18,7 +18,7 @@ from welldeck.operators.storage import TableStore
 from welldeck.plans.ledger import BALANCE_TOLERANCE, _is_delete, version_order
 from welldeck.plans.production import stage_allocations
 from welldeck.sources.feeds import SCHEMAS
-from welldeck.streaming.upsert import merge_record_state, replace_rows
+from welldeck.streaming.upsert import merge_buckets, merge_record_state, replace_rows
 
 ALLOCATION_RESULT_COLUMNS = ["unit_id", "allocation_date", "id_rec", "oil_bbl", "gas_mcf", "water_bbl", "boe", "synced_at"]
 BALANCE_COLUMNS = ["company_id", "journal_date", "entry_count", "total_debits", "total_credits", "imbalance"]
@@ -79,10 +79,10 @@ def group_totals(lines: DataFrame) -> DataFrame:
 
 
 def ledger_batch(records: TableStore, totals: TableStore):
-    """``totals`` has one small row per company and day. A batch adds its lines to
-    these and takes away their earlier versions; other lines are not read."""
+    """``totals`` has one small row per company and day. A batch adds to these what the
+    lines in its buckets come to after it, and takes away what they came to before."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous, current = merge_record_state(records, batch, "id", version_order(), batch_id)
+        previous, current = merge_buckets(records, batch, "id", version_order(), batch_id)
         if totals.meta().get("batch_id", -1) >= batch_id:
             return
         groups, sums = ["company_id", "journal_date"], ["entry_count", "total_debits", "total_credits"]

@@ -21,21 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welldeck.operators.dedup import best_record
-from welldeck.operators.storage import TableStore, Version
+from welldeck.operators.storage import TableStore
 
 BUCKETS = 64
 
 
+def bucket_number(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
 def bucket(key: str) -> Column:
-    return F.lpad(F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("string"), 4, "0")
+    return F.lpad(bucket_number(key).cast("string"), 4, "0")
 
 
-def read_buckets(store: TableStore, rows: DataFrame, key: str, version: Version | None = None) -> DataFrame:
-    """Stored rows in the buckets that hold a ``key`` of ``rows``."""
-    return store.read_partitions([r[0] for r in rows.select(bucket(key)).distinct().collect()], version)
+def buckets_of(rows: DataFrame, key: str) -> list[str]:
+    """The buckets that hold a ``key`` of ``rows``."""
+    return [r[0] for r in rows.select(bucket(key)).distinct().collect()]
 
 
-def merge_record_state(
+def others(store: TableStore, touched: list[str]) -> dict[str, str]:
+    """The stored buckets that are not ``touched``, with their folders."""
+    return {v: p for v, p in store.partitions().items() if v not in touched}
+
+
+def merge_buckets(
     state: TableStore,
     batch: DataFrame,
     key: str,
@@ -44,17 +53,32 @@ def merge_record_state(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch into the newest-version-per-key state.
 
-    Returns the versions of the batch's keys before and after it. Those before come
-    from the state as it was before this batch, also when the batch is replayed after
-    its state was written.
+    Returns the stored rows in the buckets of the batch's keys before and after it; keys
+    that the batch lacks have the same row in both. Those before come from the state as
+    it was before this batch, also when the batch is replayed after its state was written.
     """
+    touched = buckets_of(batch, key)
     before = state.before_batch(batch_id)
-    old = None if before is None else read_buckets(state, batch, key, before)
-    previous = batch.limit(0) if old is None else old.join(batch.select(key).distinct(), key, "left_semi").select(*batch.columns)
-    current = best_record(previous.unionByName(batch), [key], order)
+    old = batch.limit(0) if before is None else state.read_partitions(touched, before).select(*batch.columns)
     if state.meta().get("batch_id", -1) < batch_id:
-        state.upsert(current, None, [key], bucket(key), meta={"batch_id": batch_id}, cluster_by=[key], target=old)
-    return previous, current
+        # The rows of a bucket meet in one task, which picks the versions and writes them: they move once.
+        met = old.unionByName(batch).withColumn("__bucket", bucket_number(key)).repartitionById(BUCKETS, F.col("__bucket"))
+        state.write_partitions(best_record(met, ["__bucket", key], order).drop("__bucket"), bucket(key), {"batch_id": batch_id},
+                               keep=others(state, touched), cluster_by=[key], placed=True)
+    return old, state.read_partitions(touched, state.before_batch(batch_id + 1)).select(*batch.columns)
+
+
+def merge_record_state(
+    state: TableStore,
+    batch: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    batch_id: int,
+) -> tuple[DataFrame, DataFrame]:
+    """``merge_buckets``, but returns the versions of the batch's keys alone."""
+    keys = batch.select(key).distinct()
+    before, after = merge_buckets(state, batch, key, order, batch_id)
+    return before.join(keys, key, "left_semi"), after.join(keys, key, "left_semi")
 
 
 def replace_rows(
@@ -70,5 +94,8 @@ def replace_rows(
     if result.meta().get("batch_id", -1) >= batch_id:
         return
     gone = previous.select(*keys)
-    old = None if result.latest() is None else read_buckets(result, gone.union(current.select(*keys)), bucket_key)
-    result.upsert(current, gone, list(keys), bucket(bucket_key), meta={"batch_id": batch_id}, cluster_by=list(keys), target=old)
+    touched = buckets_of(gone.union(current.select(*keys)), bucket_key)
+    rows = current
+    if result.latest() is not None:
+        rows = result.read_partitions(touched).join(gone, list(keys), "left_anti").unionByName(current)
+    result.write_partitions(rows, bucket(bucket_key), {"batch_id": batch_id}, keep=others(result, touched), cluster_by=list(keys))
