@@ -44,11 +44,13 @@ def current_allocation_records(raw: DataFrame) -> DataFrame:
 
 def stage_allocations(raw: DataFrame) -> DataFrame:
     """Current unit-day volumes in field units (one row per unit and day)."""
-    current = current_allocation_records(raw).withColumn(
-        "allocation_day", F.to_date(F.col("allocation_date"))
-    )
+    return unit_day_volumes(current_allocation_records(raw))
+
+
+def unit_day_volumes(records: DataFrame) -> DataFrame:
+    """The same from current records, one per record id: of several on a unit-day the last synced counts."""
     per_day = best_record(
-        current, ["id_rec_unit", "allocation_day"],
+        records.withColumn("allocation_day", F.to_date(F.col("allocation_date"))), ["id_rec_unit", "allocation_day"],
         [F.col("synced_at").desc(), F.col("id_rec").asc()],
     )
     oil = F.col("vol_oil_m3") / F.lit(M3_PER_BBL)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from welldeck.operators.dedup import is_true
 from welldeck.operators.storage import TableStore
 from welldeck.plans.ledger import BALANCE_TOLERANCE, _is_delete, version_order
-from welldeck.plans.production import stage_allocations
+from welldeck.plans.production import unit_day_volumes
 from welldeck.sources.feeds import SCHEMAS
 from welldeck.streaming.upsert import merge_buckets, merge_record_state, replace_rows
 
@@ -61,7 +61,7 @@ def start_allocations_latest(
 def allocations_latest_table(spark: SparkSession, state_folder: str) -> DataFrame | None:
     """One row per unit and day: of several live records the last synced."""
     live = TableStore(spark, f"{state_folder}/allocations_latest").read()
-    return None if live is None else stage_allocations(live).select(*ALLOCATION_RESULT_COLUMNS)
+    return None if live is None else unit_day_volumes(live).select(*ALLOCATION_RESULT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
