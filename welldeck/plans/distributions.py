@@ -12,6 +12,8 @@ up to it. What a deck leaves unassigned stays as a part without an owner.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,32 +66,35 @@ def split_amounts(lines: DataFrame, amount: str, owners: str) -> DataFrame:
     proportion to ``share``. Cents left over by rounding down go to those who lost most by
     it, ties to the smaller participant id; a fraction of a cent in ``amount`` itself goes
     to the first of them. Without owners the whole amount is a part of its own."""
-    whole_number = "decimal(19,0)"
-
     def nobody(share: Column) -> Column:
         return F.array(F.struct(F.lit(None).cast("string").alias("participant_id"), F.lit(None).cast("string").alias("owner_id"),
                                 F.lit(None).cast("int").alias("interest_type_id"), share.cast("long").alias("share")))
 
+    def dollars(cents: Column) -> Column:
+        return cents.cast("decimal(18,0)") * F.lit(Decimal("0.01"))
+
     assigned = F.coalesce(F.aggregate(owners, F.lit(0).cast("long"), lambda total, o: total + o["share"]), F.lit(0))
-    counted = lines.select("*", assigned.alias("__assigned"), F.floor(F.abs(amount) * 100).cast(whole_number).alias("__cents"))
+    counted = lines.select("*", assigned.alias("__assigned"), F.floor(F.abs(amount) * 100).cast("long").alias("__cents"))
     rest = WHOLE - F.col("__assigned")
     shared = counted.select("*", F.when(rest > TOLERANCE, F.concat(F.coalesce(owners, F.array().cast(lines.schema[owners].dataType)), nobody(rest)))
                             .otherwise(F.col(owners)).alias("__every"),
-                            F.when(rest > TOLERANCE, WHOLE).otherwise(F.col("__assigned")).cast("decimal(12,0)").alias("__whole"))
+                            F.when(rest > TOLERANCE, WHOLE).otherwise(F.col("__assigned")).cast("long").alias("__whole"))
+    # Cents times share can be too large for a long. So the whole multiples of ``__whole`` in the cents are split apart from the rest.
+    divided = shared.select("*", F.call_function("div", "__cents", "__whole").alias("__times"), (F.col("__cents") % F.col("__whole")).alias("__over"),
+                            (F.abs(amount) - dollars(F.col("__cents"))).alias("__fraction"))
 
     def rounded_down(o: Column) -> Column:
-        exact, whole = F.col("__cents") * o["share"].cast("decimal(12,0)"), F.col("__whole")
+        exact, whole = F.col("__over") * o["share"], F.col("__whole")
         return F.struct((-(exact % whole)).alias("lost"), *[o[c].alias(c) for c in ("participant_id", "owner_id", "interest_type_id", "share")],
-                        ((exact - exact % whole) / whole).cast(whole_number).alias("cents"))
+                        (F.col("__times") * o["share"] + F.call_function("div", exact, whole)).alias("cents"))
 
     def part(o: Column, place: Column) -> Column:
-        value = (o["cents"] + F.when(place < F.col("__left"), 1).otherwise(0)) / 100 + F.when(
-            place == 0, F.abs(amount) - F.col("__cents") / 100).otherwise(0)
+        value = dollars(o["cents"] + F.when(place < F.col("__left"), 1).otherwise(0)) + F.when(place == 0, F.col("__fraction")).otherwise(0)
         return o.withField("amount", F.when(F.col(amount) < 0, -value).otherwise(value).cast("decimal(19,4)"))
 
     # Each step is a column of its own, so that it is worked out once a line and not once an owner.
-    ranked = shared.select("*", F.array_sort(F.transform("__every", rounded_down)).alias("__ranked"))
-    left = F.col("__cents") - F.aggregate("__ranked", F.lit(0).cast(whole_number), lambda total, o: (total + o["cents"]).cast(whole_number))
+    ranked = divided.select("*", F.array_sort(F.transform("__every", rounded_down)).alias("__ranked"))
+    left = F.col("__cents") - F.aggregate("__ranked", F.lit(0).cast("long"), lambda total, o: total + o["cents"])
     return ranked.select("*", left.alias("__left")).select(*lines.columns, F.transform("__ranked", part).alias("parts"))
 
 

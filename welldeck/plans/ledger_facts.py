@@ -61,7 +61,9 @@ class RepeatedKeyError(ValueError):
 
 def _checked(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     rows = cut_lineage(rows)
-    repeated = rows.groupBy(*key).count().where("count > 1").first()
+    # Keys are compared by a short hash first; only if one occurs twice are they compared themselves.
+    alike = rows.groupBy(F.xxhash64(*key)).count().where("count > 1")
+    repeated = None if alike.isEmpty() else rows.groupBy(*key).count().where("count > 1").first()
     if repeated is not None:
         raise RepeatedKeyError(f"{name}: {repeated.asDict()}")
     return rows
